@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STORE_CONF = "fundscope.store.dir"
+STORE_CONF = "spark.fundscope.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle sizes at
@@ -40,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "fundscope",
 def store_dir(spark: SparkSession) -> str:
     """Root folder of the stored tables (funds, companies, activity, quarantines).
 
-    Taken from ``fundscope.store.dir``; otherwise a ``fundscope`` folder inside the
+    Taken from ``spark.fundscope.store.dir``; otherwise a ``fundscope`` folder inside the
     session's warehouse directory, which on a cluster is shared storage.
     """
     root = spark.conf.get(STORE_CONF, None)

@@ -41,7 +41,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "fundscope.store.dir": os.path.join(scratch, "store"),
+            "spark.fundscope.store.dir": os.path.join(scratch, "store"),
             "spark.driver.memory": "8g",
         },
     )
