@@ -54,7 +54,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with the input tables of ``root`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in PAGE_TABLES + STORED_TABLES:
+    for name in PAGE_TABLES + STORED_TABLES + ("pages",):
         path = table_path(root, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
