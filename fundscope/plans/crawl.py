@@ -208,3 +208,15 @@ SELECT row_number() OVER (ORDER BY fund_code, transaction_type, page, section_po
        symbol, share_change, transaction_type, quarter, year, fund_code
 FROM rows
 """
+
+
+def fetch_and_store(spark: SparkSession, requests: DataFrame, transport,
+                    concurrency: int = 8, table: str = "fetched_pages") -> DataFrame:
+    """Fetch every request once and store the result as a new version of ``table``.
+
+    Returns the stored rows, so later actions read the stored pages instead of
+    fetching again."""
+    from ..sources.fetch import fetch_pages
+    _, path = TableStore(spark).replace(fetch_pages(requests, transport, concurrency), table,
+                                        allow_empty=True)
+    return spark.read.parquet(path)

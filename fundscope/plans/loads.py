@@ -8,6 +8,7 @@ table(s) through :class:`fundscope.sources.storage.TableStore` (store root from
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,6 @@ from .common import VALID_TRADES_CTE
 FACT_COLS = ["symbol", "share_change", "transaction_type", "quarter", "year", "fund_code"]
 
 
-def _read_written(spark: SparkSession, path: str | None, store: TableStore, name: str,
-                  schema) -> DataFrame:
-    if path:
-        return spark.read.parquet(path)
-    return store.read(name, schema)
-
-
 def write_activity(spark: SparkSession, rows: DataFrame, store: TableStore) -> DataFrame:
     """Number the rows, replace the activity table (an empty result keeps the old one)
     and return what was written."""
@@ -105,8 +99,8 @@ def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,
         chosen = act.pages_to_load(funds, pages).select("page_id")
         todo = (pages.join(chosen, "page_id", "left_semi").dropDuplicates(["page_id"])
                 .withColumn("batch", F.pmod(F.xxhash64("page_id"), F.lit(n_batches))))
-        tmp = f"{run}/_staging-pages"
-        todo.write.mode("overwrite").partitionBy("batch").parquet(tmp)
+        tmp = f"{run}/_staging-pages-{uuid.uuid4().hex[:8]}"
+        todo.write.mode("errorifexists").partitionBy("batch").parquet(tmp)
         _commit(spark, tmp, staged)
 
     done = 0
@@ -117,8 +111,8 @@ def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,
         if stop_after is not None and done >= stop_after:
             raise LoadInterrupted(f"stopped before batch {b} of {n_batches}")
         batch_pages = spark.read.parquet(staged).where(F.col("batch") == b).drop("batch")
-        tmp = f"{run}/rows/_staging-{b}"
-        kept_trades(batch_pages).write.mode("overwrite").parquet(tmp)
+        tmp = f"{run}/rows/_staging-{b}-{uuid.uuid4().hex[:8]}"
+        kept_trades(batch_pages).write.mode("errorifexists").parquet(tmp)
         _commit(spark, tmp, final)
         done += 1
 
@@ -183,3 +177,157 @@ EXPORT_ACTIVITY_PARTITIONED_SQL = f"""
 WITH {VALID_TRADES_CTE}
 SELECT symbol, share_change, transaction_type, quarter, fund_code, year FROM valid
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Fund and company dimensions from table pages
+
+
+def fund_listing(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(funds, short_rows) from listing pages: the latest good fetch per url, header
+    dropped; rows with fewer than three cells are set aside."""
+    from ..operators.listing import fund_rows
+    rows = fund_rows(pages)
+    good = rows.where(F.col("error").isNull()).select("id", "fund")
+    short = rows.where(F.col("error").isNotNull())
+    return good, short
+
+
+def load_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Listing pages to the fund dimension (id, fund), replacing the ``funds`` table.
+
+    An empty result keeps the old table. Rows with fewer than three cells go to
+    ``funds_short_rows`` and names held by more than one row to ``funds_name_repeats``.
+    """
+    funds, short = fund_listing(tables.manager_pages(spark, root))
+    store = TableStore(spark)
+    _, path = store.replace(funds, "funds")
+    store.replace(short, "funds_short_rows", allow_empty=True)
+    if path is None:
+        return spark.createDataFrame([], schemas.FUNDS)
+    written = spark.read.parquet(path)
+    repeats = (written.groupBy("fund").agg(F.count(F.lit(1)).alias("n_rows"))
+               .where(F.col("n_rows") > 1))
+    store.replace(repeats, "funds_name_repeats", allow_empty=True)
+    return written
+
+
+def company_rows(pages: DataFrame) -> DataFrame:
+    """Index member pages to one company row per symbol with recoded sectors."""
+    from ..operators.dimensions import recode_sectors
+    from ..operators.listing import first_per_symbol
+    from .listing import index_member_rows
+    rows = index_member_rows(pages).where(F.col("symbol").isNotNull())
+    best = first_per_symbol(rows.select("symbol", "name", "industry", "sub_industry",
+                                        "source_rank", "row_pos"))
+    return recode_sectors(best).select("symbol", "name", "industry", "sub_industry")
+
+
+def append_companies(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    _, path = store.append(company_rows(tables.index_pages(spark, root)), "companies")
+    if path is None:
+        return spark.createDataFrame([], schemas.COMPANIES)
+    return spark.read.parquet(path)
+
+
+def load_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Index member pages to company rows, appended to the ``companies`` table.
+
+    Existing rows stay (no dedupe against them); returns the appended rows."""
+    return append_companies(spark, root, TableStore(spark))
+
+
+def create_tables(spark: SparkSession, store: TableStore | None = None) -> dict[str, bool]:
+    """Create the funds, companies and activity tables if missing; rows already stored
+    stay. Returns which tables were created."""
+    store = store or TableStore(spark)
+    return {name: store.create(name, schema) for name, schema in
+            (("funds", schemas.FUNDS), ("companies", schemas.COMPANIES),
+             ("activity", schemas.ACTIVITY))}
+
+
+def default_entry(spark: SparkSession, root: str) -> DataFrame:
+    """The project's entry point: create the tables if missing, then append the
+    company dimension loaded from the index pages; returns the appended rows."""
+    store = TableStore(spark)
+    create_tables(spark, store)
+    return append_companies(spark, root, store)
+
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh in order: funds from the listing, activity for those funds, then
+    the company list appended. An empty step keeps its table; later steps still run.
+    Returns one row per step: table_name, rows_written, replaced."""
+    store = TableStore(spark)
+    funds, short = fund_listing(tables.manager_pages(spark, root))
+    n_funds, _ = store.replace(funds, "funds")
+    store.replace(short, "funds_short_rows", allow_empty=True)
+    stored_funds = store.read("funds", schemas.FUNDS).select("fund", "id")
+    pages = tables.activity_pages(spark, root)
+    store.replace(act.load_rejects(stored_funds, pages), "activity_rejects", allow_empty=True)
+    n_activity, _ = store.replace(act.number_activity(act.activity_rows(stored_funds, pages)),
+                                  "activity")
+    n_companies, _ = store.append(company_rows(tables.index_pages(spark, root)), "companies")
+    return spark.createDataFrame(
+        [("funds", n_funds, n_funds > 0), ("activity", n_activity, n_activity > 0),
+         ("companies", n_companies, False)],
+        "table_name string, rows_written bigint, replaced boolean")
+
+
+def merge_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the fresh listing into the stored funds by code.
+
+    Fresh names overwrite stored ones; funds missing from the listing are kept. The
+    merged (id, fund) replaces ``funds`` and ids whose name changed go to
+    ``funds_renamed``. Returns id, fund and change (inserted, updated, unchanged, kept).
+    """
+    fresh, _ = fund_listing(tables.manager_pages(spark, root))
+    stored = tables.stored_funds(spark, root)
+
+    def by_id(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(F.col("id").isNotNull()).groupBy("id")
+                .agg(F.min("fund").alias(name)))
+
+    both = by_id(fresh, "fresh").join(by_id(stored, "stored"), "id", "full_outer")
+    change = (F.when(F.col("stored").isNull() & F.col("fresh").isNotNull(), "inserted")
+              .when(F.col("fresh").isNull() & F.col("stored").isNotNull(), "kept")
+              .when(F.col("fresh") == F.col("stored"), "unchanged")
+              .otherwise("updated"))
+    merged = both.select("id", F.coalesce("fresh", "stored").alias("fund"),
+                         change.alias("change"))
+    # Presence decides the kind; names are never NULL for a present id.
+    store = TableStore(spark)
+    _, path = store.replace(merged, "funds_merge", allow_empty=True)
+    result = spark.read.parquet(path)
+    store.replace(result.select("id", "fund"), "funds")
+    store.replace(result.where(F.col("change") == "updated"), "funds_renamed", allow_empty=True)
+    return result
+
+
+def publish_jdbc(spark: SparkSession, root: str, url: str | None = None,
+                 properties: dict[str, str] | None = None) -> DataFrame:
+    """Publish the stored funds, companies and activity tables over JDBC.
+
+    Each table replaces the database table ``funds``, ``companies`` or ``activity`` and
+    is read back and compared. ``url`` and ``properties`` (user, password, driver) come
+    from the caller or from the session settings ``spark.fundscope.jdbc.url`` /
+    ``spark.fundscope.jdbc.driver``; without either, an in-memory Derby database inside
+    this process is used. Returns table_name, rows_published, rows_read_back.
+    """
+    from ..sources import jdbc
+    props = dict(properties or {})
+    url = url or spark.conf.get("spark.fundscope.jdbc.url", None)
+    if url is None:
+        url = jdbc.derby_memory_url(f"fundscope_{uuid.uuid4().hex[:8]}")
+        props.setdefault("driver", jdbc.DERBY_MEMORY_DRIVER)
+    driver = spark.conf.get("spark.fundscope.jdbc.driver", None)
+    if driver:
+        props.setdefault("driver", driver)
+    frames = {"funds": tables.stored_funds(spark, root),
+              "companies": tables.stored_companies(spark, root),
+              "activity": tables.stored_activity(spark, root)}
+    report = jdbc.round_trip_report(spark, frames, url, props)
+    bad = report.where("rows_differing > 0 OR rows_published <> rows_read_back").collect()
+    if bad:
+        raise RuntimeError(f"JDBC read-back differs: {bad}")
+    return report.drop("rows_differing")
