@@ -36,6 +36,16 @@ WITH {VALID_TRADES_CTE}
 SELECT symbol, count(*) AS n_trades FROM valid GROUP BY symbol
 """
 
+# The 20 symbols with the most valid trades, by exact counts.
+TOP_TRADED_SYMBOLS_SQL = f"""
+WITH {VALID_TRADES_CTE},
+c AS (SELECT symbol, count(*) AS est_trades FROM valid GROUP BY symbol)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY est_trades DESC, symbol) AS INTEGER) AS rank,
+         symbol, est_trades FROM c) AS r
+WHERE rank <= 20
+"""
+
 
 def similar_fund_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """Fund pairs with highly similar sets of traded symbols (MinHash LSH)."""
