@@ -46,7 +46,8 @@ def fund_style_clusters(trades: DataFrame, companies: DataFrame, k: int = 5,
     slots = [f"s{i}" for i in range(len(sectors))]
     renamed = mix.select("fund_code", *[F.col(f"`{s}`").alias(c)
                                         for s, c in zip(sectors, slots)])
-    features = VectorAssembler(inputCols=slots, outputCol="features").transform(renamed)
+    features = (VectorAssembler(inputCols=slots, outputCol="features").transform(renamed)
+                .checkpoint(eager=True))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="style").fit(features)
     centres = model.clusterCenters()
     lead = F.create_map(*[x for i, c in enumerate(centres)
@@ -103,10 +104,11 @@ def next_quarter_direction(trades: DataFrame, train_fraction: float = 0.8) -> Da
              .when(F.col("next_qidx") <= cutoff, F.lit("train"))
              .otherwise(F.lit("test")))
     data = VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="features").transform(
-        feats.withColumn("split", split))
-    train = data.where(F.col("split") == "train")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+        feats.withColumn("split", split)).checkpoint(eager=True)
+    train = data.where(F.col("split") == "train").persist()
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
                                regParam=0.01).fit(train)
+    train.unpersist()
     scored = model.transform(data)
     return scored.select(
         "fund_code", "symbol",

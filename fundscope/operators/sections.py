@@ -116,14 +116,18 @@ def section_trades(pages: DataFrame) -> DataFrame:
 
 def section_rejects(pages: DataFrame) -> DataFrame:
     """Sections the load rejects: a page's first bad section and all later ones."""
-    judged = judged_pages(pages).where(F.col("first_bad").isNotNull())
+    return rejects_of(judged_pages(pages)).dropDuplicates(["page_id", "section_pos"])
+
+
+def rejects_of(judged: DataFrame) -> DataFrame:
+    """Rejected sections of already judged pages (see :func:`judged_pages`)."""
+    judged = judged.where(F.col("first_bad").isNotNull())
     secs = judged.select(*PAGE_COLS, "first_bad",
                          F.posexplode(F.transform("sections", lambda s: s["reason"]))
                          .alias("section_pos", "own_reason"))
     return (secs.where(F.col("section_pos") >= F.col("first_bad"))
             .select(*PAGE_COLS, F.col("section_pos").cast("int"),
-                    F.coalesce("own_reason", F.lit("after_bad_section")).alias("reason"))
-            .dropDuplicates(["page_id", "section_pos"]))
+                    F.coalesce("own_reason", F.lit("after_bad_section")).alias("reason")))
 
 
 def kept_trades(pages: DataFrame) -> DataFrame:
@@ -132,7 +136,11 @@ def kept_trades(pages: DataFrame) -> DataFrame:
     Columns: page_id, fund_code, transaction_type, page, section_pos, row_pos, symbol,
     share_change, quarter, year. Repeated fetch rows are not yet collapsed.
     """
-    judged = judged_pages(pages)
+    return kept_of(judged_pages(pages))
+
+
+def kept_of(judged: DataFrame) -> DataFrame:
+    """Kept trade rows of already judged pages (see :func:`judged_pages`)."""
     n_kept = F.coalesce(F.col("first_bad"), F.size("sections"))
     kept = judged.select(*PAGE_COLS, F.posexplode(F.slice("sections", 1, n_kept))
                          .alias("section_pos", "s"))

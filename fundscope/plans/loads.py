@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.trades import valid_trades
 from ..operators import activity as act
-from ..operators.sections import kept_trades
+from ..operators.sections import kept_of, kept_trades, rejects_of
 from ..session import checkpoint_dir
 from ..sources import tables
 from ..sources.storage import TableStore, _fs
@@ -44,9 +44,21 @@ def load_activity(spark: SparkSession, root: str) -> DataFrame:
     """
     funds = tables.stored_funds(spark, root)
     pages = tables.activity_pages(spark, root)
-    store = TableStore(spark)
-    store.replace(act.load_rejects(funds, pages), "activity_rejects", allow_empty=True)
-    return write_activity(spark, act.activity_rows(funds, pages), store)
+    return load_activity_from(spark, funds, pages, TableStore(spark))[1]
+
+
+def load_activity_from(spark: SparkSession, funds: DataFrame, pages: DataFrame,
+                       store: TableStore) -> tuple[int, DataFrame]:
+    """Parse once, write rejects and the numbered fact; returns (rows, fact)."""
+    judged = act.judged_to_load(funds, pages).persist()
+    try:
+        store.replace(rejects_of(judged), "activity_rejects", allow_empty=True)
+        n, path = store.replace(act.number_activity(kept_of(judged)), "activity")
+    finally:
+        judged.unpersist()
+    if path is None:
+        return 0, spark.createDataFrame([], schemas.ACTIVITY)
+    return n, spark.read.parquet(path)
 
 
 LOAD_ACTIVITY_SQL = f"""
@@ -264,9 +276,7 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     store.replace(short, "funds_short_rows", allow_empty=True)
     stored_funds = store.read("funds", schemas.FUNDS).select("fund", "id")
     pages = tables.activity_pages(spark, root)
-    store.replace(act.load_rejects(stored_funds, pages), "activity_rejects", allow_empty=True)
-    n_activity, _ = store.replace(act.number_activity(act.activity_rows(stored_funds, pages)),
-                                  "activity")
+    n_activity, _ = load_activity_from(spark, stored_funds, pages, store)
     n_companies, _ = store.append(company_rows(tables.index_pages(spark, root)), "companies")
     return spark.createDataFrame(
         [("funds", n_funds, n_funds > 0), ("activity", n_activity, n_activity > 0),

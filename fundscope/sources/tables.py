@@ -39,9 +39,27 @@ def stored_companies(spark: SparkSession, root: str) -> DataFrame:
                       ["symbol", "name", "industry", "sub_industry"])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan on ``key`` when its files give fewer splits than the
+    session has cores.
+
+    A large table arrives in many splits and is left alone; a small file with one row
+    group would otherwise be parsed by a single task. Partitioning on the page key with
+    the shuffle partition count also lines the pages up with later joins on that key.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    n = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, key)
+
+
 def activity_pages(spark: SparkSession, root: str, with_html: bool = True) -> DataFrame:
     cols = ["page_id", "fund_code", "transaction_type", "page", "url", "status", "fetched_at"]
-    return read_table(spark, root, "activity_pages", cols + (["html"] if with_html else []))
+    if not with_html:
+        return read_table(spark, root, "activity_pages", cols)
+    return spread(read_table(spark, root, "activity_pages", cols + ["html"]), "page_id")
 
 
 def manager_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -16,15 +16,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from ..functions.trades import side_sums
 from ..operators import listing as ls
 from ..operators.pages import is_good, latest_first, outcome, stored_fund_codes
-from ..operators.sections import kept_trades, section_rejects
+from ..operators.sections import judged_pages, kept_of, rejects_of
 from ..sources import tables
 from .logs import BatchLog, read_stream, run_key, run_until_caught_up
 
@@ -67,12 +67,12 @@ def run_activity_stream(spark: SparkSession, root: str, n_pages: int = 5) -> Bat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = (batch.where(is_good() & F.col("page").between(0, n_pages - 1))
-                 .join(codes, "fund_code", "left_semi")
-                 .persist())
+                 .join(codes, "fund_code", "left_semi"))
         log.write(pages.select("page_id", *REQUEST, "fetched_at"), "fetches", batch_id)
-        log.write(kept_trades(pages), "rows", batch_id)
-        log.write(section_rejects(pages), "rejects", batch_id)
-        pages.unpersist()
+        judged = judged_pages(pages).persist()
+        log.write(kept_of(judged), "rows", batch_id)
+        log.write(rejects_of(judged), "rejects", batch_id)
+        judged.unpersist()
 
     stream = read_stream(spark, root, "activity_pages", ACTIVITY_PAGES)
     run_until_caught_up(stream, key, handle)
