@@ -77,10 +77,17 @@ def fund_dimension(funds: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def fund_names(funds: DataFrame) -> DataFrame:
-    """fund_code -> display name (the smallest name stored for the code)."""
-    return (funds.where(F.col("id").isNotNull())
-            .groupBy(F.col("id").alias("fund_code")).agg(F.min("fund").alias("fund")))
+def fund_names(funds: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """fund_code -> display name (the smallest name stored for the code).
+
+    With ``codes`` (a small frame of fund_code values whose size the caller bounds, such
+    as a top-k result), the fund table is first cut to those codes by a broadcast
+    semi-join, so only their rows are aggregated and nothing else is shuffled."""
+    rows = funds.where(F.col("id").isNotNull())
+    if codes is not None:
+        wanted = F.broadcast(codes.select(F.col("fund_code").alias("id")).distinct())
+        rows = rows.join(wanted, "id", "left_semi")
+    return rows.groupBy(F.col("id").alias("fund_code")).agg(F.min("fund").alias("fund"))
 
 
 def distinct_sectors(companies: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.trades import quarter_index, side_sums
+from .dimensions import fund_names
 
 QUARTER_KEYS = ("year", "quarter")
 
@@ -41,10 +42,13 @@ def fund_totals(trades: DataFrame) -> DataFrame:
     return trades.groupBy("fund_code").agg(F.sum("shares").alias("total_shares"))
 
 
-def top_funds(trades: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
-    """The k funds with the most shares traded, ties by code, with display names."""
+def top_funds(trades: DataFrame, funds: DataFrame, k: int = 20) -> DataFrame:
+    """The k funds with the most shares traded, ties by code, with display names.
+
+    ``funds`` is the raw fund table (id, fund); only the k winners' names are looked
+    up, through a broadcast of the k codes."""
     top = _top_k(fund_totals(trades), [F.desc("total_shares"), F.asc("fund_code")], k)
-    return (top.join(names, "fund_code", "left")
+    return (top.join(fund_names(funds, top), "fund_code", "left")
             .select(F.col("rank").cast("int"), "fund_code", "fund", "total_shares"))
 
 
@@ -226,11 +230,13 @@ def contrarian_trades(trades: DataFrame) -> DataFrame:
         "n_buyers", "n_sellers")
 
 
-def quarterly_fund_rank(trades: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
+def quarterly_fund_rank(trades: DataFrame, funds: DataFrame, k: int = 20) -> DataFrame:
+    """Per quarter, the k funds with the most shares traded. ``funds`` is the raw fund
+    table; names are looked up for the ranked codes only (k per quarter)."""
     per = trades.groupBy(*QUARTER_KEYS, "fund_code").agg(F.sum("shares").alias("total_shares"))
     ranked = _rank_within(per, list(QUARTER_KEYS),
                           [F.desc("total_shares"), F.asc("fund_code")], k)
-    return (ranked.join(names, "fund_code", "left")
+    return (ranked.join(fund_names(funds, ranked), "fund_code", "left")
             .select("year", "quarter", F.col("rank").cast("int"), "fund_code", "fund",
                     "total_shares"))
 

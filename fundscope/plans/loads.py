@@ -205,13 +205,18 @@ def fund_listing(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, short
 
 
-def load_funds(spark: SparkSession, root: str) -> DataFrame:
+def load_funds(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Listing pages to the fund dimension (id, fund), replacing the ``funds`` table.
 
     An empty result keeps the old table. Rows with fewer than three cells go to
     ``funds_short_rows`` and names held by more than one row to ``funds_name_repeats``.
+    With ``strict``, the declared limits (id up to 30 characters, fund up to 255, fund
+    unique) are checked first and any violation stops the load before the replace.
     """
+    from ..operators.quality import constraint_report, require_no_violations
     funds, short = fund_listing(tables.manager_pages(spark, root))
+    if strict:
+        require_no_violations(constraint_report({"funds": funds}))
     store = TableStore(spark)
     _, path = store.replace(funds, "funds")
     store.replace(short, "funds_short_rows", allow_empty=True)

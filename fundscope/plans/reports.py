@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports as ops
+from ..sources import tables
 from .common import (COMPANY_VERSION_CTE, FUND_NAMES_CTE, VALID_TRADES_CTE, companies, names,
                      trades)
 
 
 def top_funds(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k funds that traded the most shares in total, with display names."""
-    return ops.top_funds(trades(spark, root), names(spark, root), k)
+    return ops.top_funds(trades(spark, root), tables.stored_funds(spark, root), k)
 
 
 TOP_FUNDS_SQL = f"""
@@ -287,7 +288,7 @@ WHERE (m.majority = 'buy' AND net.net_shares < 0) OR (m.majority = 'sell' AND ne
 
 def quarterly_fund_rank(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Per quarter, the funds that traded the most shares."""
-    return ops.quarterly_fund_rank(trades(spark, root), names(spark, root), k)
+    return ops.quarterly_fund_rank(trades(spark, root), tables.stored_funds(spark, root), k)
 
 
 QUARTERLY_FUND_RANK_SQL = f"""
@@ -423,7 +424,6 @@ FROM valid AS v LEFT JOIN fn USING (fund_code) LEFT JOIN cv USING (symbol)
 
 def orphan_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trade fund codes with no fund and symbols with no company."""
-    from ..sources import tables
     return ops.orphan_trades(trades(spark, root), tables.stored_funds(spark, root),
                              tables.stored_companies(spark, root))
 

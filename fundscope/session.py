@@ -54,13 +54,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Iterative jobs cut lineage there and streaming queries keep their progress there.
+    When the session names none, a ``_checkpoints`` folder inside the store root is used
+    (shared storage as well) and registered with the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = f"{store_dir(spark)}/_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

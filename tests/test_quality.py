@@ -53,3 +53,27 @@ def test_recode_leaves_near_matches(spark):
                                 ("D", "Healthcare ")], "symbol string, industry string")
     got = {r.symbol: r.industry for r in recode_sectors(df).collect()}
     assert got == {"A": "Health Care", "B": "healthcare", "C": None, "D": "Healthcare "}
+
+
+def test_constraint_check_stops_on_violations(spark):
+    from fundscope.operators.quality import (ConstraintViolation, constraint_report,
+                                             require_no_violations)
+    # Made-up fund rows: a repeated name and an over-long code.
+    funds = spark.createDataFrame([("F1", "Same"), ("F2", "Same"), ("X" * 31, "Other")],
+                                  "id string, fund string")
+    report = {(r.column_name, r.rule): r.n_violations
+              for r in constraint_report({"funds": funds}).collect()}
+    assert report == {("id", "max_length_30"): 1, ("fund", "max_length_255"): 0,
+                      ("fund", "unique"): 1}
+    with pytest.raises(ConstraintViolation):
+        require_no_violations(constraint_report({"funds": funds}))
+    require_no_violations(constraint_report({"funds": funds.limit(1)}))
+
+
+def test_union_sources_ranks_inputs(spark):
+    from fundscope.operators.listing import union_sources
+    a = spark.createDataFrame([("A", "x")], "symbol string, name string")
+    b = spark.createDataFrame([("A", "Energy")], "symbol string, industry string")
+    got = sorted((r.source_rank, r.symbol, r.name, r.industry)
+                 for r in union_sources([a, b]).collect())
+    assert got == [(0, "A", "x", None), (1, "A", None, "Energy")]
