@@ -344,3 +344,36 @@ def activity_pivot(trades: DataFrame) -> DataFrame:
     labelled = trades.select("fund_code", label.alias("q"), "shares")
     quarters = sorted(r.q for r in labelled.select("q").distinct().collect())
     return labelled.groupBy("fund_code").pivot("q", quarters).agg(F.sum("shares"))
+
+
+def sector_rotation(trades: DataFrame, companies: DataFrame) -> DataFrame:
+    """How each fund's trading shifts between sectors from one quarter to the next.
+
+    Per fund, quarter and sector: the sector's share of the fund's shares that quarter,
+    the same share in the preceding calendar quarter (0 when the fund traded then but
+    not in this sector, NULL when the fund did not trade then), and the shift. Joins are
+    on (fund, quarter) and (fund, sector, quarter) keys of already aggregated rows.
+    """
+    per = (with_company(trades, companies)
+           .withColumn("qidx", quarter_index())
+           .groupBy("fund_code", "qidx", "industry").agg(F.sum("shares").alias("s")))
+    totals = per.groupBy("fund_code", "qidx").agg(F.sum("s").alias("t"))
+    shares = (per.join(totals, ["fund_code", "qidx"])
+              .withColumn("share", F.when(F.col("t") > 0, F.col("s") / F.col("t"))))
+    prev = shares.select(F.col("fund_code").alias("p_fund"), F.col("industry").alias("p_ind"),
+                         (F.col("qidx") + 1).alias("p_q"), F.col("share").alias("prev"))
+    traded_before = totals.select("fund_code", (F.col("qidx") + 1).alias("qidx"),
+                                  F.col("t").alias("prev_total"))
+    same = ((F.col("fund_code") == F.col("p_fund")) & (F.col("qidx") == F.col("p_q"))
+            & F.col("industry").eqNullSafe(F.col("p_ind")))  # the NULL sector is a group
+    out = (shares.join(prev, same, "left")
+           .join(traded_before, ["fund_code", "qidx"], "left"))
+    prev_share = (F.when(F.col("prev_total").isNull(), F.lit(None).cast("double"))
+                  .when(F.col("prev_total") == 0, F.lit(None).cast("double"))
+                  .otherwise(F.coalesce("prev", F.lit(0.0))))
+    return out.select(
+        "fund_code", F.floor(F.col("qidx") / 4).cast("int").alias("year"),
+        (F.col("qidx") % 4 + 1).cast("int").alias("quarter"), "industry",
+        F.col("s").alias("total_shares"), F.col("share").alias("share_of_quarter"),
+        prev_share.alias("prev_share"),
+        (F.col("share") - prev_share).alias("shift"))

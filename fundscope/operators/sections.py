@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.spans import between, quote_column, split_literal, whole_number_text
+from ..functions.spans import quote_column, split_literal, whole_number_text
 from .pages import SECTION_MARKER, is_good
 
 HISTORY_LINK = "/m/hist/hist.php?f="

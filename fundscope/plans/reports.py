@@ -444,3 +444,30 @@ GROUP BY symbol
 def activity_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Fund-by-quarter grid of total shares traded, one column per quarter."""
     return ops.activity_pivot(trades(spark, root))
+
+
+def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
+    """Per fund and quarter, each sector's share of its trading against the quarter
+    before: where a fund moves its buying and selling between industries."""
+    return ops.sector_rotation(trades(spark, root), companies(spark, root))
+
+
+SECTOR_ROTATION_SQL = f"""
+WITH {VALID_TRADES_CTE}, {COMPANY_VERSION_CTE},
+p AS (SELECT fund_code, year * 4 + quarter - 1 AS qidx, cv.industry, sum(shares) AS s
+      FROM valid LEFT JOIN cv USING (symbol) GROUP BY fund_code, qidx, cv.industry),
+t AS (SELECT fund_code, qidx, sum(s) AS t FROM p GROUP BY fund_code, qidx),
+sh AS (SELECT p.*, t.t, CASE WHEN t.t > 0 THEN p.s / t.t END AS share
+       FROM p JOIN t USING (fund_code, qidx))
+SELECT a.fund_code, CAST(a.qidx // 4 AS INTEGER) AS year, CAST(a.qidx % 4 + 1 AS INTEGER)
+         AS quarter, a.industry, CAST(a.s AS BIGINT) AS total_shares,
+       a.share AS share_of_quarter,
+       CASE WHEN pt.t IS NULL OR pt.t = 0 THEN NULL ELSE coalesce(b.share, 0.0) END
+         AS prev_share,
+       a.share - CASE WHEN pt.t IS NULL OR pt.t = 0 THEN NULL ELSE coalesce(b.share, 0.0) END
+         AS shift
+FROM sh AS a
+LEFT JOIN sh AS b ON b.fund_code = a.fund_code AND b.qidx = a.qidx - 1
+  AND b.industry IS NOT DISTINCT FROM a.industry
+LEFT JOIN t AS pt ON pt.fund_code = a.fund_code AND pt.qidx = a.qidx - 1
+"""

@@ -34,6 +34,7 @@ CASES = [
     (jobs.sub_industry_leaders, jobs.SUB_INDUSTRY_LEADERS_SQL),
     (jobs.enriched_activity, jobs.ENRICHED_ACTIVITY_SQL),
     (jobs.orphan_trades, jobs.ORPHAN_TRADES_SQL),
+    (jobs.sector_rotation, jobs.SECTOR_ROTATION_SQL),
 ]
 
 
