@@ -77,3 +77,19 @@ def test_union_sources_ranks_inputs(spark):
     got = sorted((r.source_rank, r.symbol, r.name, r.industry)
                  for r in union_sources([a, b]).collect())
     assert got == [(0, "A", "x", None), (1, "A", None, "Energy")]
+
+
+def test_ids_split_a_hot_group_of_identical_rows(spark):
+    from pyspark.sql.functions import spark_partition_id
+    # A third of the made-up rows are one repeated row.
+    rows = [(1, "hot")] * 600 + [(k, f"r{k}") for k in range(1200)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(6)
+    out = assign_ids(df, ["a", "b"], num_partitions=6)
+    assert sorted(r.id for r in out.collect()) == list(range(1, 1801))
+    hot = out.where("b = 'hot'")
+    ids = sorted(r.id for r in hot.collect())
+    assert ids == list(range(ids[0], ids[0] + 600))
+    spread = (df.withColumn("_tb", F.monotonically_increasing_id())
+              .repartitionByRange(6, "a", "b", "_tb").where("b = 'hot'")
+              .groupBy(spark_partition_id()).count().collect())
+    assert len(spread) > 1
