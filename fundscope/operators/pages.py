@@ -44,17 +44,6 @@ def page_status_split(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["page_id"]))
 
 
-def latest_good_fetch(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` + ``page_id`` of the latest good fetch of each key.
-
-    Reads status, html-nullness, timestamps and ids only; the aggregate is map-side
-    combined, so each partition ships one row per key.
-    """
-    good = pages.where(is_good()).select(*keys, "page_id", "fetched_at")
-    return (good.groupBy(*keys)
-            .agg(F.max_by("page_id", latest_first()).alias("page_id")))
-
-
 def request_grid(codes: DataFrame, sides=SIDES, pages: int = PAGES_PER_SIDE) -> DataFrame:
     """Every code x side x page 0..pages-1, by exploding a literal grid (no join)."""
     grid = F.array(*[F.struct(F.lit(s).alias("transaction_type"), F.lit(p).alias("page"))

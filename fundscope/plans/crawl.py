@@ -26,7 +26,7 @@ def page_status_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 PAGE_STATUS_SPLIT_SQL = """
-SELECT DISTINCT page_id, url, fetched_at, status,
+SELECT DISTINCT page_id, url, timezone('UTC', fetched_at) AS fetched_at, status,
        CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
             WHEN html IS NULL THEN 'empty_body' ELSE 'ok' END AS outcome
 FROM activity_pages
@@ -62,7 +62,7 @@ WITH e AS (
 a AS (SELECT fund_code, transaction_type, page, count(DISTINCT page_id) AS n_attempts,
              bool_or(status = 200 AND html IS NOT NULL) AS any_good,
              arg_max(status, (fetched_at, page_id)) AS last_status,
-             max(fetched_at) AS last_fetched_at
+             timezone('UTC', max(fetched_at)) AS last_fetched_at
       FROM activity_pages GROUP BY ALL)
 SELECT e.fund_code, e.transaction_type, e.page, coalesce(a.n_attempts, 0) AS n_attempts,
        a.last_status, a.last_fetched_at

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.trades import valid_trades
 from ..operators import activity as act
-from ..operators.sections import kept_of, kept_trades, rejects_of
+from ..operators.sections import kept_of, rejects_of
 from ..session import checkpoint_dir
 from ..sources import tables
 from ..sources.storage import TableStore, _fs
@@ -89,8 +89,8 @@ def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,
                          ) -> DataFrame:
     """The activity load, restartable at any point with the same final table.
 
-    1. The pages to load (latest good fetch per request) are written once, bucketed
-       into ``n_batches`` by a hash of page_id, as one Parquet folder per batch.
+    1. The pages to load (latest good fetch per request) are read once, split into
+       judged sections, and written bucketed into ``n_batches`` by a hash of page_id.
     2. Each batch is parsed and its rows written to a staging folder, then renamed to
        ``rows/batch=<b>``; that rename is the batch's durable commit. A restart skips
        committed batches, and a half-written batch is only ever a staging folder.
@@ -108,8 +108,7 @@ def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,
 
     staged = f"{run}/pages"
     if not _exists(spark, staged):
-        chosen = act.pages_to_load(funds, pages).select("page_id")
-        todo = (pages.join(chosen, "page_id", "left_semi").dropDuplicates(["page_id"])
+        todo = (act.judged_to_load(funds, pages)
                 .withColumn("batch", F.pmod(F.xxhash64("page_id"), F.lit(n_batches))))
         tmp = f"{run}/_staging-pages-{uuid.uuid4().hex[:8]}"
         todo.write.mode("errorifexists").partitionBy("batch").parquet(tmp)
@@ -124,7 +123,7 @@ def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,
             raise LoadInterrupted(f"stopped before batch {b} of {n_batches}")
         batch_pages = spark.read.parquet(staged).where(F.col("batch") == b).drop("batch")
         tmp = f"{run}/rows/_staging-{b}-{uuid.uuid4().hex[:8]}"
-        kept_trades(batch_pages).write.mode("errorifexists").parquet(tmp)
+        kept_of(batch_pages).write.mode("errorifexists").parquet(tmp)
         _commit(spark, tmp, final)
         done += 1
 

@@ -35,7 +35,8 @@ WITH d AS (SELECT DISTINCT page_id, url, status, fetched_at,
                   coalesce(status = 200 AND html IS NOT NULL, false) AS ok
            FROM activity_pages)
 SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id,
-       arg_max(status, (fetched_at, page_id)) AS status, max(fetched_at) AS fetched_at,
+       arg_max(status, (fetched_at, page_id)) AS status,
+       timezone('UTC', max(fetched_at)) AS fetched_at,
        count(*) AS n_fetches, count(*) FILTER (WHERE ok) AS n_ok
 FROM d GROUP BY url
 """
@@ -45,6 +46,7 @@ WITH d AS (SELECT DISTINCT page_id, fetched_at,
                   CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
                        WHEN html IS NULL THEN 'empty_body' ELSE 'ok' END AS outcome
            FROM activity_pages)
-SELECT date_trunc('hour', fetched_at) AS window_start, outcome, count(*) AS n_fetches
+SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS window_start, outcome,
+       count(*) AS n_fetches
 FROM d GROUP BY ALL
 """

@@ -66,10 +66,10 @@ def run_activity_stream(spark: SparkSession, root: str, n_pages: int = 5) -> Bat
     codes = stored_fund_codes(tables.stored_funds(spark, root))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = (batch.where(is_good() & F.col("page").between(0, n_pages - 1))
-                 .join(codes, "fund_code", "left_semi"))
-        log.write(pages.select("page_id", *REQUEST, "fetched_at"), "fetches", batch_id)
-        judged = judged_pages(pages).persist()
+        pages = batch.where(F.col("page").between(0, n_pages - 1))
+        judged = (judged_pages(pages).join(codes, "fund_code", "left_semi")
+                  .persist())
+        log.write(judged.select("page_id", *REQUEST, "fetched_at"), "fetches", batch_id)
         log.write(kept_of(judged), "rows", batch_id)
         log.write(rejects_of(judged), "rejects", batch_id)
         judged.unpersist()
