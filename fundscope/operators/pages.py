@@ -1,12 +1,12 @@
-"""Fetched pages: outcomes, latest good fetch per request, crawl coverage and manifests.
+"""Fetched pages: outcomes, request manifests, retries and crawl coverage.
 
 A *request* is what the crawler asks for (one fund, side and page); a *fetch* is one
 attempt, one ``page_id``. Identical repeated rows are the same fetch delivered twice.
 
-All bookkeeping here reads the small columns only (ids, status, timestamps), so the
-Parquet scan never touches ``html`` unless a function says so; where a page's text is
-needed (does it hold a quarter section?), it is reduced to a flag in the scan's own
-stage before anything is shuffled.
+Whether a fetch is usable depends on its status and on ``html`` being present, so these
+scans read the html column once; the text is reduced to flags (usable? does it hold a
+quarter section?) in the scan's own stage, and only ids, statuses, timestamps and flags
+are shuffled.
 """
 
 from __future__ import annotations
