@@ -166,3 +166,85 @@ def test_load_funds_drops_header_and_short_rows(spark):
     assert funds and all(r.fund != "Portfolio Manager - Firm" for r in funds)
     rows = jobs.manager_rows(spark, root).where("error IS NULL AND row_pos > 0").count()
     assert len(funds) <= rows
+
+
+def _latest_good(rows):
+    """Brute force: the latest good fetch per key from (key, page_id, status, ts, html)."""
+    best = {}
+    for k, pid, status, ts, html in rows:
+        if status == 200 and html is not None:
+            if k not in best or (ts, pid) > best[k][:2]:
+                best[k] = (ts, pid, html)
+    return best
+
+
+@pytest.mark.parametrize("root", roots())
+def test_load_funds_matches_brute_force(spark, root):
+    rows = duckdb.sql(f"SELECT url, page_id, status, fetched_at, html FROM "
+                      f"'{table_path(root, 'manager_pages')}'").fetchall()
+    header = ("Portfolio Manager - Firm", None, "Portfolio value", "No. of stocks", None)
+    want = []
+    for _, _, html in _latest_good(rows).values():
+        parsed = _regex_listing_rows(html)
+        if not parsed or parsed[0] != header:
+            continue
+        want += [(code, label) for label, code, _, _, error in parsed[1:] if error is None]
+    got = [(r.id, r.fund) for r in loads.load_funds(spark, root).collect()]
+
+    def key(t):
+        return (t[0] is None, t[0] or "", t[1])
+
+    assert sorted(got, key=key) == sorted(want, key=key)
+
+
+@pytest.mark.parametrize("root", roots())
+def test_stream_fund_listing_matches_batch_rows(spark, root):
+    from fundscope.plans import streams
+    from fundscope.sources import tables
+    batch = ls.fund_rows(tables.manager_pages(spark, root)).where("error IS NULL")
+    want = sorted(((r.url, r.id or "", r.fund) for r in batch.collect()))
+    got = sorted(((r.url, r.id or "", r.fund)
+                  for r in streams.stream_fund_listing(spark, root).collect()))
+    assert got == want and got
+
+
+def _regex_table(html, idx):
+    tables_ = re.findall(r"<table.*?</table>", html, re.S)
+    if idx >= len(tables_):
+        return []
+    return [[" ".join(htmllib.unescape(re.sub(r"<[^>]+>", "", c)).split())
+             for c in re.findall(r"<t[hd][^>]*>(.*?)</t[hd]>", tr, re.S)]
+            for tr in re.findall(r"<tr.*?</tr>", tables_[idx], re.S)]
+
+
+@pytest.mark.parametrize("root", roots())
+def test_load_companies_matches_brute_force(spark, root):
+    from fundscope.operators.dimensions import SECTOR_RECODES
+    rows = duckdb.sql(f"SELECT source_rank, page_id, status, fetched_at, "
+                      f"table_index || '|' || html FROM "
+                      f"'{table_path(root, 'index_pages')}'").fetchall()
+    aliases = {"symbol": ("Symbol", "Ticker"), "name": ("Security", "Company"),
+               "industry": ("GICS Sector", "Sector [10]"),
+               "sub_industry": ("GICS Sub-Industry", "Industry [10]")}
+    best = {}
+    for rank, (_, _, packed) in sorted(_latest_good(rows).items()):
+        idx, html = packed.split("|", 1)
+        grid = _regex_table(html, int(idx))
+        if not grid:
+            continue
+        header = [h or "id" for h in grid[0]]
+        for pos, cells in enumerate(grid[1:], start=1):
+            record = {}
+            for i, h in enumerate(header):
+                record[h] = cells[i] if i < len(cells) else None
+            out = {}
+            for col, names in aliases.items():
+                vals = [record.get(n) for n in names]
+                vals = [v for v in vals if v not in (None, "")]
+                out[col] = vals[0] if vals else None
+            sym = out["symbol"]
+            if sym is not None and sym not in best:
+                ind = SECTOR_RECODES.get(out["industry"], out["industry"])
+                best[sym] = (sym, out["name"], ind, out["sub_industry"])
+    got = sorted(tuple(r) for r in loads.company_rows(jobs_pages(spark, root)).collect())
+    assert got == sorted(best.values())
