@@ -124,3 +124,31 @@ def test_activity_sections_offsets(spark):
     got = [(r.section_pos, r.quarter_text, r.year_text, r.body)
            for r in sec.activity_sections(pages).orderBy("section_pos").collect()]
     assert got == [(0, "", "", "Q"), (1, "", "", "")]
+
+
+def test_rendered_pages_round_trip(spark):
+    import random
+    rnd = random.Random(21)
+    # Made-up trades rendered into activity pages, then parsed back.
+    want, rows = [], []
+    for pid in range(1, 41):
+        fund, side = f"F{pid % 7}", rnd.choice(["buy", "sell"])
+        sections = []
+        for s_i in range(rnd.randrange(0, 4)):
+            q, y = rnd.randrange(1, 5), rnd.randrange(2019, 2025)
+            trades = []
+            for r_i in range(rnd.randrange(0, 6)):
+                n = rnd.randrange(-10**9, 10**9)
+                sym = rnd.choice(["AAA", "B.B", "C-D", "QVRX", "NA", "Z"])
+                trades.append((sym, f"{n:,}"))
+                want.append((pid, s_i, r_i, sym, n, q, y))
+            sections.append((f"Q{q}</b> &nbsp<b>{y}", trades))
+        html = _page(sections, fund=fund, side=side)
+        rows.append((pid, fund, side, 0, f"u{pid}", 200, dt.datetime(2025, 1, 6), html))
+    pages = spark.createDataFrame(
+        rows, "page_id long, fund_code string, transaction_type string, page int, url string, "
+              "status int, fetched_at timestamp, html string")
+    got = sorted((r.page_id, r.section_pos, r.row_pos, r.symbol, r.share_change, r.quarter,
+                  r.year) for r in sec.kept_trades(pages).collect())
+    assert got == sorted(want)
+    assert sec.section_rejects(pages).count() == 0

@@ -248,3 +248,21 @@ def test_load_companies_matches_brute_force(spark, root):
                 best[sym] = (sym, out["name"], ind, out["sub_industry"])
     got = sorted(tuple(r) for r in loads.company_rows(jobs_pages(spark, root)).collect())
     assert got == sorted(best.values())
+
+
+def test_listing_round_trip(spark):
+    # Made-up funds rendered into a listing page and read back.
+    funds = [("F1", "A. Rivers - Alder & Co"), ("f2", "Ørsted  Capital"), (None, "No Link"),
+             ("F4", '<Odd> "Quoted" Partners')]
+    body = ["<table><tr><td>Portfolio Manager - Firm</td><td>Portfolio value</td>"
+            "<td>No. of stocks</td></tr>"]
+    for code, name in funds:
+        text = htmllib.escape(name)
+        first = (f'<a href="/m/holdings.php?m={code}">{text}</a>' if code else text)
+        body.append(f"<tr><td>{first}</td><td>$1 B</td><td>3</td></tr>")
+    page = "".join(body) + "</table>"
+    pages = spark.createDataFrame([(1, "u", 200, dt.datetime(2025, 1, 6), page)],
+                                  "page_id long, url string, status int, fetched_at timestamp, "
+                                  "html string")
+    got = [(r.id, r.fund) for r in ls.fund_rows(pages).orderBy("row_pos").collect()]
+    assert got == funds
