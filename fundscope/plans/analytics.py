@@ -30,7 +30,7 @@ def approx_top_symbols(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_top_symbols(trades(spark, root))
 
 
-# Exact counts per symbol, the reference the estimates are judged against.
+# Exact counts per symbol, against which the estimates are checked.
 SYMBOL_TRADE_COUNTS_SQL = f"""
 WITH {VALID_TRADES_CTE}
 SELECT symbol, count(*) AS n_trades FROM valid GROUP BY symbol
