@@ -60,14 +60,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None,
+             columns: list[str] | None = None) -> DataFrame:
+        """The table's current rows (``schema`` gives an empty frame for a missing table;
+        ``columns`` prunes the scan)."""
         paths = self.current_paths(name)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*paths)
+            df = self.spark.createDataFrame([], schema)
+        else:
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            df = reader.parquet(*paths)
+        return df.select(*columns) if columns else df
 
     def _write(self, df: DataFrame, name: str, suffix: str, allow_empty: bool,
                partition_by: list[str] | None) -> tuple[int, str | None]:
