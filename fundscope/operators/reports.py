@@ -351,25 +351,27 @@ def sector_rotation(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
     Per fund, quarter and sector: the sector's share of the fund's shares that quarter,
     the same share in the preceding calendar quarter (0 when the fund traded then but
-    not in this sector, NULL when the fund did not trade then), and the shift. Joins are
-    on (fund, quarter) and (fund, sector, quarter) keys of already aggregated rows.
+    not in this sector, NULL when the fund did not trade then), and the shift.
+
+    The fact is aggregated once to (fund, quarter, sector) and hash-partitioned by fund;
+    the three windows (fund and quarter, fund and sector, fund) all cluster on the fund,
+    so they run on that one partitioning. A fund holds at most quarters x sectors rows
+    here, however many trades it made.
     """
     per = (with_company(trades, companies)
            .withColumn("qidx", quarter_index())
-           .groupBy("fund_code", "qidx", "industry").agg(F.sum("shares").alias("s")))
-    totals = per.groupBy("fund_code", "qidx").agg(F.sum("s").alias("t"))
-    shares = (per.join(totals, ["fund_code", "qidx"])
+           .groupBy("fund_code", "qidx", "industry").agg(F.sum("shares").alias("s"))
+           .repartition("fund_code"))
+    quarter_total = F.sum("s").over(Window.partitionBy("fund_code", "qidx"))
+    shares = (per.withColumn("t", quarter_total)
               .withColumn("share", F.when(F.col("t") > 0, F.col("s") / F.col("t"))))
-    prev = shares.select(F.col("fund_code").alias("p_fund"), F.col("industry").alias("p_ind"),
-                         (F.col("qidx") + 1).alias("p_q"), F.col("share").alias("prev"))
-    traded_before = totals.select("fund_code", (F.col("qidx") + 1).alias("qidx"),
-                                  F.col("t").alias("prev_total"))
-    same = ((F.col("fund_code") == F.col("p_fund")) & (F.col("qidx") == F.col("p_q"))
-            & F.col("industry").eqNullSafe(F.col("p_ind")))  # the NULL sector is a group
-    out = (shares.join(prev, same, "left")
-           .join(traded_before, ["fund_code", "qidx"], "left"))
-    prev_share = (F.when(F.col("prev_total").isNull(), F.lit(None).cast("double"))
-                  .when(F.col("prev_total") == 0, F.lit(None).cast("double"))
+    prev = F.max("share").over(
+        Window.partitionBy("fund_code", "industry").orderBy("qidx").rangeBetween(-1, -1))
+    prev_total = F.max("t").over(
+        Window.partitionBy("fund_code").orderBy("qidx").rangeBetween(-1, -1))
+    out = shares.withColumn("prev", prev).withColumn("prev_total", prev_total)
+    prev_share = (F.when(F.coalesce(F.col("prev_total"), F.lit(0)) == 0,
+                         F.lit(None).cast("double"))
                   .otherwise(F.coalesce("prev", F.lit(0.0))))
     return out.select(
         "fund_code", F.floor(F.col("qidx") / 4).cast("int").alias("year"),
