@@ -117,6 +117,25 @@ def fund_concentration(trades: DataFrame) -> DataFrame:
                     "top_symbol"))
 
 
+def symbol_concentration(trades: DataFrame) -> DataFrame:
+    """How concentrated each symbol's trading is across funds: Herfindahl index of the
+    funds' shares in the symbol and the fund trading it most (ties by code)."""
+    per_fund = trades.groupBy("symbol", "fund_code").agg(F.sum("shares").alias("s"))
+    s2 = F.sum(F.col("s").cast("double") * F.col("s").cast("double"))
+    top = F.min_by(F.col("fund_code"), F.struct(F.negative(F.col("s")), F.col("fund_code")))
+    return (per_fund.groupBy("symbol")
+            .agg(F.sum("s").alias("total_shares"), F.count(F.lit(1)).alias("n_funds"),
+                 s2.alias("s2"), top.alias("top_fund"),
+                 F.max("s").alias("top_shares"))
+            .select("symbol", "total_shares", "n_funds",
+                    F.when(F.col("total_shares") > 0,
+                           F.col("s2") / (F.col("total_shares").cast("double") ** 2))
+                    .alias("hhi"),
+                    "top_fund",
+                    F.when(F.col("total_shares") > 0,
+                           F.col("top_shares") / F.col("total_shares")).alias("top_fraction")))
+
+
 def fund_year_over_year(trades: DataFrame) -> DataFrame:
     per_year = trades.groupBy("fund_code", "year").agg(F.sum("shares").alias("total_shares"))
     w = Window.partitionBy("fund_code").orderBy("year").rangeBetween(-1, -1)

@@ -471,3 +471,25 @@ LEFT JOIN sh AS b ON b.fund_code = a.fund_code AND b.qidx = a.qidx - 1
   AND b.industry IS NOT DISTINCT FROM a.industry
 LEFT JOIN t AS pt ON pt.fund_code = a.fund_code AND pt.qidx = a.qidx - 1
 """
+
+
+def symbol_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, how concentrated its trading is across funds (Herfindahl index),
+    with the fund that trades it most and that fund's fraction: single-fund stories
+    versus widely traded names."""
+    return ops.symbol_concentration(trades(spark, root))
+
+
+SYMBOL_CONCENTRATION_SQL = f"""
+WITH {VALID_TRADES_CTE},
+s AS (SELECT symbol, fund_code, sum(shares) AS s FROM valid GROUP BY symbol, fund_code),
+f AS (SELECT symbol, CAST(sum(s) AS BIGINT) AS total_shares, count(*) AS n_funds,
+             sum(CAST(s AS DOUBLE) * CAST(s AS DOUBLE)) AS s2,
+             arg_min(fund_code, (-s, fund_code)) AS top_fund, max(s) AS top_shares
+      FROM s GROUP BY symbol)
+SELECT symbol, total_shares, n_funds,
+       CASE WHEN total_shares > 0 THEN s2 / (CAST(total_shares AS DOUBLE) ^ 2) END AS hhi,
+       top_fund,
+       CASE WHEN total_shares > 0 THEN top_shares / total_shares END AS top_fraction
+FROM f
+"""

@@ -35,6 +35,7 @@ CASES = [
     (jobs.enriched_activity, jobs.ENRICHED_ACTIVITY_SQL),
     (jobs.orphan_trades, jobs.ORPHAN_TRADES_SQL),
     (jobs.sector_rotation, jobs.SECTOR_ROTATION_SQL),
+    (jobs.symbol_concentration, jobs.SYMBOL_CONCENTRATION_SQL),
 ]
 
 
