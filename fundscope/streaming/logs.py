@@ -74,14 +74,16 @@ class BatchLog:
 
 
 def run_until_caught_up(stream: DataFrame, key: str,
-                        handler: Callable[[DataFrame, int], None]) -> None:
+                        handler: Callable[[DataFrame, int], None],
+                        output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop.
 
-    Progress is checkpointed under the shared checkpoint folder, so running again later
-    continues with files that arrived since."""
+    Progress (offsets, commits and any aggregation state) is checkpointed under the
+    shared checkpoint folder, so running again later continues with files that arrived
+    since. ``output_mode`` is ``update`` for streaming aggregations."""
     spark = stream.sparkSession
     location = f"{checkpoint_dir(spark)}/streams/{key}"
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", location)
              .trigger(availableNow=True).start())
     query.awaitTermination()

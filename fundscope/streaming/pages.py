@@ -138,10 +138,7 @@ def stream_latest_fetch(spark: SparkSession, root: str) -> DataFrame:
         log.write(batch.select("url", "last.page_id", "last.status", "last.fetched_at",
                                "n_fetches", "n_ok"), "latest", batch_id)
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", _checkpoint(spark, key))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_until_caught_up(agg, key, handle, output_mode="update")
     return _latest_per_key(log, "latest", ["url"], LATEST_FETCH_LOG)
 
 
@@ -164,18 +161,10 @@ def stream_fetch_health(spark: SparkSession, root: str) -> DataFrame:
         log.write(batch.select(F.col("w.start").alias("window_start"), "outcome",
                                "n_fetches"), "health", batch_id)
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", _checkpoint(spark, key))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_until_caught_up(agg, key, handle, output_mode="update")
     return _latest_per_key(log, "health", ["window_start", "outcome"], HEALTH_LOG)
 
 
-def _checkpoint(spark: SparkSession, key: str) -> str:
-    from ..session import checkpoint_dir
-    return f"{checkpoint_dir(spark)}/streams/{key}"
-
-
 # ---------------------------------------------------------------------------------------
 # Listing pages -> current fund rows
 
