@@ -19,7 +19,7 @@ from ..operators import activity as act
 from ..operators.sections import kept_of, rejects_of
 from ..session import checkpoint_dir
 from ..sources import tables
-from ..sources.storage import TableStore, _fs
+from ..sources.storage import TableStore, filesystem
 from .crawl import LOAD_ACTIVITY_ROWS_CTE
 from .common import VALID_TRADES_CTE
 
@@ -75,12 +75,12 @@ class LoadInterrupted(RuntimeError):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def _commit(spark: SparkSession, staging: str, final: str) -> None:
-    fs, jstaging = _fs(spark, staging)
+    fs, jstaging = filesystem(spark, staging)
     fs.rename(jstaging, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final))
 
 

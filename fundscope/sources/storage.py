@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 from ..session import store_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for ``path``, so local, HDFS and object-store folders
+    are listed, checked and renamed the same way."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -41,7 +43,7 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Committed version folders of ``name``, oldest first."""
-        fs, jpath = _fs(self.spark, self.path(name))
+        fs, jpath = filesystem(self.spark, self.path(name))
         if not fs.exists(jpath):
             return []
         names = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
@@ -83,7 +85,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
         rows = self.spark.read.parquet(staging).count()
-        fs, jstaging = _fs(self.spark, staging)
+        fs, jstaging = filesystem(self.spark, staging)
         if rows == 0 and not allow_empty:
             fs.delete(jstaging, True)  # made by this call, never committed
             return 0, None

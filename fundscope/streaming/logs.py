@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..session import checkpoint_dir, store_dir
-from ..sources.storage import _fs
+from ..sources.storage import filesystem
 from ..sources.tables import table_path
 
 
@@ -30,7 +30,7 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: StructType,
                 files_per_trigger: int = 1) -> DataFrame:
     """Stream the files of input table ``name`` (a Parquet file or folder)."""
     path = table_path(root, name)
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
@@ -52,17 +52,17 @@ class BatchLog:
 
     def write(self, df: DataFrame, part: str, batch_id: int) -> None:
         final = f"{self.path}/{part}/batch_id={batch_id}"
-        fs, jfinal = _fs(self.spark, final)
+        fs, jfinal = filesystem(self.spark, final)
         if fs.exists(jfinal):
             return  # this batch was committed before a restart
         staging = f"{self.path}/{part}/_staging-{batch_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(staging)
-        _, jstaging = _fs(self.spark, staging)
+        _, jstaging = filesystem(self.spark, staging)
         fs.rename(jstaging, jfinal)
 
     def read(self, part: str, schema: StructType) -> DataFrame:
         path = f"{self.path}/{part}"
-        fs, jpath = _fs(self.spark, path)
+        fs, jpath = filesystem(self.spark, path)
         if not fs.exists(jpath) or not self._committed(fs, jpath):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
