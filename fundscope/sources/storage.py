@@ -77,14 +77,14 @@ class TableStore:
         return df.select(*columns) if columns else df
 
     def _write(self, df: DataFrame, name: str, suffix: str, allow_empty: bool,
-               partition_by: list[str] | None) -> tuple[int, str | None]:
+               partition_by: list[str] | None, count: bool = True) -> tuple[int, str | None]:
         stamp = _stamp()
         staging = f"{self.path(name)}/_staging-{stamp}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        rows = self.spark.read.parquet(staging).count()
+        rows = self.spark.read.parquet(staging).count() if count else 0
         fs, jstaging = filesystem(self.spark, staging)
         if rows == 0 and not allow_empty:
             fs.delete(jstaging, True)  # made by this call, never committed
@@ -107,5 +107,5 @@ class TableStore:
         """Create an empty table if the name has no version yet; existing rows stay."""
         if self.exists(name):
             return False
-        self._write(self.spark.createDataFrame([], schema), name, "", True, None)
+        self._write(self.spark.createDataFrame([], schema), name, "", True, None, count=False)
         return True
