@@ -35,23 +35,28 @@ def write_activity(spark: SparkSession, rows: DataFrame, store: TableStore) -> D
     return spark.read.parquet(path)
 
 
-def load_activity(spark: SparkSession, root: str) -> DataFrame:
+def load_activity(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Parse every stored fund's buy and sell pages into the typed trade fact.
 
     Uses the latest good fetch of each fund, side and page 0-4; drops each page's first
     bad section and all later ones (written with reasons to ``activity_rejects``);
     numbers rows 1..n by fund, side, page, section and position; replaces ``activity``.
+    With ``strict``, rows breaking the declared lengths (symbol, side and fund code up
+    to 10 characters) stop the load before the replace.
     """
     funds = tables.stored_funds(spark, root)
     pages = tables.activity_pages(spark, root)
-    return load_activity_from(spark, funds, pages, TableStore(spark))[1]
+    return load_activity_from(spark, funds, pages, TableStore(spark), strict)[1]
 
 
 def load_activity_from(spark: SparkSession, funds: DataFrame, pages: DataFrame,
-                       store: TableStore) -> tuple[int, DataFrame]:
+                       store: TableStore, strict: bool = False) -> tuple[int, DataFrame]:
     """Parse once, write rejects and the numbered fact; returns (rows, fact)."""
+    from ..operators.quality import constraint_report, require_no_violations
     judged = act.judged_to_load(funds, pages).persist()
     try:
+        if strict:
+            require_no_violations(constraint_report({"activity": kept_of(judged)}))
         store.replace(rejects_of(judged), "activity_rejects", allow_empty=True)
         n, path = store.replace(act.number_activity(kept_of(judged)), "activity")
     finally:

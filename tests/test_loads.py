@@ -141,3 +141,9 @@ def test_export_partitioned_by_year(spark):
     years = {r.year for r in df.select("year").distinct().collect()}
     pruned = spark.read.parquet(path.rsplit("/year=", 1)[0]).where(F.col("year") == min(years))
     assert {r.year for r in pruned.select("year").distinct().collect()} == {min(years)}
+
+
+def test_strict_activity_load_passes_clean_pages(spark):
+    root = roots()[0]
+    assert _rows(loads.load_activity(spark, root, strict=True)) == _rows(
+        loads.load_activity(spark, root))
