@@ -128,9 +128,10 @@ def test_fetch_pages_with_file_transport(spark):
                    3: (404, None, None)}
 
 
-def test_http_transport_reports_unreachable_hosts():
-    status, body, error = HttpTransport(timeout=2).get("http://127.0.0.1:9/none")
-    assert status is None and body is None and error
+def test_http_transport_reports_errors_as_rows():
+    # A URL without a host fails before any connection is attempted.
+    status, body, error = HttpTransport(timeout=2).get("http:///no-host")
+    assert status is None and body is None and "no host" in error
 
 
 def test_export_partitioned_by_year(spark):
