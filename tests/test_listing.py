@@ -226,7 +226,7 @@ def test_load_companies_matches_brute_force(spark, root):
     aliases = {"symbol": ("Symbol", "Ticker"), "name": ("Security", "Company"),
                "industry": ("GICS Sector", "Sector [10]"),
                "sub_industry": ("GICS Sub-Industry", "Industry [10]")}
-    best = {}
+    best, sources = {}, {}
     for rank, (_, _, packed) in sorted(_latest_good(rows).items()):
         idx, html = packed.split("|", 1)
         grid = _regex_table(html, int(idx))
@@ -243,11 +243,17 @@ def test_load_companies_matches_brute_force(spark, root):
                 vals = [v for v in vals if v not in (None, "")]
                 out[col] = vals[0] if vals else None
             sym = out["symbol"]
+            if sym is not None:
+                sources.setdefault(sym, set()).add(rank)
             if sym is not None and sym not in best:
                 ind = SECTOR_RECODES.get(out["industry"], out["industry"])
                 best[sym] = (sym, out["name"], ind, out["sub_industry"])
     got = sorted(tuple(r) for r in loads.company_rows(jobs_pages(spark, root)).collect())
     assert got == sorted(best.values())
+    membership = sorted((r.symbol, tuple(r.sources), r.n_sources, r.first_rank, r.name)
+                        for r in jobs.index_membership(spark, root).collect())
+    assert membership == sorted((sym, tuple(sorted(ranks)), len(ranks), min(ranks),
+                                 best[sym][1]) for sym, ranks in sources.items())
 
 
 def test_listing_round_trip(spark):
