@@ -8,9 +8,10 @@ propagate along fund-group edges only:
     group label = min(label of its funds);  fund label = min(own, labels of its groups)
 
 Both steps are hash aggregates (map-side combined, so a group traded by every fund costs
-one partial row per partition), and labels converge to the smallest fund code of each
-component after at most its diameter in rounds. Each round's labels are checkpointed to
-the shared checkpoint folder to cut lineage.
+one partial row per partition). Each round also jumps every fund to its candidate's own
+label (pointer jumping), so chains collapse in about log(diameter) rounds, and labels
+converge to the smallest fund code of each component. Each round's labels are
+checkpointed to the shared checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -38,10 +39,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                        .groupBy("grp").agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "grp")
                     .groupBy("fund_code").agg(F.min("glabel").alias("proposed")))
-        new = (labels.join(proposed, "fund_code", "left")
-               .select("fund_code",
-                       F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                       (F.col("proposed") < F.col("label")).alias("changed"))
+        candidate = (labels.join(proposed, "fund_code", "left")
+                     .select("fund_code", F.col("label").alias("old"),
+                             F.least("label", F.coalesce("proposed", "label")).alias("cand")))
+        # Pointer jumping: take the candidate fund's own label, which is never larger,
+        # so long chains shrink by half each round instead of by one hop.
+        jumped = labels.select(F.col("fund_code").alias("cand"), F.col("label").alias("via"))
+        new = (candidate.join(jumped, "cand", "left")
+               .select("fund_code", F.least("cand", F.coalesce("via", "cand")).alias("label"),
+                       "old")
+               .withColumn("changed", F.col("label") < F.col("old"))
+               .drop("old")
                .checkpoint(eager=True))
         labels = new.drop("changed")
         if new.where("changed").isEmpty():
