@@ -13,7 +13,8 @@ later one are dropped.
 
 The whole page is judged inside its own row with higher-order array functions, so no
 step shuffles page text: sections are split, paired and judged where the page was
-read, and only the small trade rows leave the scan's stage.
+read, and only the judged sections (symbols, counts, reasons) or trade rows leave the
+scan's stage.
 """
 
 from __future__ import annotations
