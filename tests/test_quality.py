@@ -93,3 +93,35 @@ def test_ids_split_a_hot_group_of_identical_rows(spark):
               .repartitionByRange(6, "a", "b", "_tb").where("b = 'hot'")
               .groupBy(spark_partition_id()).count().collect())
     assert len(spread) > 1
+
+
+def test_trade_typing_edge_cases(spark):
+    from fundscope.functions.trades import classify_trades, valid_trades
+    # Made-up stored rows, one per rule, in the loose types the stored table uses.
+    rows = [
+        ("A", 10.0, "buy", "1", "2023", "F1"),
+        ("B", -5.0, "sell", "4", "2019", "F1"),
+        ("C", 1.5, "buy", "1", "2023", "F1"),
+        ("D", float("nan"), "buy", "1", "2023", "F1"),
+        ("E", float("inf"), "buy", "1", "2023", "F1"),
+        ("F", 1e30, "buy", "1", "2023", "F1"),
+        ("G", 3.0, "buy", "5", "2023", "F1"),
+        ("H", 3.0, "buy", " 1", "2023", "F1"),
+        ("I", 3.0, "buy", "1", ">202", "F1"),
+        ("J", 3.0, "buy", "1", "2023\n", "F1"),
+        ("K", 3.0, "Buy", "1", "2023", "F1"),
+        ("L", 3.0, None, "1", "2023", "F1"),
+        ("M", -0.0, "sell", "2", "2024", "F1"),
+    ]
+    df = spark.createDataFrame(rows, "symbol string, share_change double, "
+                               "transaction_type string, quarter string, year string, "
+                               "fund_code string")
+    got = {r.symbol: (r.valid, r.reason) for r in classify_trades(df).collect()}
+    assert got == {"A": (True, None), "B": (True, None), "C": (False, "bad_share_change"),
+                   "D": (False, "bad_share_change"), "E": (False, "bad_share_change"),
+                   "F": (False, "bad_share_change"), "G": (False, "bad_quarter"),
+                   "H": (False, "bad_quarter"), "I": (False, "bad_year"),
+                   "J": (False, "bad_year"), "K": (False, "bad_side"), "L": (False, "bad_side"),
+                   "M": (True, None)}
+    shares = {r.symbol: (r.share_change, r.shares) for r in valid_trades(df).collect()}
+    assert shares == {"A": (10, 10), "B": (-5, 5), "M": (0, 0)}
