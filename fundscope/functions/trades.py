@@ -6,7 +6,8 @@ share count as a float. A row is valid when
 * quarter is exactly ``1``, ``2``, ``3`` or ``4``;
 * year is exactly four ASCII digits;
 * transaction_type is exactly ``buy`` or ``sell``;
-* share_change is a finite whole number that fits a 64-bit integer.
+* share_change is a finite whole number that fits a 64-bit integer (with its absolute
+  value).
 
 All checks are plain column expressions, so they run inside whole-stage code generation
 and are pushed into the scan's projection.
@@ -34,8 +35,9 @@ def typed_year(col: str | Column = "year") -> Column:
 def whole_number(col: str | Column = "share_change") -> Column:
     """The float as a bigint when it is finite and whole, else NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-    return F.when(finite & (c == F.rint(c)), c.try_cast("bigint"))
+    # Strictly inside the 64-bit range, so that |share_change| is representable too.
+    in_range = c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(9.2e18))
+    return F.when(in_range & (c == F.rint(c)), c.try_cast("bigint"))
 
 
 def classify_trades(stored: DataFrame) -> DataFrame:

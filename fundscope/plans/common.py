@@ -37,7 +37,7 @@ valid AS (
   WHERE quarter IN ('1', '2', '3', '4') AND regexp_full_match(year, '[0-9]{4}')
     AND transaction_type IN ('buy', 'sell')
     AND isfinite(share_change) AND share_change = round(share_change)
-    AND TRY_CAST(share_change AS BIGINT) IS NOT NULL
+    AND abs(share_change) < 9.2e18
 )"""
 
 # Display name per fund code: the smallest stored name.

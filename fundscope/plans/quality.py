@@ -51,6 +51,7 @@ ACTIVITY_VALIDATION_SQL = """
 WITH t AS (
   SELECT symbol,
          CASE WHEN isfinite(share_change) AND share_change = round(share_change)
+                   AND abs(share_change) < 9.2e18
               THEN TRY_CAST(share_change AS BIGINT) END AS share_change,
          transaction_type,
          CASE WHEN quarter IN ('1', '2', '3', '4') THEN CAST(quarter AS INTEGER) END AS quarter,
