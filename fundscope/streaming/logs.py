@@ -27,8 +27,11 @@ from ..sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, root: str, name: str, schema: StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of input table ``name`` (a Parquet file or folder)."""
+                files_per_trigger: int = 32) -> DataFrame:
+    """Stream the files of input table ``name`` (a Parquet file or folder).
+
+    ``files_per_trigger`` bounds a micro-batch; each batch costs a few small writes to
+    the logs, so batches of many files keep that overhead low when catching up."""
     path = table_path(root, name)
     fs, jpath = filesystem(spark, path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
