@@ -59,9 +59,12 @@ REQUEST = ["fund_code", "transaction_type", "page"]
 # Activity pages -> current trade rows
 
 
-def run_activity_stream(spark: SparkSession, root: str, n_pages: int = 5) -> BatchLog:
-    """Consume every activity page available now; returns the stream's log."""
-    key = run_key(root, "activity")
+def run_activity_stream(spark: SparkSession, root: str, name: str = "activity",
+                        n_pages: int = 5) -> BatchLog:
+    """Consume every activity page available now; returns the stream's log.
+
+    ``name`` separates the progress of independent consumers of the same pages."""
+    key = run_key(root, name)
     log = BatchLog(spark, key)
     codes = stored_fund_codes(tables.stored_funds(spark, root))
 
@@ -96,7 +99,7 @@ def stream_activity_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
-    log = run_activity_stream(spark, root)
+    log = run_activity_stream(spark, root, "activity_totals")
     rows = current_activity_rows(log).withColumn("shares", F.abs("share_change"))
     return (rows.groupBy("fund_code", "year", "quarter")
             .agg(*side_sums(), F.count(F.lit(1)).alias("n_trades")))
