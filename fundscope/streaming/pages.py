@@ -92,6 +92,8 @@ def current_activity_rows(log: BatchLog) -> DataFrame:
 
 
 def stream_activity_load(spark: SparkSession, root: str) -> DataFrame:
+    """Trade rows of the latest good fetch of every stored fund's side and page, kept
+    current as activity pages stream in (with page_id and page)."""
     log = run_activity_stream(spark, root)
     return current_activity_rows(log).select(
         "page_id", "fund_code", "transaction_type", "page", "year", "quarter", "symbol",
@@ -99,6 +101,8 @@ def stream_activity_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Shares bought and sold and trades per fund and quarter over the current trade
+    rows of the activity stream; rows of a superseded fetch no longer count."""
     log = run_activity_stream(spark, root, "activity_totals")
     rows = current_activity_rows(log).withColumn("shares", F.abs("share_change"))
     return (rows.groupBy("fund_code", "year", "quarter")
