@@ -22,11 +22,13 @@ SIDES = ("buy", "sell")
 
 
 def typed_quarter(col: str | Column = "quarter") -> Column:
+    """Quarter text as int when exactly 1, 2, 3 or 4, else NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isin("1", "2", "3", "4"), c.cast("int"))
 
 
 def typed_year(col: str | Column = "year") -> Column:
+    """Year text as int when exactly four ASCII digits, else NULL."""
     c = F.col(col) if isinstance(col, str) else col
     # length() guards against Java's "$" also matching before a trailing line break.
     return F.when((F.length(c) == 4) & c.rlike("^[0-9]{4}$"), c.cast("int"))

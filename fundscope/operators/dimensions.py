@@ -36,6 +36,7 @@ def recode_column(col: str | Column, mapping: dict[str, str] | None = None) -> C
 
 def recode_sectors(companies: DataFrame, col: str = "industry",
                    mapping: dict[str, str] | None = None) -> DataFrame:
+    """The frame with ``col`` recoded by whole value (the five sector spellings by default)."""
     return companies.withColumn(col, recode_column(col, mapping))
 
 

@@ -139,6 +139,7 @@ def symbol_sector_scores(trades: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def best_sector(scores: DataFrame) -> DataFrame:
+    """Per symbol, the highest-scoring sector (ties by name) and its share of the scores."""
     best = F.min_by(F.struct("industry", "score"),
                     F.struct(F.negative("score"), F.col("industry")))
     return (scores.groupBy("symbol")

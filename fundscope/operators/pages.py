@@ -23,10 +23,13 @@ REQUEST_KEYS = ["fund_code", "transaction_type", "page"]
 
 
 def is_good() -> Column:
+    """A usable fetch: status 200 with a page body."""
     return F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
 
 
 def outcome() -> Column:
+    """ok, empty_body (200 without body), http_error (other status) or no_response (no
+    status)."""
     return (F.when(F.col("status").isNull(), F.lit("no_response"))
             .when(F.col("status") != 200, F.lit("http_error"))
             .when(F.col("html").isNull(), F.lit("empty_body"))
@@ -52,6 +55,7 @@ def request_grid(codes: DataFrame, sides=SIDES, pages: int = PAGES_PER_SIDE) ->
 
 
 def stored_fund_codes(funds: DataFrame) -> DataFrame:
+    """Distinct non-NULL fund codes of the fund table, as stored."""
     return (funds.where(F.col("id").isNotNull())
             .select(F.col("id").alias("fund_code")).distinct())
 

@@ -39,6 +39,7 @@ def _top_k(df: DataFrame, order: list, k: int) -> DataFrame:
 
 
 def fund_totals(trades: DataFrame) -> DataFrame:
+    """Shares traded per fund."""
     return trades.groupBy("fund_code").agg(F.sum("shares").alias("total_shares"))
 
 
@@ -71,6 +72,7 @@ def quarterly_activity(trades: DataFrame, fund_codes: list[str] | None = None) -
 
 
 def most_active_funds(trades: DataFrame) -> DataFrame:
+    """Per fund: trades, distinct symbols, distinct calendar quarters and shares traded."""
     return (trades.withColumn("qidx", quarter_index())
             .groupBy("fund_code")
             .agg(F.count(F.lit(1)).alias("n_trades"),
@@ -80,6 +82,7 @@ def most_active_funds(trades: DataFrame) -> DataFrame:
 
 
 def buy_sell_balance(trades: DataFrame) -> DataFrame:
+    """Per fund: shares bought, shares sold and the buying fraction (NULL when both are 0)."""
     bal = trades.groupBy("fund_code").agg(*side_sums())
     total = F.col("bought") + F.col("sold")
     return bal.withColumn(
@@ -87,12 +90,15 @@ def buy_sell_balance(trades: DataFrame) -> DataFrame:
 
 
 def trade_size_histogram(trades: DataFrame) -> DataFrame:
+    """Trades and shares per side by the number of decimal digits of the share count."""
     digits = F.length(F.col("shares").cast("string")).cast("int")
     return (trades.groupBy("transaction_type", digits.alias("digits"))
             .agg(F.count(F.lit(1)).alias("n_trades"), F.sum("shares").alias("total_shares")))
 
 
 def symbol_quarter_flows(trades: DataFrame) -> DataFrame:
+    """Per symbol and quarter: shares bought and sold, distinct buying and selling funds,
+    trades."""
     buy = F.col("transaction_type") == "buy"
     return (trades.groupBy("symbol", *QUARTER_KEYS)
             .agg(*side_sums(),
@@ -137,6 +143,8 @@ def symbol_concentration(trades: DataFrame) -> DataFrame:
 
 
 def fund_year_over_year(trades: DataFrame) -> DataFrame:
+    """Each fund's shares per calendar year, the year before (NULL if no trades then) and
+    the change in percent."""
     per_year = trades.groupBy("fund_code", "year").agg(F.sum("shares").alias("total_shares"))
     w = Window.partitionBy("fund_code").orderBy("year").rangeBetween(-1, -1)
     prev = F.max("total_shares").over(w)
@@ -155,6 +163,8 @@ def fund_quarter_net(trades: DataFrame, keys: tuple[str, ...] = ("fund_code",))
 
 
 def quarterly_trend(trades: DataFrame) -> DataFrame:
+    """Each fund's net buying per quarter against the immediately preceding calendar
+    quarter."""
     net = fund_quarter_net(trades)
     w = Window.partitionBy("fund_code").orderBy("qidx").rangeBetween(-1, -1)
     return (net.withColumn("prev_net_shares", F.max("net_shares").over(w))
@@ -163,6 +173,7 @@ def quarterly_trend(trades: DataFrame) -> DataFrame:
 
 
 def position_history(trades: DataFrame) -> DataFrame:
+    """Net shares per fund, symbol and quarter with the running total in calendar order."""
     net = fund_quarter_net(trades, ("fund_code", "symbol"))
     w = (Window.partitionBy("fund_code", "symbol").orderBy("qidx")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -171,6 +182,7 @@ def position_history(trades: DataFrame) -> DataFrame:
 
 
 def position_exits(trades: DataFrame) -> DataFrame:
+    """Quarters where a fund's running position in a symbol fell from above 0 to 0 or below."""
     hist = position_history(trades)
     w = Window.partitionBy("fund_code", "symbol").orderBy("qidx")
     return (hist.withColumn("cum_before", F.lag("cum_net_shares").over(w))
@@ -202,6 +214,7 @@ def buying_streaks(trades: DataFrame) -> DataFrame:
 
 
 def new_positions(trades: DataFrame) -> DataFrame:
+    """First quarter each fund traded each symbol, and whether that quarter held a buy."""
     per_q = (trades.withColumn("qidx", quarter_index())
              .groupBy("fund_code", "symbol", "qidx")
              .agg(F.max(F.col("transaction_type") == "buy").alias("has_buy")))
@@ -224,6 +237,7 @@ def symbol_quarter_sides(trades: DataFrame) -> DataFrame:
 
 
 def crowded_trades(trades: DataFrame, k: int = 10) -> DataFrame:
+    """Per quarter, the k symbols with the most net-buying funds (ties by symbol)."""
     _, counts = symbol_quarter_sides(trades)
     ranked = _rank_within(counts.where(F.col("n_buyers") > 0), list(QUARTER_KEYS),
                           [F.desc("n_buyers"), F.asc("symbol")], k)
@@ -262,6 +276,7 @@ def quarterly_fund_rank(trades: DataFrame, funds: DataFrame, k: int = 20) -> Dat
 
 def top_investors(trades: DataFrame, symbols: list[str] | None = None,
                   k: int = 3) -> DataFrame:
+    """The top k funds by shares traded in each (chosen) symbol, ties by fund code."""
     if symbols is not None:
         trades = trades.where(F.col("symbol").isin(list(symbols)))
     per = trades.groupBy("symbol", "fund_code").agg(F.sum("shares").alias("total_shares"))
@@ -271,6 +286,7 @@ def top_investors(trades: DataFrame, symbols: list[str] | None = None,
 
 def top_investor_timeline(trades: DataFrame, symbols: list[str] | None = None,
                           k: int = 3) -> DataFrame:
+    """Quarterly buying and selling of each (chosen) symbol's top k funds in it."""
     if symbols is not None:
         trades = trades.where(F.col("symbol").isin(list(symbols)))
     top = top_investors(trades, None, k).select("symbol", "fund_code")
@@ -289,6 +305,8 @@ def with_company(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def industry_activity(trades: DataFrame, companies: DataFrame) -> DataFrame:
+    """Buying and selling per sector and sub-industry, with distinct funds; unmatched
+    symbols form the NULL group."""
     return (with_company(trades, companies)
             .groupBy("industry", "sub_industry")
             .agg(*side_sums(), F.count_distinct("fund_code").alias("n_funds"))
@@ -297,6 +315,8 @@ def industry_activity(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def sector_quarter_trend(trades: DataFrame, companies: DataFrame) -> DataFrame:
+    """Shares and funds per sector and quarter, and the sector's share of the quarter's
+    shares."""
     per = (with_company(trades, companies)
            .groupBy("industry", *QUARTER_KEYS)
            .agg(F.sum("shares").alias("total_shares"),
@@ -308,6 +328,8 @@ def sector_quarter_trend(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def fund_industry_focus(trades: DataFrame, companies: DataFrame) -> DataFrame:
+    """Shares per fund and sector, the fraction of the fund's total and the rank within the
+    fund."""
     per = (with_company(trades, companies)
            .groupBy("fund_code", "industry").agg(F.sum("shares").alias("total_shares")))
     fund_total = F.sum("total_shares").over(Window.partitionBy("fund_code"))
@@ -320,6 +342,7 @@ def fund_industry_focus(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def sub_industry_leaders(trades: DataFrame, companies: DataFrame, k: int = 3) -> DataFrame:
+    """The k funds trading the most shares in each sector and sub-industry."""
     per = (with_company(trades, companies)
            .groupBy("industry", "sub_industry", "fund_code")
            .agg(F.sum("shares").alias("total_shares")))
@@ -330,6 +353,7 @@ def sub_industry_leaders(trades: DataFrame, companies: DataFrame, k: int = 3) ->
 
 
 def enriched_activity(trades: DataFrame, names: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each valid trade with its fund's display name and its company's name and sectors."""
     return (with_company(trades, companies).join(names, "fund_code", "left")
             .select("symbol", "share_change", "transaction_type", "quarter", "year",
                     "fund_code", "fund", "name", "industry", "sub_industry"))

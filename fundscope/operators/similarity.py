@@ -1,6 +1,6 @@
 """Similarity between funds' symbol sets and co-occurrence of symbols in baskets.
 
-Neither job lists every pair inside a popular group:
+Neither job lists the pairs of funds that share a popular symbol:
 
 * similar fund pairs come from MinHash locality-sensitive hashing. Each fund's symbol set
   gets ``bands * rows`` min-hashes; funds whose signatures agree on a whole band share a
@@ -11,7 +11,9 @@ Neither job lists every pair inside a popular group:
   J = 0.3 become candidates about 1% of the time.
 * co-traded symbol pairs count support per pair the Apriori way: a pair can reach the
   minimum support only if both symbols do, so baskets are first cut to frequent symbols,
-  and pairs are formed inside a basket (one fund's quarter), never inside a symbol.
+  and pairs are formed inside a basket (one fund's quarter, bounded by the symbols it
+  traded), never inside a symbol. A very large basket is a skewed key of the basket
+  self-join, which adaptive execution splits across tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ MINHASH_ROWS = 6
 
 
 def fund_symbol_sets(trades: DataFrame) -> DataFrame:
+    """Distinct (fund_code, symbol) pairs of the trades."""
     return trades.select("fund_code", "symbol").distinct()
 
 

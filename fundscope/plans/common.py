@@ -20,10 +20,12 @@ def trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def names(spark: SparkSession, root: str) -> DataFrame:
+    """fund_code -> display name from the stored fund table."""
     return fund_names(tables.stored_funds(spark, root))
 
 
 def companies(spark: SparkSession, root: str) -> DataFrame:
+    """symbol -> company version from the stored company table."""
     return company_lookup(tables.stored_companies(spark, root))
 
 

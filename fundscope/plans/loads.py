@@ -245,6 +245,8 @@ def company_rows(pages: DataFrame) -> DataFrame:
 
 
 def append_companies(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Append the company rows of the index pages to ``companies``; returns the appended
+    rows."""
     _, path = store.append(company_rows(tables.index_pages(spark, root)), "companies")
     if path is None:
         return spark.createDataFrame([], schemas.COMPANIES)

@@ -14,6 +14,7 @@ DERBY_MEMORY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 def derby_memory_url(name: str) -> str:
+    """URL of an in-memory Derby database inside this process."""
     return f"jdbc:derby:memory:{name};create=true"
 
 
@@ -29,6 +30,7 @@ def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str]
 
 def read_table(spark: SparkSession, url: str, table: str,
                properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table over JDBC."""
     return spark.read.jdbc(url, table, properties=dict(properties or {}))
 
 

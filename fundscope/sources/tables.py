@@ -14,6 +14,7 @@ STORED_TABLES = ("stored_funds", "stored_companies", "stored_activity")
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of input table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -25,16 +26,19 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def stored_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The stored trade table, all six columns."""
     return read_table(spark, root, "stored_activity",
                       ["symbol", "share_change", "transaction_type", "quarter", "year",
                        "fund_code"])
 
 
 def stored_funds(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fund table (fund, id)."""
     return read_table(spark, root, "stored_funds", ["fund", "id"])
 
 
 def stored_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The stored company table."""
     return read_table(spark, root, "stored_companies",
                       ["symbol", "name", "industry", "sub_industry"])
 
@@ -56,6 +60,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 
 def activity_pages(spark: SparkSession, root: str, with_html: bool = True) -> DataFrame:
+    """Fetched activity pages; ``with_html=False`` leaves the page text unread."""
     cols = ["page_id", "fund_code", "transaction_type", "page", "url", "status", "fetched_at"]
     if not with_html:
         return read_table(spark, root, "activity_pages", cols)
@@ -63,11 +68,13 @@ def activity_pages(spark: SparkSession, root: str, with_html: bool = True) -> Da
 
 
 def manager_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched fund listing pages."""
     return read_table(spark, root, "manager_pages",
                       ["page_id", "url", "status", "fetched_at", "html"])
 
 
 def index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched index member pages."""
     return read_table(spark, root, "index_pages",
                       ["page_id", "source_rank", "table_index", "url", "status", "fetched_at",
                        "html"])
