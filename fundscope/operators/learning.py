@@ -22,12 +22,14 @@ UNKNOWN_SECTOR = "(unknown)"
 def sector_mix(trades: DataFrame, companies: DataFrame) -> tuple[DataFrame, list[str]]:
     """Per fund, the fraction of its shares in each sector (one column per sector).
 
-    The sector list is the distinct sectors of the company table: a small, bounded set
-    that the pivot needs up front."""
+    The sector list is the distinct sectors of the company lookup plus one for symbols
+    without a sector: a small, bounded set that the pivot needs up front, read from the
+    lookup rather than from the trades."""
     per = (with_company(trades, companies)
            .withColumn("sector", F.coalesce("industry", F.lit(UNKNOWN_SECTOR)))
            .groupBy("fund_code", "sector").agg(F.sum("shares").alias("s")))
-    sectors = sorted(r.sector for r in per.select("sector").distinct().collect())
+    known = companies.select(F.coalesce("industry", F.lit(UNKNOWN_SECTOR)).alias("sector"))
+    sectors = sorted({r.sector for r in known.distinct().collect()} | {UNKNOWN_SECTOR})
     total = F.sum("s").over(Window.partitionBy("fund_code"))
     frac = per.withColumn("f", F.when(total > 0, F.col("s") / total).otherwise(F.lit(0.0)))
     mix = frac.groupBy("fund_code").pivot("sector", sectors).agg(F.first("f")).fillna(0.0)
