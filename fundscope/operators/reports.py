@@ -72,13 +72,18 @@ def quarterly_activity(trades: DataFrame, fund_codes: list[str] | None = None) -
 
 
 def most_active_funds(trades: DataFrame) -> DataFrame:
-    """Per fund: trades, distinct symbols, distinct calendar quarters and shares traded."""
-    return (trades.withColumn("qidx", quarter_index())
-            .groupBy("fund_code")
-            .agg(F.count(F.lit(1)).alias("n_trades"),
+    """Per fund: trades, distinct symbols, distinct calendar quarters and shares traded.
+
+    The trades are first collapsed to one row per (fund, symbol, quarter), so the two
+    distinct counts work on that much smaller frame."""
+    per = (trades.withColumn("qidx", quarter_index())
+           .groupBy("fund_code", "symbol", "qidx")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("shares").alias("s")))
+    return (per.groupBy("fund_code")
+            .agg(F.sum("n").alias("n_trades"),
                  F.count_distinct("symbol").alias("n_symbols"),
                  F.count_distinct("qidx").alias("n_quarters"),
-                 F.sum("shares").alias("total_shares")))
+                 F.sum("s").alias("total_shares")))
 
 
 def buy_sell_balance(trades: DataFrame) -> DataFrame:
@@ -98,13 +103,20 @@ def trade_size_histogram(trades: DataFrame) -> DataFrame:
 
 def symbol_quarter_flows(trades: DataFrame) -> DataFrame:
     """Per symbol and quarter: shares bought and sold, distinct buying and selling funds,
-    trades."""
+    trades.
+
+    Two aggregations instead of two distinct counts: first per (symbol, quarter, fund,
+    side) -- keyed by fund as well, so a symbol traded by every fund spreads over many
+    partitions -- then per (symbol, quarter), where each remaining row is one distinct
+    buying or selling fund."""
+    per = (trades.groupBy("symbol", *QUARTER_KEYS, "fund_code", "transaction_type")
+           .agg(F.sum("shares").alias("shares"), F.count(F.lit(1)).alias("n")))
     buy = F.col("transaction_type") == "buy"
-    return (trades.groupBy("symbol", *QUARTER_KEYS)
+    return (per.groupBy("symbol", *QUARTER_KEYS)
             .agg(*side_sums(),
-                 F.count_distinct(F.when(buy, F.col("fund_code"))).alias("n_buyers"),
-                 F.count_distinct(F.when(~buy, F.col("fund_code"))).alias("n_sellers"),
-                 F.count(F.lit(1)).alias("n_trades")))
+                 F.count_if(buy).alias("n_buyers"),
+                 F.count_if(~buy).alias("n_sellers"),
+                 F.sum("n").alias("n_trades")))
 
 
 def fund_concentration(trades: DataFrame) -> DataFrame:
