@@ -298,12 +298,18 @@ def top_investors(trades: DataFrame, symbols: list[str] | None = None,
 
 def top_investor_timeline(trades: DataFrame, symbols: list[str] | None = None,
                           k: int = 3) -> DataFrame:
-    """Quarterly buying and selling of each (chosen) symbol's top k funds in it."""
+    """Quarterly buying and selling of each (chosen) symbol's top k funds in it.
+
+    One aggregation per (symbol, fund, quarter) feeds both the ranking (summed per
+    symbol and fund) and the timeline, so the trades are read once."""
     if symbols is not None:
         trades = trades.where(F.col("symbol").isin(list(symbols)))
-    top = top_investors(trades, None, k).select("symbol", "fund_code")
-    return (trades.join(top, ["symbol", "fund_code"], "left_semi")
-            .groupBy("symbol", "fund_code", *QUARTER_KEYS).agg(*side_sums()))
+    per_quarter = trades.groupBy("symbol", "fund_code", *QUARTER_KEYS).agg(*side_sums())
+    totals = (per_quarter.groupBy("symbol", "fund_code")
+              .agg(F.sum(F.col("bought") + F.col("sold")).alias("total_shares")))
+    top = _rank_within(totals, ["symbol"], [F.desc("total_shares"), F.asc("fund_code")], k)
+    return per_quarter.join(top.select("symbol", "fund_code"), ["symbol", "fund_code"],
+                            "left_semi")
 
 
 def with_company(trades: DataFrame, companies: DataFrame) -> DataFrame:
