@@ -32,9 +32,8 @@ def build_session(master: str | None = None, app_name: str = "fundscope",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ckpt = spark.conf.get(CHECKPOINT_CONF, None)
-    if ckpt:
-        spark.sparkContext.setCheckpointDir(ckpt)
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        checkpoint_dir(spark)
     return spark
 
 
@@ -57,11 +56,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     When the session names none, a ``_checkpoints`` folder inside the store root is used
     (shared storage as well) and registered with the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = f"{store_dir(spark)}/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    current = spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get(CHECKPOINT_CONF, None) or current
+            or f"{store_dir(spark)}/_checkpoints")
+    if current is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
