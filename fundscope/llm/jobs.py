@@ -16,6 +16,7 @@ from .tokens import default_tokenizer
 #: Ids that end a document in token files and in packed sequences.
 FILE_END_ID = 2
 PACK_END_ID = 0
+SEQUENCE_TOKENS = 2048
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +31,13 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_tokens(documents(spark, root), path, default_tokenizer(), FILE_END_ID)
     return read_tokens(spark, path, with_ids=False)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens.
+
+    Per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
+    from .packing import pack, token_pieces
+    pieces = token_pieces(documents(spark, root), default_tokenizer(), SEQUENCE_TOKENS,
+                          PACK_END_ID)
+    return pack(pieces, SEQUENCE_TOKENS)

@@ -108,13 +108,10 @@ class TokenEncoder:
         if len(self.known) > CACHE_PIECES:
             self.before, self.known = self.known, {}
         known, before = self.known, self.before
-        new = []
-        for p in pieces:
-            if p not in known:
-                if p in before:
-                    known[p] = before[p]
-                else:
-                    new.append(p)
+        new = [p for p in pieces if p not in known]
+        if before:
+            known.update((p, before[p]) for p in new if p in before)
+            new = [p for p in new if p not in known]
         # Encoded in one go and cut by length: a run of pieces that begin with a space has the
         # ids of its pieces one after the other, and each id stands for a known run of bytes.
         spaced = [p for p in new if p[:1] == " "]
@@ -126,11 +123,10 @@ class TokenEncoder:
     def _remember(self, run: list[str]) -> None:
         ids = self._whole(["".join(run)])[0]
         ends = np.cumsum([len(p.encode()) for p in run])
-        cuts = np.searchsorted(np.cumsum(self.id_bytes[ids]), ends) + 1
-        start = 0
-        for piece, stop in zip(run, cuts.tolist()):
-            self.known[piece] = ids[start:stop].tobytes() if piece else b""
-            start = stop if piece else start
+        stops = 4 * (np.searchsorted(np.cumsum(self.id_bytes[ids]), ends) + 1)
+        stops[ends == 0] = 0
+        cuts, raw = stops.tolist(), ids.tobytes()
+        self.known.update(zip(run, map(raw.__getitem__, map(slice, [0] + cuts, cuts))))
 
 
 def _bytes_of_ids(tokenizer) -> np.ndarray:
