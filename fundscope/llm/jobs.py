@@ -8,6 +8,7 @@ columns (counts, checksums) from the operator's real output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
@@ -23,6 +24,20 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents", ["doc_id", "text"])
 
 
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether it is kept."""
+    from .quality import clean_lines
+    return clean_lines(documents(spark, root)).drop("text")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop lines found in ten documents or more; per document the line counts and the
+    SHA-256 of the text that stays."""
+    from .lines import dedup_lines
+    kept = dedup_lines(documents(spark, root), min_docs=10, min_chars=1)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to a token folder and read the folder back.
 
