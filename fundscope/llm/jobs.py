@@ -24,6 +24,12 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents", ["doc_id", "text"])
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page: page_id, url, text and n_chars."""
+    from .templates import extract_main_text
+    return extract_main_text(read_table(spark, root, "pages", ["page_id", "url", "html"]))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether it is kept."""
     from .quality import clean_lines

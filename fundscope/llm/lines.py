@@ -104,6 +104,9 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id
         return docs.withColumns({text: F.coalesce(F.col(text), F.lit("")),
                                  "n_lines": F.size(lines).cast("long"),
                                  "n_dropped": F.lit(0).cast("long")})
+    # Written out, so that the join below may split the lines of a very common key.
+    repeated.write.parquet(f"{index.path}/repeated")
+    repeated = index.spark.read.schema("h1 long, h2 long").parquet(f"{index.path}/repeated")
     # The text's hash tells rows apart that share an id; equal rows get equal answers.
     row = [F.col(id_col).alias("id"), F.xxhash64(text).alias("version")]
     hits = (_keyed_lines(docs, row, text, index.min_chars).join(repeated, _KEY, "left_semi")
