@@ -22,7 +22,7 @@ _IS_SPACE[list(SPACE_BYTES)] = True
 
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
@@ -77,10 +77,10 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
     left = end - start
-    out = left.astype(np.uint64) * _ODD + _MIX_1
+    out = left.astype(np.uint64) * ODD + _MIX_1
     at, live = start, np.arange(len(start))
     while len(live):
-        out[live] = mix(out[live] ^ (words[at] & _LOW_BYTES[np.minimum(left, 8)])) * _ODD
+        out[live] = mix(out[live] ^ (words[at] & _LOW_BYTES[np.minimum(left, 8)])) * ODD
         more = left > 8
         live, at, left = live[more], at[more] + 8, left[more] - 8
     return mix(out)
@@ -112,6 +112,6 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(size):
         here = left > k
         at = np.flatnonzero(here)
-        total[at] = mix(total[at] * _ODD + words.hash[at + k])
+        total[at] = mix(total[at] * ODD + words.hash[at + k])
     keep = (left >= size) | ((position == 0) & (n[words.text] < size))
     return words.text[keep], total[keep]

@@ -44,6 +44,18 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """doc_id and class_id of every document; near-duplicates share a class."""
+    from .bagminhash import near_duplicates as classes
+    return classes(documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of the benchmark found in documents, one row per document and item."""
+    from .decontamination import find_passages
+    return find_passages(documents(spark, root), read_table(spark, root, "benchmark"))
+
+
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to a token folder and read the folder back.
 

@@ -40,6 +40,9 @@ MIN_PAGES = 5
 #: A slot whose text is to a larger share inside links is a menu.
 MAX_LINK_SHARE = 0.6
 
+#: So many paths of furniture are sent to all tasks at most (about 100 bytes each).
+BROADCAST_PATHS = 200_000
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|head)\b[^>]*+>.*?"
@@ -220,8 +223,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     slots = template_slots(read)
     in_article = F.rlike("path", F.lit(rf"/({'|'.join(ARTICLE)})([/.]|$)"))
     menu = (F.col("links") > F.col("chars") * MAX_LINK_SHARE) & ~in_article
-    verdicts = (slots.where(is_furniture(F.col("path")) | menu)
-                .groupBy("host").agg(F.collect_set("path").alias("furniture")))
+    (slots.where(is_furniture(F.col("path")) | menu).groupBy("host")
+     .agg(F.collect_set("path").alias("furniture")).write.parquet(f"{path}-furniture"))
+    verdicts = spark.read.schema("host string, furniture array<string>").parquet(
+        f"{path}-furniture")
+    # Few paths: every task gets them all and the texts stay where they are. Many: a join.
+    n_paths = verdicts.agg(F.sum(F.size("furniture")).alias("n")).first().n or 0
+    if n_paths <= BROADCAST_PATHS:
+        verdicts = F.broadcast(verdicts)
     left = F.filter("blocks", lambda b: ~F.coalesce(
         F.array_contains("furniture", b["path"]), F.lit(False)))
     own = F.filter("left", lambda b: F.rlike(b["path"], F.lit(rf"/({'|'.join(ARTICLE)})([/.]|$)")))
