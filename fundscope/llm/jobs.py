@@ -74,3 +74,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = token_pieces(documents(spark, root), default_tokenizer(), SEQUENCE_TOKENS,
                           PACK_END_ID)
     return pack(pieces, SEQUENCE_TOKENS)
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Remove 100-byte strings that occur earlier; per document the byte and span counts and
+    the SHA-256 of the bytes that stay."""
+    from .substrings import remove_repeats
+    kept = remove_repeats(documents(spark, root), 100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
