@@ -27,10 +27,11 @@ from ..session import scratch_path
 from .arrays import bounded_slices, words_of
 
 CLASSES = 64
-#: The most frequent words have classes of their own choice and are sent to all tasks (12
-#: bytes each); the others share one class, and their counts are joined.
+#: The most frequent words choose their classes; all others share one class.
+CLUSTERED_WORDS = 1 << 15
+#: The counts of so many words are sent to all tasks (24 bytes each); the others' are joined.
 FREQUENT_WORDS = 1 << 18
-EXCHANGES = 6
+EXCHANGES = 4
 MIX = 0.9
 END = np.uint64(0x656E64)  # the end token's place among the word hashes
 
@@ -44,10 +45,15 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 class Classes:
     """Frequent words (sorted hashes), their counts and classes; class 0 starts a text, class
-    1 is the end token and class 2 takes all other words."""
+    1 is the end token and class 2 takes all words that aren't clustered. ``slot`` numbers the
+    clustered words and is -1 for others."""
 
-    def __init__(self, word: np.ndarray, count: np.ndarray, of: np.ndarray):
-        self.word, self.count, self.of = word, count, of
+    def __init__(self, word: np.ndarray, count: np.ndarray, of: np.ndarray, slot: np.ndarray):
+        self.word, self.count, self.of, self.slot = word, count, of, slot
+        self.clustered = np.flatnonzero(slot >= 0)[np.argsort(slot[slot >= 0])]
+
+    def size(self, n_classes: int) -> int:
+        return len(self.clustered) * n_classes
 
     def find(self, word: np.ndarray) -> np.ndarray:
         """Each word's place in the table, or -1."""
@@ -77,47 +83,55 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def neighbour_counts(docs: DataFrame, model: Classes, n_classes: int) -> np.ndarray:
-    """[side, word, class]: how often each frequent word has a class before and after it.
+def neighbour_counts(docs: DataFrame, model: Classes, n_classes: int
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """([side, word, class], [class, class before]): how often each clustered word has a class
+    before and after it, and how often classes follow each other.
 
-    The table's size is set by the number of frequent words and classes."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    The tables' size is set by the number of clustered words and classes."""
+    sent, size = docs.sparkSession.sparkContext.broadcast(model), model.size(n_classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sent.value
-        for batch in bounded_slices(batches, "text", 16 << 20):
+        own, total = sent.value, np.zeros(2 * size + n_classes ** 2, np.int32)
+        for batch in bounded_slices(batches, "text"):
             text, word = tokens(batch.column("text"))
             at = own.find(word)
             cls = own.classes(at)
-            inner = text[1:] == text[:-1]
-            before = (at * n_classes + previous(text, cls))[at >= 0]
-            after = (at[:-1] * n_classes + cls[1:])[inner & (at[:-1] >= 0)]
-            key, n = np.unique(np.concatenate(
-                [before, after + len(own.word) * n_classes]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+            slot = np.where(at >= 0, own.slot[at], -1)
+            before, some = previous(text, cls), slot >= 0
+            follows = some[:-1] & (text[1:] == text[:-1])
+            total += np.bincount(np.concatenate([
+                slot[some] * n_classes + before[some],
+                size + slot[:-1][follows] * n_classes + cls[1:][follows],
+                2 * size + cls * n_classes + before]), minlength=len(total)).astype(np.int32)
+        key = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(total[key].astype(np.int64))],
+                                         ["key", "n"])
 
     rows = (docs.select("text").mapInArrow(count, "key long, n long")
             .groupBy("key").agg(F.sum("n").alias("n")).toArrow())
-    out = np.zeros(2 * len(model.word) * n_classes, np.float32)
+    out = np.zeros(2 * size + n_classes ** 2)
     out[rows.column("key").to_numpy()] = rows.column("n").to_numpy()
-    return out.reshape(2, len(model.word), n_classes)
+    return out[:2 * size].reshape(2, -1, n_classes), out[2 * size:].reshape(n_classes, -1)
 
 
 def exchange(model: Classes, near: np.ndarray, n_classes: int) -> Classes:
-    """Move every frequent word to the class that makes its neighbours most likely."""
+    """Move every clustered word to the class that makes its neighbours most likely."""
     joint = np.zeros((2, n_classes, n_classes))
     for side in range(2):
-        np.add.at(joint[side], model.of, near[side])
+        np.add.at(joint[side], model.of[model.clustered], near[side])
     likely = np.log((joint + 0.1) / (joint + 0.1).sum(axis=2, keepdims=True))
-    gain = near[0] @ likely[0].T.astype(np.float32) + near[1] @ likely[1].T.astype(np.float32)
+    gain = near[0] @ likely[0].T + near[1] @ likely[1].T
     gain[:, :3] = -np.inf  # those classes are fixed
-    of = gain.argmax(axis=1)
+    of = model.of.copy()
+    of[model.clustered] = gain.argmax(axis=1)
     of[model.word == END] = 1
-    return Classes(model.word, model.count, of)
+    return Classes(model.word, model.count, of, model.slot)
 
 
 def score_texts(docs: DataFrame, training: Column, n_classes: int = CLASSES,
-                frequent: int = FREQUENT_WORDS, exchanges: int = EXCHANGES) -> DataFrame:
+                clustered: int = CLUSTERED_WORDS, frequent: int = FREQUENT_WORDS,
+                exchanges: int = EXCHANGES) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) by a model of the rows where ``training``.
 
     Columns: doc_id, n_tokens, n_known, train_tokens, base_score (the log10 probability by
@@ -138,21 +152,17 @@ def score_texts(docs: DataFrame, training: Column, n_classes: int = CLASSES,
         word, count = np.array([END]), np.array([0])
     rank = np.empty(len(word), np.int64)
     rank[np.argsort(-count, kind="stable")] = np.arange(len(word))
-    of = np.where(word == END, 1, 3 + rank % (n_classes - 3))
-    model = Classes(word, count, of)
+    slot = np.where(rank < clustered, rank, -1)
+    of = np.where(word == END, 1, np.where(slot >= 0, 3 + rank % (n_classes - 3), 2))
+    model = Classes(word, count, of, slot)
     for _ in range(exchanges):
-        model = exchange(model, neighbour_counts(learn, model, n_classes), n_classes)
-
-    # Transitions and class sizes of the final classes; the rest class takes what is left.
-    near = neighbour_counts(learn, model, n_classes)
-    follow = np.zeros((n_classes, n_classes))  # [class, class before]
-    np.add.at(follow, model.of, near[0])
-    rest_before = np.zeros(n_classes)
-    np.add.at(rest_before, model.of, near[1][:, 2])
-    follow[2] = rest_before
+        model = exchange(model, neighbour_counts(learn, model, n_classes)[0], n_classes)
+
+    # Transitions and class sizes of the final classes; words beyond the table are in class 2.
+    follow = neighbour_counts(learn, model, n_classes)[1]
     size = np.zeros(n_classes)
     np.add.at(size, model.of, model.count + 0.5)
-    size[2] = max(n_all - count.sum(), 0) + 0.5 * (n_distinct - len(word) + 1)
+    size[2] += max(n_all - count.sum(), 0) + 0.5 * (n_distinct - len(word) + 1)
     change = (follow + 0.1) / (follow + 0.1).sum(axis=0)
     whole = n_all + 0.5 * (n_distinct + 1)
     # A word's probability is (count + 0.5) times a factor of its class and the one before.

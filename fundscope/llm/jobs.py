@@ -83,3 +83,33 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     kept = remove_repeats(documents(spark, root), 100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of every document by word frequencies and by the class model.
+
+    A fifth of the documents, chosen by a checksum of their id, is held out of training."""
+    from .brown import score_texts
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1,
+                          F.lit(False))
+    scores = score_texts(documents(spark, root), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, the places that the fixed patterns
+    found as a SHA-256, and all places as text."""
+    from .personal_data import KINDS, find_personal_data
+    found = find_personal_data(documents(spark, root))
+
+    def places(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"))
