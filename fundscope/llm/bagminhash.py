@@ -56,7 +56,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
     start = 1
     while (over := weight > start).any():  # the intervals [1, 2), [2, 4), [4, 8) ...
         owner.append(text[over])
-        seed.append(mix(shingle[over] + np.uint64(start * int(ODD) % 2 ** 64)))
+        seed.append(mix(mix(shingle[over]) ^ np.uint64(start)))
         low.append(np.full(over.sum(), float(start)))
         length.append(np.full(over.sum(), float(start)))
         reach.append(weight[over].astype(float))
