@@ -47,4 +47,4 @@ def split_literal(text: Column, marker: str) -> Column:
 
 def whole_number_text(text: Column) -> Column:
     """Text as a bigint when it is a whole number with an optional sign, else NULL."""
-    return F.when(text.rlike("^[+-]?[0-9]+$") & ~text.rlike("\\n"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))

@@ -28,13 +28,13 @@ def fund_group_edges(trades: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """fund_code -> component (smallest fund code reachable) for a fund/group edge list."""
     checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = (edges.select("fund_code").distinct()
               .withColumn("label", F.col("fund_code")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         group_label = (edges.join(labels, "fund_code")
                        .groupBy("grp").agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "grp")
@@ -54,8 +54,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new.drop("changed")
         if new.where("changed").isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels
 
 

@@ -19,7 +19,7 @@ from ..operators import activity as act
 from ..operators.sections import kept_of, rejects_of
 from ..session import checkpoint_dir
 from ..sources import tables
-from ..sources.storage import TableStore, filesystem
+from ..sources.storage import TableStore, filesystem, rename
 from .crawl import LOAD_ACTIVITY_ROWS_CTE
 from .common import VALID_TRADES_CTE
 
@@ -86,7 +86,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _commit(spark: SparkSession, staging: str, final: str) -> None:
     fs, jstaging = filesystem(spark, staging)
-    fs.rename(jstaging, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final))
+    rename(fs, jstaging, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final))
 
 
 def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,

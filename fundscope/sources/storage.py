@@ -27,6 +27,12 @@ def filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def rename(fs, source, target) -> None:
+    """Commit a folder by renaming it; a file system reports failure only by its answer."""
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def _stamp() -> str:
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -84,13 +90,13 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        rows = self.spark.read.parquet(staging).count() if count else 0
+        rows = self.spark.read.schema(df.schema).parquet(staging).count() if count else 0
         fs, jstaging = filesystem(self.spark, staging)
         if rows == 0 and not allow_empty:
             fs.delete(jstaging, True)  # made by this call, never committed
             return 0, None
         final = f"{self.path(name)}/{stamp}{suffix}"
-        fs.rename(jstaging, self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final))
+        rename(fs, jstaging, self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final))
         return rows, final
 
     def replace(self, df: DataFrame, name: str, allow_empty: bool = False,

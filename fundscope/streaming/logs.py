@@ -21,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..session import checkpoint_dir, store_dir
-from ..sources.storage import filesystem
+from ..session import checkpoint_dir
+from ..sources.storage import filesystem, rename
 from ..sources.tables import table_path
 
 
@@ -46,12 +46,18 @@ def run_key(root: str, name: str) -> str:
     return f"{name}-{hashlib.sha1(root.encode()).hexdigest()[:12]}"
 
 
+def stream_dir(spark: SparkSession, key: str) -> str:
+    """One folder for a stream's progress and its log: neither can exist without the other,
+    so no session can take pages for read whose rows it doesn't have."""
+    return f"{checkpoint_dir(spark)}/streams/{key}"
+
+
 class BatchLog:
     """Append-only log of micro-batch outputs under one folder."""
 
     def __init__(self, spark: SparkSession, key: str):
         self.spark = spark
-        self.path = f"{store_dir(spark)}/streams/{key}"
+        self.path = f"{stream_dir(spark, key)}/log"
 
     def write(self, df: DataFrame, part: str, batch_id: int) -> None:
         final = f"{self.path}/{part}/batch_id={batch_id}"
@@ -61,7 +67,7 @@ class BatchLog:
         staging = f"{self.path}/{part}/_staging-{batch_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(staging)
         _, jstaging = filesystem(self.spark, staging)
-        fs.rename(jstaging, jfinal)
+        rename(fs, jstaging, jfinal)
 
     def read(self, part: str, schema: StructType) -> DataFrame:
         path = f"{self.path}/{part}"
@@ -85,7 +91,7 @@ def run_until_caught_up(stream: DataFrame, key: str,
     shared checkpoint folder, so running again later continues with files that arrived
     since. ``output_mode`` is ``update`` for streaming aggregations."""
     spark = stream.sparkSession
-    location = f"{checkpoint_dir(spark)}/streams/{key}"
+    location = f"{stream_dir(spark, key)}/progress"
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
              .option("checkpointLocation", location)
              .trigger(availableNow=True).start())

@@ -66,12 +66,10 @@ def run_activity_stream(spark: SparkSession, root: str, name: str = "activity",
     ``name`` separates the progress of independent consumers of the same pages."""
     key = run_key(root, name)
     log = BatchLog(spark, key)
-    codes = stored_fund_codes(tables.stored_funds(spark, root))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("page").between(0, n_pages - 1))
-        judged = (judged_pages(pages).join(codes, "fund_code", "left_semi")
-                  .persist())
+        judged = judged_pages(pages).persist()
         log.write(judged.select("page_id", *REQUEST, "fetched_at"), "fetches", batch_id)
         log.write(kept_of(judged), "rows", batch_id)
         log.write(rejects_of(judged), "rejects", batch_id)
@@ -82,9 +80,13 @@ def run_activity_stream(spark: SparkSession, root: str, name: str = "activity",
     return log
 
 
-def current_activity_rows(log: BatchLog) -> DataFrame:
-    """Rows of the latest good fetch of each request, from the stream's log."""
-    latest = (log.read("fetches", FETCH_LOG).groupBy(*REQUEST)
+def current_activity_rows(log: BatchLog, root: str) -> DataFrame:
+    """Rows of the latest good fetch of each stored fund's requests, from the stream's log.
+
+    The log has the pages of all funds, so a fund that is stored later gets its earlier ones."""
+    codes = stored_fund_codes(tables.stored_funds(log.spark, root))
+    latest = (log.read("fetches", FETCH_LOG).join(codes, "fund_code", "left_semi")
+              .groupBy(*REQUEST)
               .agg(F.max_by("page_id", latest_first()).alias("page_id")))
     rows = log.read("rows", ROW_LOG).drop("batch_id")
     return (rows.join(latest.select("page_id"), "page_id")
@@ -95,7 +97,7 @@ def stream_activity_load(spark: SparkSession, root: str) -> DataFrame:
     """Trade rows of the latest good fetch of every stored fund's side and page, kept
     current as activity pages stream in (with page_id and page)."""
     log = run_activity_stream(spark, root)
-    return current_activity_rows(log).select(
+    return current_activity_rows(log, root).select(
         "page_id", "fund_code", "transaction_type", "page", "year", "quarter", "symbol",
         "share_change")
 
@@ -103,8 +105,8 @@ def stream_activity_load(spark: SparkSession, root: str) -> DataFrame:
 def stream_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
     """Shares bought and sold and trades per fund and quarter over the current trade
     rows of the activity stream; rows of a superseded fetch no longer count."""
-    log = run_activity_stream(spark, root, "activity_totals")
-    rows = current_activity_rows(log).withColumn("shares", F.abs("share_change"))
+    log = run_activity_stream(spark, root)  # the same pages are parsed once for both jobs
+    rows = current_activity_rows(log, root).withColumn("shares", F.abs("share_change"))
     return (rows.groupBy("fund_code", "year", "quarter")
             .agg(*side_sums(), F.count(F.lit(1)).alias("n_trades")))
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fundscope.functions.spans import between, quote_literal
+from fundscope.functions.spans import between, quote_literal, whole_number_text
 from fundscope.operators import sections as sec
 from fundscope.plans import crawl, loads, streams
 
@@ -42,25 +42,25 @@ def test_marker_spans_finds_spans(spark):
     assert crawl.marker_spans(spark, roots()[0]).count() > 0
 
 
-def test_between_follows_find_loop(spark):
-    def scan(s, a, b):
-        out, start = [], 0
-        while True:
-            i = s.find(a, start)
-            if i < 0:
-                break
-            i += len(a)
-            j = s.find(b, i)
-            if j < 0:
-                break
-            out.append(s[i:j])
-            start = j + len(b)
-        return out
-
-    texts = ["[a][][x[y][tail", "no markers", "[[nested]]", "]]][a]\n[b\nc]", "", "[", "[]]"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.v for r in df.select(between(F.col("t"), "[", "]").alias("v")).collect()]
-    assert got == [scan(t, "[", "]") for t in texts]
+def test_between_takes_each_span_once(spark):
+    expected = {
+        "[a][][x[y][tail": ["a", "", "x[y"],
+        "no markers": [],
+        "[[nested]]": ["[nested"],
+        "]]][a]\n[b\nc]": ["a", "b\nc"],
+        "": [],
+        "[": [],
+        "[]]": [""],
+    }
+    df = spark.createDataFrame([(t,) for t in expected], "t string")
+    got = {r.t: r.v for r in df.select("t", between(F.col("t"), "[", "]").alias("v")).collect()}
+    assert got == expected
+
+
+def test_whole_numbers_end_with_a_digit(spark):
+    df = spark.createDataFrame([("5",), ("-7",), ("5\r",), ("5\n",), ("1.5",)], "t string")
+    assert [r[0] for r in df.select(whole_number_text(F.col("t"))).collect()] == [
+        5, -7, None, None, None]
 
 
 def test_quote_literal_escapes_end_marker():

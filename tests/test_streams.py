@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from fundscope.streaming import pages as streams
 
+from .conftest import roots, spark_rows
 from .test_crawl import _page
 
 
@@ -53,3 +56,13 @@ def test_activity_stream_keeps_latest_fetch_across_runs(spark):
     assert health[(t0, "ok")] == 2
     assert health[(t0 - dt.timedelta(days=20), "ok")] == 1
     assert health[(t0 + dt.timedelta(days=3), "http_error")] == 1
+
+
+@pytest.mark.parametrize("setting", ["spark.fundscope.store.dir", "spark.checkpoint.dir"])
+def test_stream_gives_all_rows_when_a_folder_is_new(spark, monkeypatch, tmp_path, setting):
+    root = roots()[0]
+    before = spark_rows(streams.stream_activity_load(spark, root))
+    get = spark.conf.get
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *default: str(
+        tmp_path / "new") if key == setting else get(key, *default))
+    assert before[1] and spark_rows(streams.stream_activity_load(spark, root)) == before
