@@ -14,7 +14,9 @@ document still needs, so most shingles take part in two or three rounds only.
 *Links.* Exact copies are one candidate. In a bucket, every text is compared with one hub,
 in a few rounds with other hubs; texts that are linked already are not compared again. What
 is still apart then is compared with all members of its buckets, so a chain of links is
-found whole, while a large group of copies costs its size and not its square.
+found whole, while a large group of copies costs its size and not its square. That last step
+works on blocks of texts: a task indexes one block's shingles and counts each text of another
+block against it, so no text is sent once for every pair.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SHINGLE_WORDS = 5
 #: A pair at similarity 0.8 shares one of 20 bands of 5 components with probability 0.9996.
 BANDS, ROWS = 20, 5
 HUB_ROUNDS = 3
+#: Characters in a block of texts that one task compares with another block.
+BLOCK_CHARS = 4_000_000
 
 
 def shingle_weights(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +83,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
 
 
 def band_keys(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """id, copy (hashes that equal texts share) and the keys of the signature's bands."""
+    """id, chars, copy (hashes that equal texts share) and the keys of the signature's bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text"):
             n = batch.num_rows
@@ -90,14 +94,14 @@ def band_keys(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
             some = np.isfinite(best[:, 0])  # a text without words is like no other
             ends = np.concatenate([[0], np.cumsum(some * bands)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("h1"), batch.column("h2"),
+                [batch.column("id"), batch.column("chars"), batch.column("h1"), batch.column("h2"),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                           pa.array(key[some].reshape(-1).view(np.int64)))],
-                ["id", "h1", "h2", "bands"])
+                ["id", "chars", "h1", "h2", "bands"])
 
-    return (docs.select("id", F.xxhash64("text").alias("h1"),
+    return (docs.select("id", F.length("text").alias("chars"), F.xxhash64("text").alias("h1"),
                         F.xxhash64(F.lit(1), "text").alias("h2"), "text")
-            .mapInArrow(sign, "id long, h1 long, h2 long, bands array<long>"))
+            .mapInArrow(sign, "id long, chars int, h1 long, h2 long, bands array<long>"))
 
 
 def overlaps(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
@@ -126,6 +130,63 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def block_links(left: pa.Table, right: pa.Table, threshold: float, size: int) -> pa.Table:
+    """Links (a, b) between texts of two blocks that are in different classes (``cls``), one for
+    each pair of classes. The blocks have columns id, cls and text."""
+    def multiset(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """(text, item): the n-th copy of a shingle is an item of its own."""
+        text, shingle, weight = shingle_weights(table.column("text").combine_chunks(), size)
+        copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        return np.repeat(text, weight), mix(np.repeat(shingle, weight) + copy.astype(np.uint64) * ODD)
+
+    (text_a, item_a), (text_b, item_b) = multiset(left), multiset(right)
+    total_a = np.bincount(text_a, minlength=len(left))
+    total_b = np.bincount(text_b, minlength=len(right))
+    order = np.argsort(item_b, kind="stable")
+    text_b, item_b = text_b[order], item_b[order]
+    first = np.searchsorted(item_b, item_a, "left")
+    found = np.searchsorted(item_b, item_a, "right") - first
+    bounds = np.searchsorted(text_a, np.arange(len(left) + 1))
+    cls_a, cls_b = (t.column("cls").to_numpy() for t in (left, right))
+    links: dict[tuple[int, int], tuple[int, int]] = {}
+    for a in range(len(left)):
+        start, n = (x[bounds[a]:bounds[a + 1]] for x in (first, found))
+        at = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        shared = np.bincount(text_b[at], minlength=len(right))
+        near = (shared >= threshold * (total_a[a] + total_b - shared)) & (cls_b != cls_a[a])
+        for b in np.flatnonzero(near):
+            links.setdefault((cls_a[a], cls_b[b]), (a, b))
+    a, b = np.array(list(links.values()), np.int64).reshape(-1, 2).T
+    return pa.table({"a": left.column("id").take(pa.array(a)),
+                     "b": right.column("id").take(pa.array(b))})
+
+
+def bucket_links(placed: DataFrame, texts: DataFrame, threshold: float, size: int,
+                 block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Links (a, b) between every text that is ``apart`` from its bucket's hub and all others of
+    the bucket. A large bucket is cut into blocks, and every two of them are a group."""
+    bucket = ["band", "key"]
+    blocks = (placed.groupBy(*bucket)
+              .agg(F.ceil(F.sum(F.when(F.col("apart"), F.col("chars"))) / block_chars).alias("rows"),
+                   F.ceil(F.sum("chars") / block_chars).alias("cols"))
+              .where("rows > 0"))
+    placed = placed.join(blocks, bucket)
+    own = F.xxhash64("id")
+    left = placed.where("apart").select(
+        *bucket, F.pmod(own, "rows").alias("i"), F.explode(F.expr("sequence(0, cols - 1)")).alias("j"),
+        "id", "cls")
+    right = placed.select(
+        *bucket, F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod(own, "cols").alias("j"),
+        "id", "cls")
+    group = [*bucket, "i", "j"]
+    left, right = (side.join(texts, "id").select(*group, F.struct("id", "cls", "text").alias(name))
+                   .select(*[F.col(c).alias(f"{name}_{c}") for c in group], f"{name}.*")
+                   .groupBy(*[f"{name}_{c}" for c in group])
+                   for name, side in (("left", left), ("right", right)))
+    return left.cogroup(right).applyInArrow(
+        lambda a, b: block_links(a, b, threshold, size), "a long, b long")
+
+
 class _Tables:
     """Intermediate tables of one run, below a new folder of the shared storage."""
 
@@ -177,31 +238,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     signed = keep(band_keys(docs, size, bands, rows))
     # Copies are counted as one from here on; the partial minimum takes a hot text's rows.
     unique = keep(signed.where("id is not null").groupBy("h1", "h2")
-                  .agg(F.min(F.struct("id", "bands")).alias("first")).select("h1", "h2", "first.*"))
-    buckets = unique.select("id", F.posexplode("bands").alias("band", "key"))
+                  .agg(F.min(F.struct("id", "chars", "bands")).alias("first"))
+                  .select("h1", "h2", "first.*"))
+    buckets = unique.select("id", "chars", F.posexplode("bands").alias("band", "key"))
     crowded = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = keep(buckets.join(crowded, ["band", "key"]).select("band", "key", "id"))
+    members = keep(buckets.join(crowded, ["band", "key"]))
     texts = keep(docs.join(members.select("id").distinct(), "id", "left_semi"))
     classes = keep(members.select("id", F.col("id").alias("cls")).distinct())
 
     for turn in range(HUB_ROUNDS + 1):
-        placed = members.join(classes, "id")
+        # The first round settles buckets of two.
+        placed = members.where(F.col("n") > (1 if turn == 0 else 2)).join(classes, "id")
         order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
         hubs = (placed.groupBy("band", "key")
                 .agg(F.min(F.struct(order.alias("o"), "id", "cls")).alias("hub"))
                 .select("band", "key", F.col("hub.id").alias("b"), F.col("hub.cls").alias("hub_cls")))
-        apart = (placed.join(hubs, ["band", "key"]).where("cls != hub_cls"))
+        placed = placed.join(hubs, ["band", "key"]).withColumn("apart", F.expr("cls != hub_cls"))
         if turn < HUB_ROUNDS:
-            pairs = apart.select(F.col("id").alias("a"), "b")
-        else:  # every text outside its hub's class against all others in its buckets
-            others = placed.select("band", "key", F.col("id").alias("b"), F.col("cls").alias("of"))
-            pairs = (apart.select("band", "key", F.col("id").alias("a"), "cls")
-                     .join(others, ["band", "key"]).where("cls != of").select("a", "b"))
-        pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                     .distinct())
-        if pairs.isEmpty():
-            break
-        links = keep(linked(pairs, texts, threshold, size))
+            pairs = keep(placed.where("apart").select(F.least("id", "b").alias("a"),
+                                                      F.greatest("id", "b").alias("b")).distinct())
+            links = keep(linked(pairs, texts, threshold, size))
+        else:
+            links = keep(bucket_links(keep(placed), texts, threshold, size))
         if not links.isEmpty():
             classes = merge_classes(classes, links, keep)
 

@@ -167,6 +167,31 @@ def test_near_duplicate_classes(spark, docs, rows):
     assert bagminhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_links_of_a_large_bucket_in_blocks(spark):
+    """Every text that is apart meets all others, whichever blocks they fall into."""
+    rng = random.Random(11)
+    base = words(rng, 60).split() * 2  # repeated shingles: weights count
+    texts = []
+    for k in range(40):
+        own = list(base)
+        for at in rng.sample(range(len(own)), rng.randrange(1, 6)):
+            own[at] = f"new{k}"
+        texts.append((k, " ".join(own)))
+    bags = {k: collections.Counter(zip(*(t.split()[j:] for j in range(5)))) for k, t in texts}
+
+    def near(a, b):
+        shared = (bags[a] & bags[b]).total()
+        return shared >= 0.8 * (bags[a].total() + bags[b].total() - shared)
+    expected = {(a, b) for a in range(0, 40, 3) for b in range(40) if a != b and near(a, b)}
+    assert 0 < len(expected) < 14 * 39
+    placed = spark.createDataFrame(
+        [(0, 7, k, k, k % 3 == 0, len(t)) for k, t in texts],
+        "band int, key long, id long, cls long, apart boolean, chars int")
+    links = bagminhash.bucket_links(placed, spark.createDataFrame(texts, "id long, text string"),
+                                    0.8, 5, block_chars=6000)
+    assert {(r.a, r.b) for r in links.collect()} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     shingle = np.arange(60, dtype=np.uint64)
     a, b = np.repeat([3, 1, 5], 20), np.repeat([1, 4, 5], 20)
