@@ -11,9 +11,9 @@ document still needs, so most shingles take part in two or three rounds only.
 
 *Candidates.* Components are banded, and documents that share a band meet in a bucket.
 
-*Links.* Exact copies are one candidate. In a bucket, every text is compared with one hub,
-in a few rounds with other hubs; texts that are linked already are not compared again. What
-is still apart then is compared with all members of its buckets, so a chain of links is
+*Links.* Exact copies are one candidate. In a bucket, every text is compared with one hub, the
+least id, and then with a second one unless both are linked already. What is still apart then
+is compared with all members of its buckets, so a chain of links is
 found whole, while a large group of copies costs its size and not its square. That last step
 works on blocks of texts: a task indexes one block's shingles and counts each text of another
 block against it, so no text is sent once for every pair.
@@ -34,7 +34,6 @@ from .arrays import ODD, bounded_slices, mix, shingles_of, words_of
 SHINGLE_WORDS = 5
 #: A pair at similarity 0.8 shares one of 20 bands of 5 components with probability 0.9996.
 BANDS, ROWS = 20, 5
-HUB_ROUNDS = 3
 #: Characters in a block of texts that one task compares with another block.
 BLOCK_CHARS = 4_000_000
 
@@ -83,25 +82,25 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
 
 
 def band_keys(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """id, chars, copy (hashes that equal texts share) and the keys of the signature's bands."""
+    """id, copy (hashes that equal texts share) and the keys of the signature's bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text"):
             n = batch.num_rows
             best = signatures(*shingle_weights(batch.column("text"), size), n, bands * rows)
-            key = np.zeros((n, bands), np.uint64)
+            key = np.tile(np.arange(bands, dtype=np.uint64), (n, 1))
             for r in range(rows):
                 key = mix(key * ODD + best.view(np.uint64).reshape(n, bands, rows)[:, :, r])
             some = np.isfinite(best[:, 0])  # a text without words is like no other
             ends = np.concatenate([[0], np.cumsum(some * bands)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("chars"), batch.column("h1"), batch.column("h2"),
+                [batch.column("id"), batch.column("h1"), batch.column("h2"),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                           pa.array(key[some].reshape(-1).view(np.int64)))],
-                ["id", "chars", "h1", "h2", "bands"])
+                ["id", "h1", "h2", "bands"])
 
-    return (docs.select("id", F.length("text").alias("chars"), F.xxhash64("text").alias("h1"),
+    return (docs.select("id", F.xxhash64("text").alias("h1"),
                         F.xxhash64(F.lit(1), "text").alias("h2"), "text")
-            .mapInArrow(sign, "id long, chars int, h1 long, h2 long, bands array<long>"))
+            .mapInArrow(sign, "id long, h1 long, h2 long, bands array<long>"))
 
 
 def overlaps(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
@@ -165,20 +164,20 @@ def bucket_links(placed: DataFrame, texts: DataFrame, threshold: float, size: in
                  block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Links (a, b) between every text that is ``apart`` from its bucket's hub and all others of
     the bucket. A large bucket is cut into blocks, and every two of them are a group."""
-    bucket = ["band", "key"]
-    blocks = (placed.groupBy(*bucket)
+    placed = placed.join(texts.select("id", F.length("text").alias("chars")), "id")
+    blocks = (placed.groupBy("key")
               .agg(F.ceil(F.sum(F.when(F.col("apart"), F.col("chars"))) / block_chars).alias("rows"),
                    F.ceil(F.sum("chars") / block_chars).alias("cols"))
               .where("rows > 0"))
-    placed = placed.join(blocks, bucket)
+    placed = placed.join(blocks, "key")
     own = F.xxhash64("id")
     left = placed.where("apart").select(
-        *bucket, F.pmod(own, "rows").alias("i"), F.explode(F.expr("sequence(0, cols - 1)")).alias("j"),
+        "key", F.pmod(own, "rows").alias("i"), F.explode(F.expr("sequence(0, cols - 1)")).alias("j"),
         "id", "cls")
     right = placed.select(
-        *bucket, F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod(own, "cols").alias("j"),
+        "key", F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod(own, "cols").alias("j"),
         "id", "cls")
-    group = [*bucket, "i", "j"]
+    group = ["key", "i", "j"]
     left, right = (side.join(texts, "id").select(*group, F.struct("id", "cls", "text").alias(name))
                    .select(*[F.col(c).alias(f"{name}_{c}") for c in group], f"{name}.*")
                    .groupBy(*[f"{name}_{c}" for c in group])
@@ -223,6 +222,19 @@ def merge_classes(classes: DataFrame, links: DataFrame, keep) -> DataFrame:
                 .select("id", F.coalesce("name", "cls").alias("cls")))
 
 
+def place(members: DataFrame, classes: DataFrame, keep) -> DataFrame:
+    """(key, id, cls, hub, apart) of the buckets that hold several classes. The hub is any text of
+    the bucket, not the same one in all of a group's buckets; texts of other classes are apart."""
+    placed = members.select("key", "id").join(classes, "id")
+    hubs = (placed.groupBy("key")
+            .agg(F.min(F.struct(F.xxhash64("id", "key").alias("o"), "id", "cls")).alias("hub"),
+                 F.min("cls").alias("low"), F.max("cls").alias("high"))
+            .where("low != high")
+            .select("key", F.col("hub.id").alias("hub"), F.col("hub.cls").alias("hub_cls")))
+    return keep(placed.join(hubs, "key")
+                .select("key", "id", "cls", "hub", F.expr("cls != hub_cls").alias("apart")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE_WORDS,
                     bands: int = BANDS, rows: int = ROWS, id_col: str = "doc_id",
                     text: str = "text") -> DataFrame:
@@ -238,30 +250,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     signed = keep(band_keys(docs, size, bands, rows))
     # Copies are counted as one from here on; the partial minimum takes a hot text's rows.
     unique = keep(signed.where("id is not null").groupBy("h1", "h2")
-                  .agg(F.min(F.struct("id", "chars", "bands")).alias("first"))
+                  .agg(F.min(F.struct("id", "bands")).alias("first"))
                   .select("h1", "h2", "first.*"))
-    buckets = unique.select("id", "chars", F.posexplode("bands").alias("band", "key"))
-    crowded = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = keep(buckets.join(crowded, ["band", "key"]))
+    buckets = unique.select("id", F.explode("bands").alias("key"))
+    crowded = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub"))
+               .where("n > 1"))
+    members = keep(buckets.join(crowded, "key"))
     texts = keep(docs.join(members.select("id").distinct(), "id", "left_semi"))
     classes = keep(members.select("id", F.col("id").alias("cls")).distinct())
 
-    for turn in range(HUB_ROUNDS + 1):
-        # The first round settles buckets of two.
-        placed = members.where(F.col("n") > (1 if turn == 0 else 2)).join(classes, "id")
-        order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        hubs = (placed.groupBy("band", "key")
-                .agg(F.min(F.struct(order.alias("o"), "id", "cls")).alias("hub"))
-                .select("band", "key", F.col("hub.id").alias("b"), F.col("hub.cls").alias("hub_cls")))
-        placed = placed.join(hubs, ["band", "key"]).withColumn("apart", F.expr("cls != hub_cls"))
-        if turn < HUB_ROUNDS:
-            pairs = keep(placed.where("apart").select(F.least("id", "b").alias("a"),
-                                                      F.greatest("id", "b").alias("b")).distinct())
-            links = keep(linked(pairs, texts, threshold, size))
-        else:
-            links = keep(bucket_links(keep(placed), texts, threshold, size))
-        if not links.isEmpty():
-            classes = merge_classes(classes, links, keep)
+    def join_linked(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = keep(linked(keep(pairs.distinct()), texts, threshold, size))
+        return classes if links.isEmpty() else merge_classes(classes, links, keep)
+
+    classes = join_linked(classes, members.where("id != hub")
+                          .select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    # That settles buckets of two. Of the others, those with several classes go on.
+    placed = place(members.where("n > 2"), classes, keep)
+    classes = join_linked(classes, placed.where("apart").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+    links = keep(bucket_links(place(placed, classes, keep), texts, threshold, size))
+    if not links.isEmpty():
+        classes = merge_classes(classes, links, keep)
 
     answer = keep(unique.select("h1", "h2", "id").join(classes, "id", "left")
                   .select("h1", "h2", F.coalesce("cls", "id").alias("class_id")))

@@ -185,8 +185,8 @@ def test_links_of_a_large_bucket_in_blocks(spark):
     expected = {(a, b) for a in range(0, 40, 3) for b in range(40) if a != b and near(a, b)}
     assert 0 < len(expected) < 14 * 39
     placed = spark.createDataFrame(
-        [(0, 7, k, k, k % 3 == 0, len(t)) for k, t in texts],
-        "band int, key long, id long, cls long, apart boolean, chars int")
+        [(7, k, k, k % 3 == 0) for k, _ in texts],
+        "key long, id long, cls long, apart boolean")
     links = bagminhash.bucket_links(placed, spark.createDataFrame(texts, "id long, text string"),
                                     0.8, 5, block_chars=6000)
     assert {(r.a, r.b) for r in links.collect()} == expected
