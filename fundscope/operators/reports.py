@@ -412,7 +412,9 @@ def sector_rotation(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
     Per fund, quarter and sector: the sector's share of the fund's shares that quarter,
     the same share in the preceding calendar quarter (0 when the fund traded then but
-    not in this sector, NULL when the fund did not trade then), and the shift.
+    not in this sector, NULL when the fund did not trade then), and the shift. A sector that
+    the fund left since the preceding quarter has a row with 0 shares, so a fund's shifts in
+    a quarter sum to 0.
 
     The fact is aggregated once to (fund, quarter, sector) and hash-partitioned by fund;
     the three windows (fund and quarter, fund and sector, fund) all cluster on the fund,
@@ -423,8 +425,15 @@ def sector_rotation(trades: DataFrame, companies: DataFrame) -> DataFrame:
            .withColumn("qidx", quarter_index())
            .groupBy("fund_code", "qidx", "industry").agg(F.sum("shares").alias("s"))
            .repartition("fund_code"))
-    quarter_total = F.sum("s").over(Window.partitionBy("fund_code", "qidx"))
-    shares = (per.withColumn("t", quarter_total)
+    both = F.array(F.struct("qidx", "s", F.lit(True).alias("traded")),
+                   F.struct((F.col("qidx") + 1).alias("qidx"),
+                            F.lit(0).cast("long").alias("s"), F.lit(False).alias("traded")))
+    per = (per.select("fund_code", "industry", F.inline(both))
+           .groupBy("fund_code", "qidx", "industry")
+           .agg(F.sum("s").alias("s"), F.max("traded").alias("traded")))
+    quarter = Window.partitionBy("fund_code", "qidx")
+    shares = (per.withColumn("t", F.sum("s").over(quarter))
+              .withColumn("active", F.max("traded").over(quarter))
               .withColumn("share", F.when(F.col("t") > 0, F.col("s") / F.col("t"))))
     prev = F.max("share").over(
         Window.partitionBy("fund_code", "industry").orderBy("qidx").rangeBetween(-1, -1))
@@ -434,7 +443,7 @@ def sector_rotation(trades: DataFrame, companies: DataFrame) -> DataFrame:
     prev_share = (F.when(F.coalesce(F.col("prev_total"), F.lit(0)) == 0,
                          F.lit(None).cast("double"))
                   .otherwise(F.coalesce("prev", F.lit(0.0))))
-    return out.select(
+    return out.where("active").select(
         "fund_code", F.floor(F.col("qidx") / 4).cast("int").alias("year"),
         (F.col("qidx") % 4 + 1).cast("int").alias("quarter"), "industry",
         F.col("s").alias("total_shares"), F.col("share").alias("share_of_quarter"),

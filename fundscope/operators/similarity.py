@@ -6,9 +6,8 @@ Neither job lists the pairs of funds that share a popular symbol:
   gets ``bands * rows`` min-hashes; funds whose signatures agree on a whole band share a
   bucket and become candidates; each candidate's Jaccard similarity is then computed
   exactly from the two sets and filtered on the threshold. The chance that a pair with
-  similarity J shares a bucket is ``1 - (1 - J**rows)**bands``: with 16 bands of 6
-  rows, pairs at J >= 0.9 are found with probability above 0.99999, while pairs at
-  J = 0.3 become candidates about 1% of the time.
+  similarity J shares a bucket is ``1 - (1 - J**rows)**bands``; bands and rows follow from
+  the threshold, so that a pair just at it is missed once in a thousand.
 * co-traded symbol pairs count support per pair the Apriori way: a pair can reach the
   minimum support only if both symbols do, so baskets are first cut to frequent symbols,
   and pairs are formed inside a basket (one fund's quarter, bounded by the symbols it
@@ -18,11 +17,26 @@ Neither job lists the pairs of funds that share a popular symbol:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MINHASH_BANDS = 16
-MINHASH_ROWS = 6
+MAX_HASHES = 100
+MISSED = 0.001
+
+
+def band_shape(threshold: float) -> tuple[int, int]:
+    """(bands, rows): the longest bands that miss a pair at ``threshold`` with a probability of
+    at most ``MISSED``, using up to ``MAX_HASHES`` hashes; single rows where none do."""
+    rows = 1
+    while True:
+        match = min(threshold ** rows, 1 - MISSED)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-match))
+        if rows > 1 and (bands * rows > MAX_HASHES or rows > 10):
+            return shape
+        shape = bands, rows
+        rows += 1
 
 
 def fund_symbol_sets(trades: DataFrame) -> DataFrame:
@@ -38,10 +52,10 @@ def minhash_signatures(pairs: DataFrame, n_hashes: int, seed: int = 17) -> DataF
             .agg(F.array(*[F.min(f"h{i}") for i in range(n_hashes)]).alias("sig")))
 
 
-def similar_fund_pairs(trades: DataFrame, threshold: float = 0.8,
-                       bands: int = MINHASH_BANDS, rows: int = MINHASH_ROWS) -> DataFrame:
+def similar_fund_pairs(trades: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Fund pairs (fund_a < fund_b) whose symbol sets have Jaccard >= ``threshold``,
     found by MinHash LSH; ``est_jaccard`` is the exact similarity of the pair."""
+    bands, rows = band_shape(threshold)
     pairs = fund_symbol_sets(trades)
     sigs = minhash_signatures(pairs, bands * rows)
     buckets = sigs.select(

@@ -185,8 +185,8 @@ def export_activity_partitioned(spark: SparkSession, root: str) -> DataFrame:
     typed = valid_trades(tables.stored_activity(spark, root)).select(*FACT_COLS)
     _, path = TableStore(spark).replace(typed, "activity_by_year", allow_empty=True,
                                         partition_by=["year"])
-    return spark.read.parquet(path).select("symbol", "share_change", "transaction_type",
-                                           "quarter", "fund_code", "year")
+    return (spark.read.schema(typed.schema).parquet(path)
+            .select("symbol", "share_change", "transaction_type", "quarter", "fund_code", "year"))
 
 
 EXPORT_ACTIVITY_PARTITIONED_SQL = f"""

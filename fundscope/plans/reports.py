@@ -454,9 +454,12 @@ def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
 
 SECTOR_ROTATION_SQL = f"""
 WITH {VALID_TRADES_CTE}, {COMPANY_VERSION_CTE},
-p AS (SELECT fund_code, year * 4 + quarter - 1 AS qidx, cv.industry, sum(shares) AS s
-      FROM valid LEFT JOIN cv USING (symbol) GROUP BY fund_code, qidx, cv.industry),
-t AS (SELECT fund_code, qidx, sum(s) AS t FROM p GROUP BY fund_code, qidx),
+own AS (SELECT fund_code, year * 4 + quarter - 1 AS qidx, cv.industry, sum(shares) AS s
+        FROM valid LEFT JOIN cv USING (symbol) GROUP BY fund_code, qidx, cv.industry),
+t AS (SELECT fund_code, qidx, sum(s) AS t FROM own GROUP BY fund_code, qidx),
+p AS (SELECT fund_code, qidx, industry, sum(s) AS s
+      FROM (SELECT * FROM own UNION ALL SELECT fund_code, qidx + 1, industry, 0 FROM own)
+      GROUP BY fund_code, qidx, industry),
 sh AS (SELECT p.*, t.t, CASE WHEN t.t > 0 THEN p.s / t.t END AS share
        FROM p JOIN t USING (fund_code, qidx))
 SELECT a.fund_code, CAST(a.qidx // 4 AS INTEGER) AS year, CAST(a.qidx % 4 + 1 AS INTEGER)

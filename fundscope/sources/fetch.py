@@ -70,24 +70,30 @@ FETCH_FIELDS = [StructField("status", IntegerType()), StructField("html", String
                 StructField("error", StringType()), StructField("fetched_at", TimestampType())]
 
 
+FETCH_GROUP = 32
+
+
 def fetch_pages(requests: DataFrame, transport, concurrency: int = 8,
                 url_col: str = "url") -> DataFrame:
     """Add status, html, error and fetched_at to every request row, one GET each.
 
     Requests are spread over ``concurrency`` partitions, each fetching its rows in turn,
-    so at most ``concurrency`` requests are in flight."""
+    so at most ``concurrency`` requests are in flight. ``fetched_at`` is the time of the row's
+    own fetch; a task holds the text of ``FETCH_GROUP`` pages at most."""
     schema = StructType(list(requests.schema.fields) + FETCH_FIELDS)
 
+    def fetch(url: str | None) -> tuple:
+        got = transport.get(url) if url is not None else (None, None, "no url")
+        return *got, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            got = [transport.get(u) if u is not None else (None, None, "no url")
-                   for u in pdf[url_col]]
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            pdf = pdf.copy()
+        for pdf in (batch.iloc[k:k + FETCH_GROUP].copy() for batch in batches
+                    for k in range(0, len(batch), FETCH_GROUP)):
+            got = [fetch(u) for u in pdf[url_col]]
             pdf["status"] = pd.array([g[0] for g in got], dtype="Int32")
             pdf["html"] = [g[1] for g in got]
             pdf["error"] = [g[2] for g in got]
-            pdf["fetched_at"] = pd.Timestamp(now)
+            pdf["fetched_at"] = pd.to_datetime([g[3] for g in got])
             yield pdf
 
     return requests.repartition(concurrency).mapInPandas(run, schema)

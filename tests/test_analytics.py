@@ -135,6 +135,21 @@ def test_similar_pairs_against_exact(spark):
     assert must and sum(p in got for p in must) >= 0.95 * len(must)
 
 
+@pytest.mark.parametrize("t", [0.4, 0.6, 0.8])
+def test_similar_pairs_are_found_at_any_threshold(spark, t):
+    rows, similar = [], set()
+    for k in range(120):  # made-up funds: each pair of them shares 20 to 49 of 50 symbols
+        common = 20 + k % 30
+        for side in "ab":
+            rows += [(f"{k}{side}", f"S{k}_{i if i < common else f'{side}{i}'}", 1, "buy", 1, 2020)
+                     for i in range(50)]
+        if common / (100 - common) >= t:
+            similar.add((f"{k}a", f"{k}b"))
+    got = {(r.fund_a, r.fund_b) for r in similarity.similar_fund_pairs(
+        valid_trades(_trades_frame(spark, rows)), t).collect()}
+    assert got <= similar and len(got) >= 0.95 * len(similar)
+
+
 @pytest.mark.parametrize("root", roots())
 def test_similar_pairs_on_tables(spark, root):
     exact = {(a, b): j for a, b, j in duck(root).execute(jobs.FUND_PAIR_JACCARD_SQL).fetchall()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fundscope.operators import reports as operators
 from fundscope.plans import reports as jobs
 
 from .conftest import assert_same_rows, duck, roots
@@ -59,3 +60,18 @@ def test_activity_pivot_totals_match(spark):
     grid_total = sum(v for r in grid.collect() for v in [r[c] for c in qcols] if v is not None)
     flat_total = jobs.quarterly_activity(spark, root).groupBy().sum("total_shares").first()[0]
     assert grid_total == flat_total
+
+
+def test_sector_rotation_shows_a_sector_that_was_left(spark):
+    trades = spark.createDataFrame(
+        [("F", "OIL", 30, 4, 2020), ("F", "CHIP", 10, 4, 2020), ("F", "CHIP", 5, 1, 2021),
+         ("F", "OIL", 7, 3, 2021)],
+        "fund_code string, symbol string, shares long, quarter int, year int")
+    companies = spark.createDataFrame(
+        [("OIL", "Energy"), ("CHIP", "Technology")], "symbol string, industry string")
+    got = {(r.year, r.quarter, r.industry): (r.total_shares, r.prev_share, r.shift)
+           for r in operators.sector_rotation(trades, companies).collect()}
+    assert got == {
+        (2020, 4, "Energy"): (30, None, None), (2020, 4, "Technology"): (10, None, None),
+        (2021, 1, "Energy"): (0, 0.75, -0.75), (2021, 1, "Technology"): (5, 0.25, 0.75),
+        (2021, 3, "Energy"): (7, None, None)}
