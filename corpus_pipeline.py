@@ -30,8 +30,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten documents or more share."""
-    return _as_documents(lines.dedup_lines(docs), docs)
+    """Documents without the lines that ten documents or more share.
+
+    Each such line stays in the first document that has it. Of a text with many copies, one
+    whole copy is left for the next stage that way."""
+    return _as_documents(lines.dedup_lines(docs, keep_first=True), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Removing lines that many documents share, with an index that grows batch by batch.
 
-The index counts, for each line key, the documents that hold it. It is a log-structured
+The index counts, for each line key, the documents that The index counts, for each line key, the documents that hold it. a log-structured
 set of *sorted runs*: Parquet folders of (key hash, number of documents), sorted by hash.
 A new batch is merge-anti-joined with the runs: lines already known to be repeated need no
 further counting. What is left is counted, sorted and added as a run of level 0. When a
 level holds ``fanout`` runs they are compacted into one run of the next level, so an index
 of n batches has only about ``fanout * log(n)`` runs to merge with.
 
+An index may also note the first document of each line, the one with the least id, so that
+the line can stay there. It then counts known lines on, as a later batch may have the least id.
+
 A line's key is the line without white space at its ends (space and the ASCII controls 9
 to 13), A-Z in lower case. Keys are told apart by 128 bits of hash.
 """
@@ -44,13 +47,26 @@ def _keyed_lines(docs: DataFrame, row: list[Column], text: str, min_chars: int)
                     F.xxhash64(F.lit(1), key).alias("h2")))
 
 
+def _row(id_col: str, text: str) -> list[Column]:
+    """What tells rows apart: the id, and the text's hash where rows share an id."""
+    return [F.col(id_col).alias("id"), F.xxhash64(text).alias("version")]
+
+
+def _order(row: Column) -> Column:
+    """Rows by id, those without one last."""
+    return F.struct(row["id"].isNull().alias("unnamed"), row["id"].cast("long").alias("id"),
+                    row["version"].alias("version"))
+
+
 class LineIndex:
-    """Levelled sorted runs of line hashes below one folder of the shared storage."""
+    """Levelled sorted runs of line hashes below one folder of the shared storage.
+
+    With ``keep_first`` the runs also hold the first document of each line."""
 
     def __init__(self, spark: SparkSession, min_docs: int = 10, min_chars: int = 1,
-                 fanout: int = 3, path: str | None = None):
+                 fanout: int = 3, path: str | None = None, keep_first: bool = False):
         self.spark, self.min_docs, self.min_chars = spark, min_docs, min_chars
-        self.fanout = fanout
+        self.fanout, self.keep_first = fanout, keep_first
         self.path = path or scratch_path(spark, "lines")
         self.levels: list[list[str]] = []
         self._written = 0
@@ -64,25 +80,43 @@ class LineIndex:
         self.levels[level].append(run)
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        return (self.spark.read.schema("h1 long, h2 long, n long").parquet(*runs)
-                .groupBy(*_KEY).agg(F.sum("n").alias("n")))
+        first = [F.min("first").alias("first")] if self.keep_first else []
+        return (self.spark.read.schema(self._schema(", n long")).parquet(*runs)
+                .groupBy(*_KEY).agg(F.sum("n").alias("n"), *first))
+
+    def _schema(self, more: str = "") -> str:
+        first = ", first struct<unnamed: boolean, id: long, version: long>" if self.keep_first else ""
+        return f"h1 long, h2 long{more}{first}"
 
     def repeated(self) -> DataFrame | None:
-        """Keys (h1, h2) found in at least ``min_docs`` documents so far."""
+        """Keys (h1, h2) found in at least ``min_docs`` documents so far, and their first
+        document if the index notes it."""
         runs = [r for level in self.levels for r in level]
         if not runs:
             return None
-        return self._merged(runs).where(F.col("n") >= self.min_docs).select(*_KEY)
+        return self._merged(runs).where(F.col("n") >= self.min_docs).drop("n")
 
-    def add(self, docs: DataFrame, text: str = "text") -> None:
+    def stored_repeated(self) -> DataFrame | None:
+        """``repeated``, written out, so that a join may split the lines of a very common key."""
+        repeated = self.repeated()
+        if repeated is None:
+            return None
+        repeated.write.parquet(f"{self.path}/repeated")
+        return self.spark.read.schema(self._schema()).parquet(f"{self.path}/repeated")
+
+    def add(self, docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> None:
         """Count the lines of a new batch of documents, one row a document."""
         # A line counts once a document; its repeats are found within the document's row.
         keys = F.transform(_lines(text), line_key)
-        new = (docs.select(F.explode(F.array_distinct(keys)).alias("key"))
+        row, first = [], []
+        if self.keep_first:
+            row = [F.struct(*_row(id_col, text)).alias("row")]
+            first = [F.min(_order(F.col("row"))).alias("first")]
+        new = (docs.select(*row, F.explode(F.array_distinct(keys)).alias("key"))
                .where(F.length("key") >= self.min_chars)
                .groupBy(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
-               .agg(F.count("*").alias("n")))
-        known = self.repeated()
+               .agg(F.count("*").alias("n"), *first))
+        known = None if self.keep_first else self.repeated()
         if known is not None:
             new = new.join(known, _KEY, "left_anti")
         self._write(new, 0)
@@ -96,21 +130,20 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id
                         text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``index`` knows as repeated.
 
-    All lines of a repeated key go, in every document; the others stay in order. A NULL or
-    empty text is one empty line. Adds ``n_lines`` (before) and ``n_dropped``."""
-    repeated = index.repeated()
+    All lines of a repeated key go, in every document but the first if ``index`` notes it; the
+    others stay in order. A NULL or empty text is one empty line. Adds ``n_lines`` (before) and
+    ``n_dropped``."""
+    repeated = index.stored_repeated()
     lines = _lines(text)
     if repeated is None:
         return docs.withColumns({text: F.coalesce(F.col(text), F.lit("")),
                                  "n_lines": F.size(lines).cast("long"),
                                  "n_dropped": F.lit(0).cast("long")})
-    # Written out, so that the join below may split the lines of a very common key.
-    repeated.write.parquet(f"{index.path}/repeated")
-    repeated = index.spark.read.schema("h1 long, h2 long").parquet(f"{index.path}/repeated")
-    # The text's hash tells rows apart that share an id; equal rows get equal answers.
-    row = [F.col(id_col).alias("id"), F.xxhash64(text).alias("version")]
-    hits = (_keyed_lines(docs, row, text, index.min_chars).join(repeated, _KEY, "left_semi")
-            .groupBy("row").agg(F.collect_set("pos").alias("_hits")))
+    row = _row(id_col, text)  # equal rows get equal answers
+    keyed = _keyed_lines(docs, row, text, index.min_chars)
+    found = (keyed.join(repeated, _KEY).where(_order(F.col("row")) != F.col("first"))
+             if index.keep_first else keyed.join(repeated, _KEY, "left_semi"))
+    hits = found.groupBy("row").agg(F.collect_set("pos").alias("_hits"))
     joined = (docs.withColumn("_row", F.struct(*row))
               .join(hits, F.col("_row") == F.col("row"), "left").drop("_row", "row"))
     kept = F.transform(
@@ -125,10 +158,12 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id
 
 
 def dedup_lines(docs: DataFrame, batches: int = 4, min_docs: int = 10, min_chars: int = 1,
-                id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Index all of ``docs`` in ``batches`` parts, then drop their repeated lines."""
-    index = LineIndex(docs.sparkSession, min_docs, min_chars)
+                id_col: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
+    """Index all of ``docs`` in ``batches`` parts, then drop their repeated lines.
+
+    With ``keep_first`` each repeated line stays in the document with the least id."""
+    index = LineIndex(docs.sparkSession, min_docs, min_chars, keep_first=keep_first)
     part = F.pmod(F.xxhash64(id_col), F.lit(batches))
     for k in range(batches):
-        index.add(docs.where(part == k), text)
+        index.add(docs.where(part == k), text, id_col)
     return drop_repeated_lines(docs, index, id_col, text)

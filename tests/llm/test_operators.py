@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fundscope.llm import (ans, bagminhash, brown, decontamination, lines, packing,
                            personal_data, quality, substrings, templates)
 from fundscope.llm.tokens import TokenEncoder, default_tokenizer
@@ -123,6 +124,22 @@ def test_repeated_lines(spark, docs, rows, batches):
     assert lines.dedup_lines(empty(spark)).count() == 0
 
 
+def test_pipeline_keeps_one_copy_of_a_common_text(spark, tmp_path):
+    rng = random.Random(8)
+    shared = words(rng, 12) + "."
+    copied = "\n".join([words(rng, 30) + ".", shared, words(rng, 30) + "."])
+    texts = [(k, copied) for k in range(30, 5, -1)] + [(None, copied), (30, copied)]
+    texts += [(100 + k, f"{words(rng, 40)}.\n{shared}") for k in range(12)]
+    spark.createDataFrame(texts, SCHEMA).repartition(3).write.parquet(str(tmp_path / "in"))
+    stored = spark.read.parquet(str(tmp_path / "in"))
+    out = corpus_pipeline.drop_repeated_lines(spark, stored, "").collect()
+    assert len(out) == len(texts)
+    assert [r.doc_id for r in out if r.text == copied] == [6]
+    assert sum(shared in r.text for r in out) == 1
+    assert {r.text for r in out if (r.doc_id or 0) >= 100} == {
+        t.split("\n")[0] for k, t in texts if (k or 0) >= 100}
+
+
 def test_quality_counts_and_rules(spark, docs, rows):
     got = {r.doc_id: r for r in quality.clean_lines(docs).collect()}
     for doc_id, text in rows:
