@@ -24,6 +24,19 @@ def _as_documents(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*like.columns)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet, with a number ``_row`` for each row: ids may be missing or
+    repeated. It follows from the row's file and place, so every read gives the same."""
+    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct().collect()
+    numbers = docs.sparkSession.createDataFrame(
+        [(name, k) for k, name in enumerate(sorted(r[0] for r in files))],
+        "_file string, _number long")
+    return (docs.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.row_index").alias("_at"))
+            .join(F.broadcast(numbers), "_file")
+            .select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_at")).alias("_row")))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
     return _as_documents(quality.clean_lines(docs).where("kept"), docs)
@@ -38,15 +51,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates: the one with the least id."""
-    first = bagminhash.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each class of near-duplicates: the one with the least id. Rows without an id
+    count as well, but come last in their class."""
+    rows = _with_row(docs)
+    classes = bagminhash.near_duplicates(rows, id_col="_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (classes.join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("class_id").agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row(docs)
+    found = decontamination.find_passages(rows, read_table(spark, sf_dir, "benchmark"),
+                                          id_col="_row")
+    return rows.join(found.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -140,6 +140,22 @@ def test_pipeline_keeps_one_copy_of_a_common_text(spark, tmp_path):
         t.split("\n")[0] for k, t in texts if (k or 0) >= 100}
 
 
+def test_pipeline_with_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c, d, leak = (words(rng, 50) for _ in range(5))
+    texts = [(None, a), (None, b), (7, b), (5, b), (1, c), (1, c), (1, d), (None, leak), (1, leak + "!")]
+    spark.createDataFrame(texts, SCHEMA).repartition(3).write.parquet(str(tmp_path / "in"))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "in")), "")
+    kept = {(None, a), (5, b), (1, c), (1, d)}
+    rows = [tuple(r) for r in out.collect()]
+    assert len(rows) == 5 and set(rows) == kept | {(1, leak + "!")}
+    out = corpus_pipeline.drop_benchmark_leaks(
+        spark, spark.read.parquet(str(tmp_path / "in")), str(tmp_path))
+    assert sorted(r.text for r in out.collect()) == sorted([a, b, b, b, c, c, d])
+
+
 def test_quality_counts_and_rules(spark, docs, rows):
     got = {r.doc_id: r for r in quality.clean_lines(docs).collect()}
     for doc_id, text in rows:
