@@ -25,10 +25,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -50,7 +51,9 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
+_NO_DISPLAY = re.compile(r"(?:^|[;\s])display\s*:\s*none", re.I)
 _DIGITS = re.compile(r"[0-9]+")
 
 #: Elements without content, and elements that don't interrupt a block of text.
@@ -72,10 +75,68 @@ FURNITURE = (
     "widget cookie cookies consent notice banner popup modal newsletter subscribe signup ad ads "
     "advert adverts advertisement advertising sponsor sponsored promo related recommended share "
     "sharing social comment comments disqus replies respond login search toolbar pagination "
-    "hidden complementary contentinfo gdpr alert").split()
+    "complementary contentinfo gdpr alert").split()
 #: These mark furniture only outside of the article: an article has a heading of its own.
 HEADINGS = "header masthead topbar".split()
 ARTICLE = "article main".split()
+#: Ends the names of hidden elements; no class, id or role has it in a path.
+HIDDEN = " hidden"
+
+
+def _named(words: list[str]) -> re.Pattern:
+    return re.compile(r"(?:^|[._\s-])(?:" + "|".join(words) + r")(?:$|[._\s-])")
+
+
+_FURNITURE, _HEADINGS = _named(FURNITURE), _named(HEADINGS)
+_ARTICLE = re.compile(rf"/(?:{'|'.join(ARTICLE)})(?=[/. ]|$)")
+
+
+def is_hidden(attributes: str) -> bool:
+    """By the attributes hidden and aria-hidden="true", or by a style that displays nothing."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if (name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true"
+                or name == "style" and _NO_DISPLAY.search(value)):
+            return True
+    return False
+
+
+@lru_cache(1 << 16)
+def names_furniture(name: str, in_article: bool) -> bool:
+    """Whether an element's own names say that it isn't part of the article."""
+    return (name.endswith(HIDDEN) or bool(_FURNITURE.search(name))
+            or not in_article and bool(_HEADINGS.search(name)))
+
+
+def furniture_paths(blocks: list[tuple[str, str, int]]) -> set[str]:
+    """The paths of a page's ``blocks`` that lie in an element named as furniture.
+
+    Names of elements around the article say nothing about it, such as a body with the class
+    has-sidebar. On a page without an article that holds for elements around most of the text."""
+    chars: Counter = Counter()
+    for path, text, _ in blocks:
+        chars[path] += len(text)
+    inner = {path: max((m.end() for m in _ARTICLE.finditer(path)), default=0) for path in chars}
+    with_article = any(inner.values())
+    around: Counter = Counter()
+    for path, n in chars.items():
+        if inner[path] or not with_article:
+            # Up to the article itself, with its names.
+            end = path.find("/", inner[path]) if inner[path] else len(path)
+            parts = path[:end if end >= 0 else len(path)].split("/")
+            for k in range(2, len(parts) + 1):
+                around["/".join(parts[:k])] += n
+    most = sum(n for path, n in chars.items() if inner[path] or not with_article) / 2
+    out = set()
+    for path in chars:
+        own, in_article = "", False
+        for name in path.split("/")[1:]:
+            own += "/" + name
+            if around[own] <= most and names_furniture(name, in_article):
+                out.add(path)
+                break
+            in_article = in_article or bool(_ARTICLE.match("/" + name))
+    return out
 
 
 def read_page(html: str) -> tuple[Counter, list[tuple[str, str, int]]]:
@@ -130,8 +191,8 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, int]]]:
             named = [f"{n[1] or n[2] or n[3]}" for n in _NAMED.findall(attributes)]
             name += "".join("." + ".".join(sorted(_DIGITS.sub("", v.lower()).split()))
                             for v in named)
-            if _HIDDEN.search(attributes):
-                name += ".hidden"
+            if _MAYBE_HIDDEN.search(attributes) and is_hidden(attributes):
+                name += HIDDEN
         path = f"{stack[-1]}/{name.replace('/', '-')}"
         elements[path] += 1
         if tag not in VOID:
@@ -145,10 +206,10 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, int]]]:
 
 PAGE_SCHEMA = ("page_id long, url string, host string, "
                "elements array<struct<path: string, n: int>>, "
-               "blocks array<struct<path: string, text: string, links: int>>")
+               "blocks array<struct<path: string, text: string, links: int, named: boolean>>")
 _ELEMENTS = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int32())]))
 _BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()),
-                              ("links", pa.int32())]))
+                              ("links", pa.int32()), ("named", pa.bool_())]))
 
 
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +217,13 @@ def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, batch.num_rows, 500):
             part = batch.slice(k, 500)
             pages = [read_page(html or "") for html in part.column("html").to_pylist()]
+            named = [furniture_paths(blocks) for _, blocks in pages]
             yield pa.RecordBatch.from_arrays([
                 part.column("page_id"), part.column("url"), part.column("host"),
                 pa.array([[{"path": p, "n": n} for p, n in e.items()] for e, _ in pages],
                          _ELEMENTS),
-                pa.array([[{"path": p, "text": t, "links": n} for p, t, n in b]
-                          for _, b in pages], _BLOCKS)],
+                pa.array([[{"path": p, "text": t, "links": n, "named": p in f} for p, t, n in b]
+                          for (_, b), f in zip(pages, named)], _BLOCKS)],
                 ["page_id", "url", "host", "elements", "blocks"])
 
 
@@ -197,16 +259,6 @@ def template_slots(read: DataFrame) -> DataFrame:
     return placed.select("host", "path", "slot").join(slots, ["host", "slot"])
 
 
-def is_furniture(path: Column) -> Column:
-    """Whether a path's elements and names say that it isn't part of the article."""
-    def named(words: list[str]) -> str:
-        return r"(^|[/._\s-])(" + "|".join(words) + r")($|[/._\s-])"
-    inside = F.regexp_replace(path, rf"^.*?/({'|'.join(ARTICLE)})(?=[/.]|$)", "")
-    before = F.substring(path, F.lit(1), F.length(path) - F.length(inside))
-    return (F.rlike(path, F.lit(named(FURNITURE)))
-            | F.rlike(F.when(before == "", path).otherwise(before), F.lit(named(HEADINGS))))
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages`` (page_id, url, html).
 
@@ -221,9 +273,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
      .mapInArrow(read_pages, PAGE_SCHEMA).write.parquet(path))
     read = spark.read.schema(PAGE_SCHEMA).parquet(path)
     slots = template_slots(read)
-    in_article = F.rlike("path", F.lit(rf"/({'|'.join(ARTICLE)})([/.]|$)"))
+    in_article = F.rlike("path", F.lit(_ARTICLE.pattern))
     menu = (F.col("links") > F.col("chars") * MAX_LINK_SHARE) & ~in_article
-    (slots.where(is_furniture(F.col("path")) | menu).groupBy("host")
+    (slots.where(menu).groupBy("host")
      .agg(F.collect_set("path").alias("furniture")).write.parquet(f"{path}-furniture"))
     verdicts = spark.read.schema("host string, furniture array<string>").parquet(
         f"{path}-furniture")
@@ -231,9 +283,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     n_paths = verdicts.agg(F.sum(F.size("furniture")).alias("n")).first().n or 0
     if n_paths <= BROADCAST_PATHS:
         verdicts = F.broadcast(verdicts)
-    left = F.filter("blocks", lambda b: ~F.coalesce(
+    left = F.filter("blocks", lambda b: ~b["named"] & ~F.coalesce(
         F.array_contains("furniture", b["path"]), F.lit(False)))
-    own = F.filter("left", lambda b: F.rlike(b["path"], F.lit(rf"/({'|'.join(ARTICLE)})([/.]|$)")))
+    own = F.filter("left", lambda b: F.rlike(b["path"], F.lit(_ARTICLE.pattern)))
     return (read.select("page_id", "url", "host", "blocks").join(verdicts, "host", "left")
             .withColumn("left", left).withColumn("own", own)
             .withColumn("text", F.array_join(F.transform(

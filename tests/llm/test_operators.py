@@ -317,3 +317,16 @@ def test_main_text_of_pages(spark):
     assert texts[3] == "Title 3\nCafé & text\nmore text 3"
     assert (texts[20], texts[21], texts[22], texts[23]) == ("", "", "plain < text", "open <b")
     assert all(r.n_chars == len(r.text) for r in got)
+
+
+@pytest.mark.parametrize("wrapper", [
+    "<body class='has-sidebar'>", "<body><form id=page>", "<body><div style='overflow:hidden'>",
+    "<body><div aria-hidden=false class=overflow-hidden>", "<body data-x='is hidden'>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_around_the_text_do_not_drop_it(wrapper, tag):
+    page = (f"<html>{wrapper}<div class=sidebar>Links</div><p hidden>a</p><p aria-hidden='true'>b</p>"
+            f"<p style='color:red; display: none'>c</p><{tag}><p>The text of this page, which is "
+            f"longer than all else.</p><div class=comments>Nice</div></{tag}></html>")
+    blocks = templates.read_page(page)[1]
+    named = templates.furniture_paths(blocks)
+    assert [text[:8] for path, text, _ in blocks if path not in named] == ["The text"]
