@@ -3,18 +3,23 @@
 A host's pages come from a template with slots that are filled per page. The template's
 tokens give themselves away: they occur equally often on each page.
 
-1. Every page becomes tokens (its elements, each named by its path from the root) and
-   blocks of text with the path they stand in.
+1. Every page becomes tokens: its elements, each named by its path from the root, and its
+   blocks of text, each named by its words and the path they stand in.
 2. *Occurrence vectors.* For each host and token, the counts on all pages form a vector. Its
    fingerprint is an order-free combination of one hash per page, so a host with a third of
    all pages is summed up in every partition before anything is shuffled.
 3. *Equivalence classes.* Tokens of a host with the same vector form a class. A class is
-   valid when it has enough tokens on enough pages.
+   valid when it has enough elements on enough pages. Blocks of text in a valid class are the
+   template's own words, which every page repeats: they go, whatever their elements' names,
+   unless they stand in an article, whose text stays whole.
 4. *Nesting.* The valid classes' elements, nested by their paths, are the template. Each
    block of text belongs to the slot of the innermost template element around it.
-5. Slots are read as a whole, over all pages of the host: those in menus, headers, footers,
-   sidebars, notices, adverts, forms and comments, by name or because they are mostly
-   links, are furniture. The text of the other slots is the page's main text.
+5. The text that varies in the slots is the page's main text, but for two further hints:
+   slots that are mostly links, over all pages of the host, are menus, and names tell headers,
+   footers, sidebars, notices, adverts, forms and comments.
+
+A page of nothing but the template's words, as when all pages of a host are copies, has no
+slot that varies. It keeps what the hints leave.
 
 Hosts with few pages show no vectors worth comparing; they take the template of all pages
 together.
@@ -29,7 +34,7 @@ from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -41,7 +46,7 @@ MIN_PAGES = 5
 #: A slot whose text is to a larger share inside links is a menu.
 MAX_LINK_SHARE = 0.6
 
-#: So many paths of furniture are sent to all tasks at most (about 100 bytes each).
+#: So many paths of menus and template texts are sent to all tasks at most (about 100 bytes each).
 BROADCAST_PATHS = 200_000
 
 _MARKUP = re.compile(
@@ -206,10 +211,19 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, int]]]:
 
 PAGE_SCHEMA = ("page_id long, url string, host string, "
                "elements array<struct<path: string, n: int>>, "
-               "blocks array<struct<path: string, text: string, links: int, named: boolean>>")
+               "blocks array<struct<path: string, text: string, links: int, named: boolean, "
+               "n: int>>")
 _ELEMENTS = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int32())]))
 _BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()),
-                              ("links", pa.int32()), ("named", pa.bool_())]))
+                              ("links", pa.int32()), ("named", pa.bool_()), ("n", pa.int32())]))
+
+
+def judged_blocks(blocks: list[tuple[str, str, int]]) -> list[dict]:
+    """The blocks as rows: ``named`` as furniture or not, and ``n``, how often the page has the
+    block (0 for all but the first of equal ones)."""
+    named, times = furniture_paths(blocks), Counter((path, text) for path, text, _ in blocks)
+    return [{"path": path, "text": text, "links": links, "named": path in named,
+             "n": times.pop((path, text), 0)} for path, text, links in blocks]
 
 
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,30 +231,43 @@ def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, batch.num_rows, 500):
             part = batch.slice(k, 500)
             pages = [read_page(html or "") for html in part.column("html").to_pylist()]
-            named = [furniture_paths(blocks) for _, blocks in pages]
             yield pa.RecordBatch.from_arrays([
                 part.column("page_id"), part.column("url"), part.column("host"),
                 pa.array([[{"path": p, "n": n} for p, n in e.items()] for e, _ in pages],
                          _ELEMENTS),
-                pa.array([[{"path": p, "text": t, "links": n, "named": p in f} for p, t, n in b]
-                          for (_, b), f in zip(pages, named)], _BLOCKS)],
+                pa.array([judged_blocks(b) for _, b in pages], _BLOCKS)],
                 ["page_id", "url", "host", "elements", "blocks"])
 
 
-def template_slots(read: DataFrame) -> DataFrame:
-    """(host, path, slot, links, chars) for every path with text: the template element whose
-    slot it belongs to, and how much of the slot's text is in links."""
-    counts = read.select("host", "page_id", F.inline("elements"))
-    vectors = (counts.groupBy("host", "path")
+def text_token(path: Column, text: Column) -> Column:
+    return F.xxhash64(path, text)
+
+
+def valid_classes(read: DataFrame) -> DataFrame:
+    """(host, paths, texts) of each valid class: its elements and its blocks of text.
+
+    The host * stands for all pages together."""
+    elements = read.select("host", "page_id", F.inline("elements")).select(
+        "host", "page_id", "path", F.lit(None).cast("long").alias("token"), "n")
+    texts = (read.select("host", "page_id", F.inline("blocks")).where("n > 0")
+             .select("host", "page_id", F.lit(None).cast("string").alias("path"),
+                     text_token(F.col("path"), F.col("text")).alias("token"), "n"))
+    vectors = (elements.unionByName(texts).groupBy("host", "path", "token")
                .agg(F.expr("bit_xor(xxhash64(page_id, n))").alias("vector"),
                     F.count("*").alias("pages")))
     # Hosts are pooled by summing up their vectors: pages belong to one host each.
-    pooled = (vectors.groupBy("path").agg(F.expr("bit_xor(vector)").alias("vector"),
-                                          F.sum("pages").alias("pages"))
+    pooled = (vectors.groupBy("path", "token").agg(F.expr("bit_xor(vector)").alias("vector"),
+                                                   F.sum("pages").alias("pages"))
               .withColumn("host", F.lit("*")))
-    classes = vectors.unionByName(pooled).where(F.col("pages") >= MIN_PAGES)
-    valid = (classes.groupBy("host", "vector", "pages").agg(F.collect_list("path").alias("paths"))
-             .where(F.size("paths") >= MIN_CLASS_TOKENS))
+    return (vectors.unionByName(pooled).where(F.col("pages") >= MIN_PAGES)
+            .groupBy("host", "vector", "pages")
+            .agg(F.collect_list("path").alias("paths"), F.collect_list("token").alias("texts"))
+            .where(F.size("paths") >= MIN_CLASS_TOKENS).select("host", "paths", "texts"))
+
+
+def template_slots(read: DataFrame, valid: DataFrame) -> DataFrame:
+    """(host, path, slot, links, chars) for every path with text: the template element whose
+    slot it belongs to, and how much of the slot's text is in links."""
     # A page's elements bound a template's: few paths can be on many pages.
     template = (valid.select("host", F.explode("paths").alias("path"))
                 .groupBy("host").agg(F.collect_list("path").alias("template")))
@@ -263,8 +290,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages`` (page_id, url, html).
 
     Blocks of text keep their page order, one a line, with character references decoded and
-    white space turned into single spaces. A NULL or empty page, or one without main text,
-    has an empty text. When a page has an article element, only text inside of it counts."""
+    white space turned into single spaces. Text that the host's template repeats on every page
+    is left out. A NULL or empty page, or one without main text, has an empty text. When a page
+    has an article element, only text inside of it counts, and all of that."""
     spark = pages.sparkSession
     path = scratch_path(spark, "pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)),
@@ -272,23 +300,35 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     (pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
      .mapInArrow(read_pages, PAGE_SCHEMA).write.parquet(path))
     read = spark.read.schema(PAGE_SCHEMA).parquet(path)
-    slots = template_slots(read)
+    valid_classes(read).write.parquet(f"{path}-classes")
+    valid = spark.read.schema("host string, paths array<string>, texts array<long>").parquet(
+        f"{path}-classes")
     in_article = F.rlike("path", F.lit(_ARTICLE.pattern))
     menu = (F.col("links") > F.col("chars") * MAX_LINK_SHARE) & ~in_article
-    (slots.where(menu).groupBy("host")
-     .agg(F.collect_set("path").alias("furniture")).write.parquet(f"{path}-furniture"))
-    verdicts = spark.read.schema("host string, furniture array<string>").parquet(
-        f"{path}-furniture")
-    # Few paths: every task gets them all and the texts stay where they are. Many: a join.
-    n_paths = verdicts.agg(F.sum(F.size("furniture")).alias("n")).first().n or 0
-    if n_paths <= BROADCAST_PATHS:
+    menus = (template_slots(read, valid).where(menu).groupBy("host")
+             .agg(F.collect_set("path").alias("menus")))
+    fixed = valid.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+    menus.join(fixed, "host", "full").write.parquet(f"{path}-verdicts")
+    verdicts = spark.read.schema("host string, menus array<string>, fixed array<long>").parquet(
+        f"{path}-verdicts")
+    general = verdicts.where(F.col("host") == "*").select("fixed").first()
+    # Few entries: every task gets them all and the texts stay where they are. Many: a join.
+    n_entries = verdicts.agg(F.sum(F.size(F.coalesce("menus", F.array()))
+                                   + F.size(F.coalesce("fixed", F.array())))).first()[0] or 0
+    if n_entries <= BROADCAST_PATHS:
         verdicts = F.broadcast(verdicts)
     left = F.filter("blocks", lambda b: ~b["named"] & ~F.coalesce(
-        F.array_contains("furniture", b["path"]), F.lit(False)))
+        F.array_contains("menus", b["path"]), F.lit(False)))
     own = F.filter("left", lambda b: F.rlike(b["path"], F.lit(_ARTICLE.pattern)))
+    everywhere = F.array(*map(F.lit, general.fixed if general else [])).cast("array<long>")
+    varied = F.filter("left", lambda b: ~F.array_contains(
+        "fixed", text_token(b["path"], b["text"])))
     return (read.select("page_id", "url", "host", "blocks").join(verdicts, "host", "left")
+            .withColumn("fixed", F.coalesce("fixed", everywhere))
             .withColumn("left", left).withColumn("own", own)
+            .withColumn("varied", varied)
             .withColumn("text", F.array_join(F.transform(
-                F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("left")),
+                F.when(F.size("own") > 0, F.col("own")).when(F.size("varied") > 0, F.col("varied"))
+                .otherwise(F.col("left")),
                 lambda b: b["text"]), "\n"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

@@ -330,3 +330,16 @@ def test_names_around_the_text_do_not_drop_it(wrapper, tag):
     blocks = templates.read_page(page)[1]
     named = templates.furniture_paths(blocks)
     assert [text[:8] for path, text, _ in blocks if path not in named] == ["The text"]
+
+
+def test_text_that_every_page_of_a_host_repeats_is_dropped(spark):
+    page = ("<html><body><div id=page><div class=x1><p>Our shop has sold tea since 1901.</p></div><div class=x2>"
+            "<p>Text {0} of the page.</p><p>Same {1} here.</p><p>Read it aloud.</p></div></div>"
+            "</body></html>")
+    pages = [(k, f"http://a.example/{k}", page.format(k, k % 2)) for k in range(8)]
+    pages += [(20 + k, f"http://b.example/{k}", page.format("b", "b")) for k in range(6)]
+    got = templates.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in got}
+    assert all(texts[k] == f"Text {k} of the page.\nSame {k % 2} here." for k in range(8))
+    assert all(len(texts[20 + k].split("\n")) == 4 for k in range(6))  # copies keep their text
