@@ -15,6 +15,10 @@ their order within it, and the common prefix grows by one byte or starts anew. S
 a column with a common prefix of ``length`` are one repeated string; all but the first lose
 their bytes. A task handles whole anchors in blocks of bounded size, and sorted runs wait on
 disk in Spark's shuffle, so a task's data may be far larger than its memory.
+
+*Common anchors.* An anchor with more segments than a block takes is not laid side by side.
+Its strings of ``length`` bytes are told apart by 128 bits of hash instead, and the earliest
+place of each is found by an aggregation that every task begins on its own rows.
 """
 
 from __future__ import annotations
@@ -65,6 +69,26 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return found, hashes[found]
 
 
+def windows_around(place: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Where the windows of ``length`` bytes within texts start that hold an anchor at ``place``."""
+    text = np.searchsorted(offsets, place, side="right") - 1
+    change = np.zeros(int(offsets[-1]) + 1, np.int64)
+    np.add.at(change, np.maximum(offsets[text], place - (length - ANCHOR_BYTES)), 1)
+    np.add.at(change, np.minimum(place, offsets[text + 1] - length) + 1, -1)
+    return np.flatnonzero(np.cumsum(change) > 0)
+
+
+def window_hashes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of the ``length`` bytes from each place of ``at``."""
+    if not len(at):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
+    one, two = np.zeros(len(at), np.uint64), np.full(len(at), ODD)
+    for k in [*range(0, length - 8, 8), length - 8]:
+        one, two = mix(one * ODD + words[at + k]), mix(two * ODD + words[at + k])
+    return one, two
+
+
 def repeated_in_block(segments: np.ndarray, low: np.ndarray, high: np.ndarray,
                       order: np.ndarray, length: int) -> np.ndarray:
     """Which windows of a block of segments also start earlier.
@@ -101,7 +125,7 @@ def repeated_in_block(segments: np.ndarray, low: np.ndarray, high: np.ndarray,
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", block_segments: int = BLOCK_SEGMENTS) -> DataFrame:
     """Per row of ``docs``: id_col, n_bytes, n_removed, n_spans and ``kept`` (binary).
 
     Texts are compared as UTF-8 bytes and as they came, not after removals. NULL is empty.
@@ -126,9 +150,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     same = Window.partitionBy("anchor")
     (source.mapInArrow(find, "id long, version long, place int, anchor long")
      .withColumn("n", F.count("*").over(same)).where("n > 1")
-     .groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+     .groupBy("id", "version")
+     .agg(F.collect_set(F.when(F.col("n") <= block_segments, F.col("place"))).alias("places"),
+          F.collect_set(F.when(F.col("n") > block_segments, F.col("anchor"))).alias("common"))
      .write.parquet(f"{path}/places"))
     places = spark.read.parquet(f"{path}/places")
+    # Few: each has more than ``block_segments`` places in the corpus.
+    common = spark.sparkContext.broadcast(np.array(
+        [r[0] for r in places.select(F.explode("common")).distinct().collect()],
+        np.int64).view(np.uint64))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", 1 << 20):
@@ -136,24 +166,83 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
             lists = batch.column("places")
             row = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets)))
             place = lists.flatten().to_numpy()
-            # 0xFF stands for what lies outside of a text; UTF-8 never has it.
-            size = np.diff(offsets)[row]
-            at = place[:, None] + np.arange(-before, length)
-            inside = (at >= 0) & (at < size[:, None])
-            rows = np.where(inside, data[np.where(inside, at + offsets[row][:, None], 0)], 255)
-            rows = np.ascontiguousarray(rows.astype(np.uint8))
-            key = np.ascontiguousarray(rows[:, before:before + ANCHOR_BYTES]).view("<u8")
-            anchor = np.zeros(len(rows), np.uint64)
-            for k in range(key.shape[1]):
-                anchor = mix(anchor * ODD + key[:, k])
+            for k in range(0, len(row), BLOCK_SEGMENTS):
+                yield segments_at(batch, data, offsets, row[k:k + BLOCK_SEGMENTS],
+                                  place[k:k + BLOCK_SEGMENTS])
+
+    def segments_at(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, row: np.ndarray,
+                    place: np.ndarray) -> pa.RecordBatch:
+        # 0xFF stands for what lies outside of a text; UTF-8 never has it.
+        size = np.diff(offsets)[row]
+        at = place[:, None] + np.arange(-before, length)
+        inside = (at >= 0) & (at < size[:, None])
+        rows = np.where(inside, data[np.where(inside, at + offsets[row][:, None], 0)], 255)
+        rows = np.ascontiguousarray(rows.astype(np.uint8))
+        key = np.ascontiguousarray(rows[:, before:before + ANCHOR_BYTES]).view("<u8")
+        anchor = np.zeros(len(rows), np.uint64)
+        for k in range(key.shape[1]):
+            anchor = mix(anchor * ODD + key[:, k])
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
+             pa.array(place.astype(np.int32)), pa.array(size.astype(np.int32)),
+             pa.array(anchor.view(np.int64)),
+             pa.Array.from_buffers(pa.binary(), len(rows), [
+                 None, pa.py_buffer((np.arange(len(rows) + 1) * width).astype(np.int32)),
+                 pa.py_buffer(rows)])],
+            ["id", "version", "place", "size", "anchor", "segment"])
+
+    def windows(batches: Iterator[pa.RecordBatch], earliest: bool) -> Iterator[pa.RecordBatch]:
+        """The windows around common anchors; with ``earliest`` one row for each different one."""
+        for batch in bounded_slices(batches, "text", 1 << 20):
+            data, offsets = text_bytes(batch.column("text"))
+            place, hashes = anchors(data, offsets, length)
+            at = windows_around(place[np.isin(hashes, common.value)], offsets, length)
+            row = np.searchsorted(offsets, at, side="right") - 1
+            start = at - offsets[row]
+            one, two = window_hashes(data, at, length)
+            n = np.ones(len(row), np.int64)
+            if earliest and len(row):
+                ids = batch.column("id").fill_null(-2 ** 63).to_numpy()[row]
+                order = np.lexsort((start, batch.column("version").to_numpy()[row], ids, two, one))
+                row, start, one, two = (x[order] for x in (row, start, one, two))
+                first = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])))
+                n = np.diff(np.append(first, len(row)))
+                row, start, one, two = (x[first] for x in (row, start, one, two))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
-                 pa.array(place.astype(np.int32)), pa.array(size.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)),
-                 pa.Array.from_buffers(pa.binary(), len(rows), [
-                     None, pa.py_buffer((np.arange(len(rows) + 1) * width).astype(np.int32)),
-                     pa.py_buffer(rows)])],
-                ["id", "version", "place", "size", "anchor", "segment"])
+                [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(n),
+                 batch.column("id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
+                 pa.array(start)], ["h1", "h2", "n", "id", "version", "start"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Neighbouring windows of a text as one span, as far as they come together."""
+        for batch in batches:
+            ids, version, start = (batch.column(c) for c in ("id", "version", "start"))
+            own, at = ids.fill_null(-2 ** 63).to_numpy(), start.to_numpy()
+            text = version.to_numpy()
+            order = np.lexsort((at, text, own))
+            own, text, at = own[order], text[order], at[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (own[1:] != own[:-1]) | (text[1:] != text[:-1]) | (at[1:] > at[:-1] + 1)
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(at))[:len(first)] - 1
+            rows = pa.array(order[first])
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(rows), version.take(rows), pa.array(at[first]), pa.array(at[last] + length)],
+                ["id", "version", "start", "stop"])
+
+    def common_spans() -> DataFrame:
+        """The repeated windows around common anchors, as (id, version, start, stop)."""
+        schema = "h1 long, h2 long, n long, id long, version long, start long"
+        (source.mapInArrow(lambda batches: windows(batches, True), schema)
+         .groupBy("h1", "h2").agg(F.sum("n").alias("n"),
+                                  F.min(F.struct("id", "version", "start")).alias("first"))
+         .where("n > 1").select("h1", "h2", "first").write.parquet(f"{path}/earliest"))
+        earliest = spark.read.parquet(f"{path}/earliest")
+        return (source.mapInArrow(lambda batches: windows(batches, False), schema)
+                .join(earliest, ["h1", "h2"])
+                .where(F.struct("id", "version", "start") != F.col("first"))
+                .select("id", "version", "start")
+                .mapInArrow(joined, "id long, version long, start long, stop long"))
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(block: pa.Table) -> pa.RecordBatch:
@@ -181,7 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
             if not batch.num_rows:
                 continue
             held.append(batch)
-            if sum(b.num_rows for b in held) >= BLOCK_SEGMENTS:
+            if sum(b.num_rows for b in held) >= block_segments:
                 block = pa.Table.from_batches(held)
                 anchor = block.column("anchor").to_numpy()
                 whole = int(np.searchsorted(anchor, anchor[-1]))  # the last may go on
@@ -192,14 +281,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
             yield solve(pa.Table.from_batches(held))
 
     key = ["id", "version"]
-    spans = (source.join(places, (source.id.eqNullSafe(places.id))
-                         & (source.version == places.version))
+    spans = (source.join(places.where(F.size("places") > 0),
+                         (source.id.eqNullSafe(places.id)) & (source.version == places.version))
              .select(source.id, source.version, "text", "places")
              .mapInArrow(cut, "id long, version long, place int, size int, anchor long, "
                               "segment binary")
              .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(induce, "id long, version long, start long, stop long")
-             .groupBy(*key).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+             .mapInArrow(induce, "id long, version long, start long, stop long"))
+    if len(common.value):
+        spans = spans.unionByName(common_spans())
+    spans = spans.groupBy(*key).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     spans.write.parquet(f"{path}/spans")
     spans = spark.read.parquet(f"{path}/spans")
 

@@ -285,7 +285,11 @@ def test_personal_data_keeps_pattern_matches_and_adds_others(spark):
     assert all(not got[i].spans for i, _ in texts[151:])
 
 
-def test_repeated_substrings(spark, docs, rows):
+@pytest.mark.parametrize("block", [substrings.BLOCK_SEGMENTS, 3])
+def test_repeated_substrings(spark, docs, rows, block):
+    """Blocks of three segments leave most anchors to the aggregation."""
+    rows = rows + [(60, "a" * 3000), (61, "b" + "a" * 500)]
+    docs = docs.union(spark.createDataFrame(rows[-2:], SCHEMA))
     seen, want = set(), {}
     for doc_id, text in sorted(rows):
         data = (text or "").encode()
@@ -297,7 +301,7 @@ def test_repeated_substrings(spark, docs, rows):
             seen.add(part)
         kept = bytes(c for c, g in zip(data, gone) if not g)
         want[doc_id] = (len(data), len(data) - len(kept), hashlib.sha256(kept).hexdigest())
-    got = substrings.remove_repeats(docs).collect()
+    got = substrings.remove_repeats(docs, block_segments=block).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest())
             for r in got} == want
     assert substrings.remove_repeats(empty(spark)).count() == 0
