@@ -1,8 +1,8 @@
 """Ready-made corpus jobs: ``job(spark, root)`` reads the tables below ``root``.
 
-``root`` holds ``documents``, ``pages`` and ``benchmark`` as ``<name>.parquet``. Each job
-runs one operator over the whole table with its production settings and derives compact
-columns (counts, checksums) from the operator's real output.
+``root`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` as
+``<name>.parquet``. Each job runs one operator over the whole table with its production settings
+and derives compact columns (counts, checksums) from the operator's real output.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ FILE_END_ID = 2
 PACK_END_ID = 0
 SEQUENCE_TOKENS = 2048
 
+#: Documents scoring this or more count as good.
+QUALITY_SCORE = 0.3
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents", ["doc_id", "text"])
@@ -113,3 +116,36 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[number(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the word use of each language's sources differs: lang, source, part, item, value
+    and rank."""
+    from .divergence import audit_sources
+    return audit_sources(read_table(spark, root, "documents", ["text", "lang", "source"]))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is of good quality, and whether it is taken as such.
+
+    Learned from ``labels``; a fifth of the documents, chosen by a checksum of their id, is held
+    out of learning."""
+    from .additive import score_quality
+
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0,
+                          F.lit(False))
+    scores = score_quality(documents(spark, root),
+                           read_table(spark, root, "labels", ["doc_id", "quality"]),
+                           "quality", ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The centroid that each embedding belongs to, its squared distance, the clusters' summed
+    distances and the SHA-256 of the centroid's components."""
+    from .centroids import cluster_vectors
+    found = cluster_vectors(read_table(spark, root, "embeddings", ["vec_id", "embedding"]))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(centroid, 256).alias("centroid_sha256"))
