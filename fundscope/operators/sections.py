@@ -71,10 +71,11 @@ def _judge(section: Column, sym_pat: Column, cell_pat: Column) -> Column:
                     numbers.alias("numbers"), reason.alias("reason"))
 
 
-def judged_pages(pages: DataFrame) -> DataFrame:
+def judged_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Good pages with their judged sections (html dropped) and the first bad position.
 
-    Columns: page_id, fund_code, transaction_type, page, fetched_at, sections, first_bad.
+    Columns: page_id, fund_code, transaction_type, page, fetched_at, those named in ``keep``,
+    sections, first_bad.
     ``sections`` is an array of structs (quarter_text, year_text, symbols, counts,
     numbers, reason); ``first_bad`` is the 0-based index of the first bad section or
     NULL.
@@ -82,7 +83,7 @@ def judged_pages(pages: DataFrame) -> DataFrame:
     sym_pat = symbol_pattern(F.col("fund_code"))
     cell_pat = cell_pattern(F.col("transaction_type"))
     judged = (pages.where(is_good())
-              .select(*PAGE_COLS, "fetched_at",
+              .select(*PAGE_COLS, "fetched_at", *keep,
                       F.transform(sections_of(F.col("html")),
                                   lambda s: _judge(s, sym_pat, cell_pat)).alias("sections")))
     first = F.array_position(F.transform("sections", lambda s: s["reason"].isNotNull()),

@@ -16,25 +16,18 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.trades import valid_trades
 from ..operators import activity as act
-from ..operators.sections import kept_of, rejects_of
+from ..operators.pages import PAGES_PER_SIDE
+from ..operators.sections import judged_pages, kept_of, rejects_of
 from ..session import checkpoint_dir
 from ..sources import tables
-from ..sources.storage import TableStore, filesystem, rename
+from ..sources.ledger import FileLedger
+from ..sources.storage import TableStore
 from .crawl import LOAD_ACTIVITY_ROWS_CTE
 from .common import VALID_TRADES_CTE
 
 FACT_COLS = ["symbol", "share_change", "transaction_type", "quarter", "year", "fund_code"]
 
 
-def write_activity(spark: SparkSession, rows: DataFrame, store: TableStore) -> DataFrame:
-    """Number the rows, replace the activity table (an empty result keeps the old one)
-    and return what was written."""
-    _, path = store.replace(act.number_activity(rows), "activity")
-    if path is None:
-        return spark.createDataFrame([], schemas.ACTIVITY)
-    return spark.read.parquet(path)
-
-
 def load_activity(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Parse every stored fund's buy and sell pages into the typed trade fact.
 
@@ -52,8 +45,16 @@ def load_activity(spark: SparkSession, root: str, strict: bool = False) -> DataF
 def load_activity_from(spark: SparkSession, funds: DataFrame, pages: DataFrame,
                        store: TableStore, strict: bool = False) -> tuple[int, DataFrame]:
     """Parse once, write rejects and the numbered fact; returns (rows, fact)."""
+    return write_activity(spark, act.judged_to_load(funds, pages), store, strict)
+
+
+def write_activity(spark: SparkSession, judged: DataFrame, store: TableStore,
+                   strict: bool = False) -> tuple[int, DataFrame]:
+    """Write the rejected sections and the numbered fact of judged pages.
+
+    An empty fact keeps the old one. Returns (rows, fact)."""
     from ..operators.quality import constraint_report, require_no_violations
-    judged = act.judged_to_load(funds, pages).persist()
+    judged = judged.persist()
     try:
         if strict:
             require_no_violations(constraint_report({"activity": kept_of(judged)}))
@@ -75,65 +76,33 @@ FROM rows
 """
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised when a resumable load stops on request before finishing."""
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = filesystem(spark, path)
-    return bool(fs.exists(jpath))
-
+def resume_activity_load(spark: SparkSession, root: str, ledger: str | None = None,
+                         max_batches: int = 16, min_bytes: int = 64 << 20,
+                         stop_after: int | None = None) -> DataFrame:
+    """The activity load, restartable at any point with the same final table.
 
-def _commit(spark: SparkSession, staging: str, final: str) -> None:
-    fs, jstaging = filesystem(spark, staging)
-    rename(fs, jstaging, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final))
+    Pages are parsed in batches of input files, and each finished batch is committed to a
+    :class:`~fundscope.sources.ledger.FileLedger`. After a stop, the next run parses only what
+    is missing; after new pages arrived, only those. The activity table is then replaced, from
+    all batches together, exactly as :func:`load_activity` would write it.
 
+    ``ledger`` names the ledger's folder; by default it lies in the shared checkpoint folder,
+    under a name derived from ``root``. Take a new one after a change of the parsing rules. A
+    batch holds about ``min_bytes`` of files or, in large inputs, a ``max_batches``-th of what is
+    new. ``stop_after`` stops after that many batches, for drills.
+    """
+    name = hashlib.sha256(root.encode()).hexdigest()[:16]
+    batches = FileLedger(spark, ledger or f"{checkpoint_dir(spark)}/activity-ledger/{name}")
+    pages = tables.read_table(spark, root, "activity_pages", [
+        "page_id", "fund_code", "transaction_type", "page", "status", "fetched_at", "html"])
 
-def resume_activity_load(spark: SparkSession, root: str, n_batches: int = 8,
-                         run_id: str | None = None, stop_after: int | None = None
-                         ) -> DataFrame:
-    """The activity load, restartable at any point with the same final table.
+    def judge(part: DataFrame) -> DataFrame:
+        return judged_pages(part.where(F.col("page").between(0, PAGES_PER_SIDE - 1)),
+                            keep=("_file", "_modified"))
 
-    1. The pages to load (latest good fetch per request) are read once, split into
-       judged sections, and written bucketed into ``n_batches`` by a hash of page_id.
-    2. Each batch is parsed and its rows written to a staging folder, then renamed to
-       ``rows/batch=<b>``; that rename is the batch's durable commit. A restart skips
-       committed batches, and a half-written batch is only ever a staging folder.
-    3. Once every batch is committed, ids are assigned over all rows and the activity
-       table is replaced, exactly as :func:`load_activity` would write it.
-
-    Progress lives in the shared checkpoint folder under a run key derived from
-    ``root`` and ``n_batches`` (or ``run_id``), so a restarted job finds it.
-    ``stop_after`` stops after that many batches of this call, for drills.
-    """
-    key = run_id or hashlib.sha1(f"{root}|{n_batches}".encode()).hexdigest()[:16]
-    run = f"{checkpoint_dir(spark)}/resume_activity_load/{key}"
+    judged = batches.process(pages, judge, "page_id", max_batches, min_bytes, stop_after)
     funds = tables.stored_funds(spark, root)
-    pages = tables.activity_pages(spark, root)
-
-    staged = f"{run}/pages"
-    if not _exists(spark, staged):
-        todo = (act.judged_to_load(funds, pages)
-                .withColumn("batch", F.pmod(F.xxhash64("page_id"), F.lit(n_batches))))
-        tmp = f"{run}/_staging-pages-{uuid.uuid4().hex[:8]}"
-        todo.write.mode("errorifexists").partitionBy("batch").parquet(tmp)
-        _commit(spark, tmp, staged)
-
-    done = 0
-    for b in range(n_batches):
-        final = f"{run}/rows/batch={b}"
-        if _exists(spark, final):
-            continue
-        if stop_after is not None and done >= stop_after:
-            raise LoadInterrupted(f"stopped before batch {b} of {n_batches}")
-        batch_pages = spark.read.parquet(staged).where(F.col("batch") == b).drop("batch")
-        tmp = f"{run}/rows/_staging-{b}-{uuid.uuid4().hex[:8]}"
-        kept_of(batch_pages).write.mode("errorifexists").parquet(tmp)
-        _commit(spark, tmp, final)
-        done += 1
-
-    rows = spark.read.parquet(f"{run}/rows").drop("batch")
-    return write_activity(spark, rows, TableStore(spark))
+    return write_activity(spark, act.latest_judged(funds, judged), TableStore(spark))[1]
 
 
 def merge_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+PAGE_PARTITIONS_CONF = "spark.fundscope.pages.partitions"
+
 # The crawled pages and the tables an earlier load wrote.
 PAGE_TABLES = ("manager_pages", "index_pages", "activity_pages")
 STORED_TABLES = ("stored_funds", "stored_companies", "stored_activity")
@@ -43,28 +45,18 @@ def stored_companies(spark: SparkSession, root: str) -> DataFrame:
                       ["symbol", "name", "industry", "sub_industry"])
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan on ``key`` when its files give fewer splits than the
-    session has cores.
-
-    A large table arrives in many splits and is left alone; a small file with one row
-    group would otherwise be parsed by a single task. Partitioning on the page key with
-    the shuffle partition count also lines the pages up with later joins on that key.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    n = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, key)
-
-
 def activity_pages(spark: SparkSession, root: str, with_html: bool = True) -> DataFrame:
-    """Fetched activity pages; ``with_html=False`` leaves the page text unread."""
+    """Fetched activity pages; ``with_html=False`` leaves the page text unread.
+
+    Pages are worked on where they are read. If few files hold them all, the setting
+    ``spark.fundscope.pages.partitions`` deals them to that many tasks first, which shuffles
+    the page text."""
     cols = ["page_id", "fund_code", "transaction_type", "page", "url", "status", "fetched_at"]
     if not with_html:
         return read_table(spark, root, "activity_pages", cols)
-    return spread(read_table(spark, root, "activity_pages", cols + ["html"]), "page_id")
+    pages = read_table(spark, root, "activity_pages", cols + ["html"])
+    parts = spark.conf.get(PAGE_PARTITIONS_CONF, None)
+    return pages.repartition(int(parts), "page_id") if parts else pages
 
 
 def manager_pages(spark: SparkSession, root: str) -> DataFrame:

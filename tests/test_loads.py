@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fundscope import schemas
 from fundscope.plans import crawl, loads
 from fundscope.sources import tables
+from fundscope.sources.ledger import FileLedger, LoadInterrupted
 from fundscope.sources.fetch import FileTransport, HttpTransport, mirror_name
 from fundscope.sources.storage import TableStore
 
@@ -21,17 +24,58 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_resume_after_stops_equals_one_run(spark):
-    root = roots()[0]
-    full = _rows(loads.load_activity(spark, root))
-    run_id = "drill-" + os.urandom(4).hex()
-    for _ in range(3):
-        with pytest.raises(loads.LoadInterrupted):
-            loads.resume_activity_load(spark, root, n_batches=8, run_id=run_id, stop_after=2)
-    resumed = _rows(loads.resume_activity_load(spark, root, n_batches=8, run_id=run_id))
-    assert resumed == full
-    again = _rows(loads.resume_activity_load(spark, root, n_batches=8, run_id=run_id))
-    assert again == full
+def _committed(ledger):
+    """{file of a committed batch: its time of writing}"""
+    return {str(p): p.stat().st_mtime_ns for p in Path(ledger).glob("rows/batch=*/*.parquet")}
+
+
+def test_resume_keeps_finished_batches_and_takes_new_pages(spark, tmp_path):
+    """Pages arrive in three files; the load is stopped twice and run again after each delivery."""
+    source, root, ledger = roots()[0], str(tmp_path / "in"), str(tmp_path / "ledger")
+    pages = spark.read.parquet(f"{source}/activity_pages.parquet")
+    spark.read.parquet(f"{source}/stored_funds.parquet").write.parquet(f"{root}/stored_funds.parquet")
+
+    def deliver(part):
+        (pages.where(F.pmod("page_id", F.lit(3)) == part).coalesce(1)
+         .write.mode("append").parquet(f"{root}/activity_pages.parquet"))
+
+    def resume(**options):
+        return loads.resume_activity_load(spark, root, ledger, max_batches=4, min_bytes=1000,
+                                          **options)
+
+    deliver(0)
+    kept = {}
+    for _ in range(2):
+        with pytest.raises(LoadInterrupted):
+            resume(stop_after=1)
+        assert kept.items() < _committed(ledger).items()
+        kept = _committed(ledger)
+    first = _rows(resume())
+    assert first == _rows(loads.load_activity(spark, root))
+    assert kept.items() < _committed(ledger).items()
+    kept = _committed(ledger)
+    deliver(1)
+    deliver(2)
+    whole = _rows(resume())
+    assert whole == _rows(loads.load_activity(spark, root)) and len(whole) > len(first)
+    assert kept.items() < _committed(ledger).items()
+    kept = _committed(ledger)
+    assert _rows(resume()) == whole and _committed(ledger) == kept  # nothing left to parse
+
+
+def test_resume_drops_the_rows_of_replaced_files(spark, tmp_path):
+    """A file that is written again counts with its new rows alone."""
+    path, ledger = str(tmp_path / "t.parquet"), FileLedger(spark, str(tmp_path / "ledger"))
+
+    def rows():
+        table = spark.read.parquet(path)
+        return sorted(r.k for r in ledger.process(table, lambda df: df, "k", 3, 1).collect())
+
+    pd.DataFrame({"k": [1, 2, 3, 9]}).to_parquet(path)
+    assert rows() == [1, 2, 3, 9]
+    pd.DataFrame({"k": [4, 5]}).to_parquet(path)
+    os.utime(path, (2e9, 2e9))
+    assert rows() == [4, 5]
 
 
 def test_store_replace_append_and_empty(spark):
