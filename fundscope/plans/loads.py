@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from ..sources.storage import TableStore
 from .crawl import LOAD_ACTIVITY_ROWS_CTE
 from .common import VALID_TRADES_CTE
 
+if TYPE_CHECKING:
+    from ..sources.jdbc import DatabaseStore
+    Store = TableStore | DatabaseStore
+
 FACT_COLS = ["symbol", "share_change", "transaction_type", "quarter", "year", "fund_code"]
 
 
@@ -43,12 +48,12 @@ def load_activity(spark: SparkSession, root: str, strict: bool = False) -> DataF
 
 
 def load_activity_from(spark: SparkSession, funds: DataFrame, pages: DataFrame,
-                       store: TableStore, strict: bool = False) -> tuple[int, DataFrame]:
+                       store: Store, strict: bool = False) -> tuple[int, DataFrame]:
     """Parse once, write rejects and the numbered fact; returns (rows, fact)."""
     return write_activity(spark, act.judged_to_load(funds, pages), store, strict)
 
 
-def write_activity(spark: SparkSession, judged: DataFrame, store: TableStore,
+def write_activity(spark: SparkSession, judged: DataFrame, store: Store,
                    strict: bool = False) -> tuple[int, DataFrame]:
     """Write the rejected sections and the numbered fact of judged pages.
 
@@ -64,7 +69,7 @@ def write_activity(spark: SparkSession, judged: DataFrame, store: TableStore,
         judged.unpersist()
     if path is None:
         return 0, spark.createDataFrame([], schemas.ACTIVITY)
-    return n, spark.read.parquet(path)
+    return n, store.load(path)
 
 
 LOAD_ACTIVITY_SQL = f"""
@@ -186,20 +191,25 @@ def load_funds(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     With ``strict``, the declared limits (id up to 30 characters, fund up to 255, fund
     unique) are checked first and any violation stops the load before the replace.
     """
+    return write_funds(spark, root, TableStore(spark), strict)[1]
+
+
+def write_funds(spark: SparkSession, root: str, store: Store, strict: bool = False
+                ) -> tuple[int, DataFrame]:
+    """The steps of :func:`load_funds` with ``store`` as their target; returns (rows, funds)."""
     from ..operators.quality import constraint_report, require_no_violations
     funds, short = fund_listing(tables.manager_pages(spark, root))
     if strict:
         require_no_violations(constraint_report({"funds": funds}))
-    store = TableStore(spark)
-    _, path = store.replace(funds, "funds")
+    n, path = store.replace(funds, "funds")
     store.replace(short, "funds_short_rows", allow_empty=True)
     if path is None:
-        return spark.createDataFrame([], schemas.FUNDS)
-    written = spark.read.parquet(path)
+        return 0, spark.createDataFrame([], schemas.FUNDS)
+    written = store.load(path)
     repeats = (written.groupBy("fund").agg(F.count(F.lit(1)).alias("n_rows"))
                .where(F.col("n_rows") > 1))
     store.replace(repeats, "funds_name_repeats", allow_empty=True)
-    return written
+    return n, written
 
 
 def company_rows(pages: DataFrame) -> DataFrame:
@@ -213,23 +223,23 @@ def company_rows(pages: DataFrame) -> DataFrame:
     return recode_sectors(best).select("symbol", "name", "industry", "sub_industry")
 
 
-def append_companies(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
-    """Append the company rows of the index pages to ``companies``; returns the appended
-    rows."""
-    _, path = store.append(company_rows(tables.index_pages(spark, root)), "companies")
+def append_companies(spark: SparkSession, root: str, store: Store) -> tuple[int, DataFrame]:
+    """Append the company rows of the index pages to ``companies``; returns their number and
+    the appended rows."""
+    n, path = store.append(company_rows(tables.index_pages(spark, root)), "companies")
     if path is None:
-        return spark.createDataFrame([], schemas.COMPANIES)
-    return spark.read.parquet(path)
+        return 0, spark.createDataFrame([], schemas.COMPANIES)
+    return n, store.load(path)
 
 
 def load_companies(spark: SparkSession, root: str) -> DataFrame:
     """Index member pages to company rows, appended to the ``companies`` table.
 
     Existing rows stay (no dedupe against them); returns the appended rows."""
-    return append_companies(spark, root, TableStore(spark))
+    return append_companies(spark, root, TableStore(spark))[1]
 
 
-def create_tables(spark: SparkSession, store: TableStore | None = None) -> dict[str, bool]:
+def create_tables(spark: SparkSession, store: Store | None = None) -> dict[str, bool]:
     """Create the funds, companies and activity tables if missing; rows already stored
     stay. Returns which tables were created."""
     store = store or TableStore(spark)
@@ -243,7 +253,7 @@ def default_entry(spark: SparkSession, root: str) -> DataFrame:
     company dimension loaded from the index pages; returns the appended rows."""
     store = TableStore(spark)
     create_tables(spark, store)
-    return append_companies(spark, root, store)
+    return append_companies(spark, root, store)[1]
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
@@ -251,19 +261,40 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     the company list appended. An empty step keeps its table; later steps still run.
     Returns one row per step: table_name, rows_written, replaced."""
     store = TableStore(spark)
-    funds, short = fund_listing(tables.manager_pages(spark, root))
-    n_funds, _ = store.replace(funds, "funds")
-    store.replace(short, "funds_short_rows", allow_empty=True)
-    stored_funds = store.read("funds", schemas.FUNDS).select("fund", "id")
-    pages = tables.activity_pages(spark, root)
-    n_activity, _ = load_activity_from(spark, stored_funds, pages, store)
-    n_companies, _ = store.append(company_rows(tables.index_pages(spark, root)), "companies")
+    n_funds, _ = write_funds(spark, root, store)
+    n_activity, _ = activity_of_stored_funds(spark, root, store)
+    n_companies, _ = append_companies(spark, root, store)
     return spark.createDataFrame(
         [("funds", n_funds, n_funds > 0), ("activity", n_activity, n_activity > 0),
          ("companies", n_companies, False)],
         "table_name string, rows_written bigint, replaced boolean")
 
 
+def activity_of_stored_funds(spark: SparkSession, root: str, store: Store
+                             ) -> tuple[int, DataFrame]:
+    """Load the activity of the funds that ``store`` holds; returns (rows, fact)."""
+    funds = store.read("funds", schemas.FUNDS).select("fund", "id")
+    return load_activity_from(spark, funds, tables.activity_pages(spark, root), store)
+
+
+def refresh_database(spark: SparkSession, root: str, url: str | None = None,
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Run all three loads with a SQL database as their store.
+
+    Creates the tables companies, funds and activity if missing, appends the companies, replaces
+    the funds, and replaces the activity by that of the fund codes read back from the database.
+    A load without rows keeps its table. Rejected rows and sections go to tables beside them.
+    See :func:`fundscope.sources.jdbc.connection` for ``url`` and ``properties``. Returns the
+    activity table as the database has it."""
+    from ..sources import jdbc
+    store = jdbc.DatabaseStore(spark, *jdbc.connection(spark, url, properties))
+    create_tables(spark, store)
+    append_companies(spark, root, store)
+    write_funds(spark, root, store)
+    activity_of_stored_funds(spark, root, store)
+    return store.read("activity", schemas.ACTIVITY)
+
+
 def merge_funds(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the fresh listing into the stored funds by code.
 
@@ -299,20 +330,12 @@ def publish_jdbc(spark: SparkSession, root: str, url: str | None = None,
     """Publish the stored funds, companies and activity tables over JDBC.
 
     Each table replaces the database table ``funds``, ``companies`` or ``activity`` and
-    is read back and compared. ``url`` and ``properties`` (user, password, driver) come
-    from the caller or from the session settings ``spark.fundscope.jdbc.url`` /
-    ``spark.fundscope.jdbc.driver``; without either, an in-memory Derby database inside
-    this process is used. Returns table_name, rows_published, rows_read_back.
+    is read back and compared. See :func:`fundscope.sources.jdbc.connection` for ``url`` and
+    ``properties`` (user, password, driver). Returns table_name, rows_published,
+    rows_read_back.
     """
     from ..sources import jdbc
-    props = dict(properties or {})
-    url = url or spark.conf.get("spark.fundscope.jdbc.url", None)
-    if url is None:
-        url = jdbc.derby_memory_url(f"fundscope_{uuid.uuid4().hex[:8]}")
-        props.setdefault("driver", jdbc.DERBY_MEMORY_DRIVER)
-    driver = spark.conf.get("spark.fundscope.jdbc.driver", None)
-    if driver:
-        props.setdefault("driver", driver)
+    url, props = jdbc.connection(spark, url, properties, f"publish_{uuid.uuid4().hex[:8]}")
     frames = {"funds": tables.stored_funds(spark, root),
               "companies": tables.stored_companies(spark, root),
               "activity": tables.stored_activity(spark, root)}

@@ -109,6 +109,10 @@ class TableStore:
         """Add ``df``'s rows to the table (no dedupe against existing rows)."""
         return self._write(df, name, "-append", False, None)
 
+    def load(self, written: str) -> DataFrame:
+        """The rows of one version folder, as :meth:`replace` and :meth:`append` return it."""
+        return self.spark.read.parquet(written)
+
     def create(self, name: str, schema: StructType) -> bool:
         """Create an empty table if the name has no version yet; existing rows stay."""
         if self.exists(name):

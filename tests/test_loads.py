@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundscope import schemas
 from fundscope.plans import crawl, loads
-from fundscope.sources import tables
+from fundscope.sources import jdbc, tables
 from fundscope.sources.ledger import FileLedger, LoadInterrupted
 from fundscope.sources.fetch import FileTransport, HttpTransport, mirror_name
 from fundscope.sources.storage import TableStore
@@ -118,6 +118,7 @@ def test_refresh_all_reports_each_step(spark):
         assert report["activity"][0] == store.read("activity").count() > 0
         assert report["companies"] == (store.read("companies").count(), False)
         # Activity was loaded for the funds just written, not the stored fund table.
+        assert store.exists("funds_name_repeats")
         codes = {r.id for r in store.read("funds").collect()}
         assert {r.fund_code for r in store.read("activity").select("fund_code").distinct()
                 .collect()} <= codes
@@ -156,6 +157,44 @@ def test_publish_jdbc_round_trip(spark):
     assert got["activity"][0] == got["activity"][1] > 0
 
 
+def test_refresh_database_loads_the_codes_it_stores(spark):
+    root, url = roots()[0], jdbc.derby_memory_url("refresh_test")
+    options = {"url": url, "properties": {"driver": jdbc.DERBY_MEMORY_DRIVER}}
+    first = _rows(loads.refresh_database(spark, root, **options))
+    funds, _ = loads.fund_listing(tables.manager_pages(spark, root))
+    pages = tables.activity_pages(spark, root)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert first == _rows(loads.load_activity_from(spark, funds, pages, store)[1]) and first
+    assert _rows(loads.refresh_database(spark, root, **options)) == first
+
+    database = jdbc.DatabaseStore(spark, **options)
+    assert database.read("companies").count() == 2 * loads.load_companies(spark, root).count()
+    assert database.read("funds").count() == funds.count()
+    types = {f.name: (f.dataType.simpleString(), f.metadata.get("__CHAR_VARCHAR_TYPE_STRING"))
+             for f in database.read("activity").schema}
+    assert types["symbol"] == types["fund_code"] == ("string", "varchar(10)")
+    assert types["year"] == ("int", None) and types["share_change"] == ("bigint", None)
+
+
+def test_database_tables_widen_and_survive_empty_loads(spark):
+    store = jdbc.DatabaseStore(spark, jdbc.derby_memory_url("widen_test"),
+                               {"driver": jdbc.DERBY_MEMORY_DRIVER})
+
+    def company(symbol):
+        return spark.createDataFrame([(symbol, "Name", None, None)], schemas.COMPANIES)
+
+    assert store.create("companies", schemas.COMPANIES)
+    assert not store.create("companies", schemas.COMPANIES)
+    long_symbol = "S" * 25  # more than the declared 10 characters
+    for symbol in ("A", long_symbol, "A"):
+        store.append(company(symbol), "companies")
+    assert sorted(r.symbol for r in store.read("companies").collect()) == ["A", "A", long_symbol]
+    assert store.replace(company("A").limit(0), "companies") == (0, None)
+    assert store.append(company("A").limit(0), "companies") == (0, None)
+    assert store.read("companies").count() == 3
+    assert store.read("missing", schemas.FUNDS).count() == 0
+
+
 def test_fetch_pages_with_file_transport(spark):
     folder = tempfile.mkdtemp(prefix="mirror-")
     # A made-up two-page site mirror.
