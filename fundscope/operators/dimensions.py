@@ -70,6 +70,20 @@ def company_lookup(companies: DataFrame) -> DataFrame:
     return company_versions(companies).select("symbol", *VERSION_COLS)
 
 
+def merge_companies(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per symbol of two company tables that have one row per symbol each.
+
+    The fresh row counts as a whole, NULLs included, else the stored one. ``change`` is inserted
+    (fresh only), updated, unchanged or kept (stored only); NULL equals NULL."""
+    version = F.struct(*VERSION_COLS)
+    both = (fresh.select("symbol", version.alias("fresh"))
+            .join(stored.select("symbol", version.alias("stored")), "symbol", "full_outer"))
+    change = (F.when(F.col("stored").isNull(), "inserted").when(F.col("fresh").isNull(), "kept")
+              .when(F.col("fresh").eqNullSafe(F.col("stored")), "unchanged").otherwise("updated"))
+    return both.select("symbol", F.coalesce("fresh", "stored").alias("v"),
+                       change.alias("change")).select("symbol", "v.*", "change")
+
+
 def fund_dimension(funds: DataFrame) -> DataFrame:
     """One row per non-NULL id: smallest name, number of distinct names, row count."""
     return (funds.where(F.col("id").isNotNull())

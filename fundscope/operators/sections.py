@@ -22,12 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.spans import quote_column, split_literal, whole_number_text
+from ..functions.spans import between, quote_column, split_literal, whole_number_text
 from .pages import SECTION_MARKER, is_good
 
 HISTORY_LINK = "/m/hist/hist.php?f="
 HISTORY_TAIL = '" title="Holding/activity history'
 CELL_CLOSE = "</td>"
+PRICE_OPEN = '<td class="price">$'
+DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 PAGE_COLS = ["page_id", "fund_code", "transaction_type", "page"]
 
@@ -50,7 +52,17 @@ def cell_pattern(side: Column) -> Column:
                     F.lit('\\Q">\\E(.*?)\\Q' + CELL_CLOSE + "\\E"))
 
 
-def _judge(section: Column, sym_pat: Column, cell_pat: Column) -> Column:
+def _details(section: Column, cells: Column, symbols: Column) -> list[Column]:
+    """Action text and price of each symbol; no prices if their number differs."""
+    texts = F.transform(between(section, PRICE_OPEN, CELL_CLOSE),
+                        lambda t: F.replace(t, F.lit(","), F.lit("")))
+    prices = F.transform(texts, lambda t: F.when(t.rlike(DECIMAL), t.try_cast("double")))
+    n = F.size(symbols)
+    return [F.slice(F.filter(cells, lambda x, i: i % 2 == 0), 1, n).alias("actions"),
+            F.when(F.size(prices) == n, prices).alias("prices")]
+
+
+def _judge(section: Column, sym_pat: Column, cell_pat: Column, details: bool) -> Column:
     symbols = F.regexp_extract_all(section, sym_pat, F.lit(1))
     cells = F.regexp_extract_all(section, cell_pat, F.lit(1))
     counts = F.filter(cells, lambda x, i: i % 2 == 1)
@@ -68,24 +80,26 @@ def _judge(section: Column, sym_pat: Column, cell_pat: Column) -> Column:
               .when(bad_year, F.lit("bad_year")))
     return F.struct(quarter_text.alias("quarter_text"), year_text.alias("year_text"),
                     symbols.alias("symbols"), counts.alias("counts"),
-                    numbers.alias("numbers"), reason.alias("reason"))
+                    numbers.alias("numbers"), reason.alias("reason"),
+                    *(_details(section, cells, symbols) if details else []))
 
 
-def judged_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def judged_pages(pages: DataFrame, keep: tuple[str, ...] = (),
+                 details: bool = False) -> DataFrame:
     """Good pages with their judged sections (html dropped) and the first bad position.
 
     Columns: page_id, fund_code, transaction_type, page, fetched_at, those named in ``keep``,
     sections, first_bad.
     ``sections`` is an array of structs (quarter_text, year_text, symbols, counts,
     numbers, reason); ``first_bad`` is the 0-based index of the first bad section or
-    NULL.
+    NULL. With ``details`` they also hold actions and prices (see :func:`detailed_trades`).
     """
     sym_pat = symbol_pattern(F.col("fund_code"))
     cell_pat = cell_pattern(F.col("transaction_type"))
     judged = (pages.where(is_good())
               .select(*PAGE_COLS, "fetched_at", *keep,
                       F.transform(sections_of(F.col("html")),
-                                  lambda s: _judge(s, sym_pat, cell_pat)).alias("sections")))
+                                  lambda s: _judge(s, sym_pat, cell_pat, details)).alias("sections")))
     first = F.array_position(F.transform("sections", lambda s: s["reason"].isNotNull()),
                              F.lit(True))
     return judged.withColumn("first_bad",
@@ -142,8 +156,10 @@ def kept_trades(pages: DataFrame) -> DataFrame:
     return kept_of(judged_pages(pages))
 
 
-def kept_of(judged: DataFrame) -> DataFrame:
-    """Kept trade rows of already judged pages (see :func:`judged_pages`)."""
+def kept_of(judged: DataFrame, details: bool = False) -> DataFrame:
+    """Kept trade rows of already judged pages (see :func:`judged_pages`); ``details`` adds the
+    action text and the price."""
+    more = {"action_text": "actions", "price": "prices"} if details else {}
     n_kept = F.coalesce(F.col("first_bad"), F.size("sections"))
     kept = judged.select(*PAGE_COLS, F.posexplode(F.slice("sections", 1, n_kept))
                          .alias("section_pos", "s"))
@@ -151,9 +167,33 @@ def kept_of(judged: DataFrame) -> DataFrame:
         *PAGE_COLS, "section_pos",
         F.col("s.quarter_text").cast("int").alias("quarter"),
         F.col("s.year_text").cast("int").alias("year"),
+        *[F.col(f"s.{field}").alias(field) for field in more.values()],
         F.posexplode(F.arrays_zip(F.col("s.symbols").alias("symbol"),
                                   F.col("s.numbers").alias("share_change")))
         .alias("row_pos", "p"))
     return pairs.select(*PAGE_COLS, F.col("section_pos").cast("int"),
                         F.col("row_pos").cast("int"), "p.symbol", "p.share_change",
-                        "quarter", "year")
+                        "quarter", "year",
+                        *[F.get(field, F.col("row_pos")).alias(name)
+                          for name, field in more.items()])
+
+
+def detailed_trades(rows: DataFrame) -> DataFrame:
+    """Kept trade rows with what the page says besides the share count.
+
+    From ``action_text`` (such as ``Add 12.5%``) come ``action``, its first word, and
+    ``change_pct``, the change relative to the holding before the trade. ``value`` is shares
+    times price. ``held_after`` is the holding after the trade, worked out from the percentage;
+    NULL where the page doesn't tell it."""
+    shares = F.abs(F.col("share_change")).cast("double")
+    percent = F.replace(F.regexp_extract("action_text", r"([+-]?[0-9][0-9,]*\.?[0-9]*)\s*%", 1),
+                        F.lit(","), F.lit(""))
+    before = shares * 100 / F.nullif("change_pct", F.lit(0.0))
+    held = (F.when(F.col("action") == "Buy", shares)
+            .when(F.col("action") == "Add", before + shares)
+            .when(F.col("action").isin("Reduce", "Sell"), before - shares))
+    return (rows.withColumn("action", F.nullif(F.regexp_extract("action_text", r"\S+", 0),
+                                               F.lit("")))
+            .withColumn("change_pct", percent.try_cast("double"))
+            .withColumn("value", shares * F.col("price"))
+            .withColumn("held_after", held).drop("action_text"))

@@ -110,6 +110,68 @@ def resume_activity_load(spark: SparkSession, root: str, ledger: str | None = No
     return write_activity(spark, act.latest_judged(funds, judged), TableStore(spark))[1]
 
 
+def load_trade_details(spark: SparkSession, root: str) -> DataFrame:
+    """The activity load with all that a page says about a trade, as ``activity_details``.
+
+    Rows and ids are those of :func:`load_activity`; see
+    :func:`fundscope.operators.sections.detailed_trades` for the further columns."""
+    rows = act.detailed_activity(tables.stored_funds(spark, root),
+                                 tables.activity_pages(spark, root))
+    store = TableStore(spark)
+    _, path = store.replace(rows, "activity_details")
+    return spark.createDataFrame([], rows.schema) if path is None else store.load(path)
+
+
+def reconcile_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The trades that a reload of the activity pages would add, drop or revise."""
+    fresh = act.activity_rows(tables.stored_funds(spark, root),
+                              tables.activity_pages(spark, root))
+    return act.reconcile(valid_trades(tables.stored_activity(spark, root)), fresh)
+
+
+RECONCILE_ACTIVITY_SQL = f"""
+WITH {LOAD_ACTIVITY_ROWS_CTE}, {VALID_TRADES_CTE},
+f AS (SELECT fund_code, transaction_type, year, quarter, symbol, count(*) AS n,
+             sum(abs(share_change)) AS shares, list_sort(list(abs(share_change))) AS each
+      FROM rows GROUP BY ALL),
+s AS (SELECT fund_code, transaction_type, year, quarter, symbol, count(*) AS n,
+             sum(shares) AS shares, list_sort(list(shares)) AS each
+      FROM valid SEMI JOIN f USING (fund_code, transaction_type, year, quarter) GROUP BY ALL)
+SELECT fund_code, transaction_type, year, quarter, symbol, coalesce(s.n, 0) AS stored_rows,
+       coalesce(f.n, 0) AS fresh_rows, CAST(coalesce(s.shares, 0) AS BIGINT) AS stored_shares,
+       CAST(coalesce(f.shares, 0) AS BIGINT) AS fresh_shares,
+       CASE WHEN s.n IS NULL THEN 'added' WHEN f.n IS NULL THEN 'dropped' ELSE 'revised' END
+         AS change
+FROM f FULL JOIN s USING (fund_code, transaction_type, year, quarter, symbol)
+WHERE f.each IS DISTINCT FROM s.each
+"""
+
+
+def merge_companies(spark: SparkSession, root: str, lists: list[DataFrame] | None = None
+                    ) -> DataFrame:
+    """Bring the stored company table up to date with the index lists.
+
+    ``lists`` are the indexes' member tables, by priority, each with its own column names (see
+    :func:`fundscope.operators.listing.combine_lists`); by default those of the index pages.
+    Companies that left the indexes are kept. Replaces ``companies`` by one row per symbol and
+    returns it with ``change``: inserted, updated, unchanged or kept."""
+    from ..operators import dimensions
+    from ..operators import listing as ls
+    if lists is None:
+        latest = ls.latest_good_per(tables.index_pages(spark, root), "source_rank")
+        checkpoint_dir(spark)
+        lists = ls.member_lists(ls.promote_header(ls.index_table_rows(latest)).checkpoint())
+    stored = dimensions.company_lookup(tables.stored_companies(spark, root))
+    fresh = (best_companies(ls.combine_lists(lists)) if lists
+             else spark.createDataFrame([], schemas.COMPANIES))
+    store = TableStore(spark)
+    _, path = store.replace(dimensions.merge_companies(fresh, stored), "companies_merge",
+                            allow_empty=True)
+    merged = store.load(path)
+    store.replace(merged.drop("change"), "companies")
+    return merged
+
+
 def merge_activity(spark: SparkSession, root: str) -> DataFrame:
     """Upsert a fresh parse of the activity pages into the stored trades by slice.
 
@@ -214,10 +276,15 @@ def write_funds(spark: SparkSession, root: str, store: Store, strict: bool = Fal
 
 def company_rows(pages: DataFrame) -> DataFrame:
     """Index member pages to one company row per symbol with recoded sectors."""
+    from .listing import index_member_rows
+    return best_companies(index_member_rows(pages))
+
+
+def best_companies(members: DataFrame) -> DataFrame:
+    """One row per symbol of the index lists' member rows, from the first list that has it."""
     from ..operators.dimensions import recode_sectors
     from ..operators.listing import first_per_symbol
-    from .listing import index_member_rows
-    rows = index_member_rows(pages).where(F.col("symbol").isNotNull())
+    rows = members.where(F.col("symbol").isNotNull())
     best = first_per_symbol(rows.select("symbol", "name", "industry", "sub_industry",
                                         "source_rank", "row_pos"))
     return recode_sectors(best).select("symbol", "name", "industry", "sub_industry")
