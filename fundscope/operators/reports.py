@@ -25,14 +25,14 @@ from .dimensions import fund_names
 QUARTER_KEYS = ("year", "quarter")
 
 
-def _rank_within(df: DataFrame, keys: list[str], order: list, k: int | None,
+def rank_within(df: DataFrame, keys: list[str], order: list, k: int | None,
                  name: str = "rank") -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     ranked = df.withColumn(name, F.row_number().over(w))
     return ranked.where(F.col(name) <= k) if k is not None else ranked
 
 
-def _top_k(df: DataFrame, order: list, k: int) -> DataFrame:
+def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
     """Global top-k: a TakeOrderedAndProject, then ranks over the k survivors only."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -48,7 +48,7 @@ def top_funds(trades: DataFrame, funds: DataFrame, k: int = 20) -> DataFrame:
 
     ``funds`` is the raw fund table (id, fund); only the k winners' names are looked
     up, through a broadcast of the k codes."""
-    top = _top_k(fund_totals(trades), [F.desc("total_shares"), F.asc("fund_code")], k)
+    top = top_k(fund_totals(trades), [F.desc("total_shares"), F.asc("fund_code")], k)
     return (top.join(fund_names(funds, top), "fund_code", "left")
             .select(F.col("rank").cast("int"), "fund_code", "fund", "total_shares"))
 
@@ -57,7 +57,7 @@ def top_symbols(trades: DataFrame, k: int = 20) -> DataFrame:
     """The k symbols with the most shares traded, with the number of funds trading each."""
     per_symbol = trades.groupBy("symbol").agg(
         F.sum("shares").alias("total_shares"), F.count_distinct("fund_code").alias("n_funds"))
-    top = _top_k(per_symbol, [F.desc("total_shares"), F.asc("symbol")], k)
+    top = top_k(per_symbol, [F.desc("total_shares"), F.asc("symbol")], k)
     return top.select(F.col("rank").cast("int"), "symbol", "total_shares", "n_funds")
 
 
@@ -251,7 +251,7 @@ def symbol_quarter_sides(trades: DataFrame) -> DataFrame:
 def crowded_trades(trades: DataFrame, k: int = 10) -> DataFrame:
     """Per quarter, the k symbols with the most net-buying funds (ties by symbol)."""
     _, counts = symbol_quarter_sides(trades)
-    ranked = _rank_within(counts.where(F.col("n_buyers") > 0), list(QUARTER_KEYS),
+    ranked = rank_within(counts.where(F.col("n_buyers") > 0), list(QUARTER_KEYS),
                           [F.desc("n_buyers"), F.asc("symbol")], k)
     return ranked.select("year", "quarter", F.col("rank").cast("int"), "symbol", "n_buyers")
 
@@ -279,7 +279,7 @@ def quarterly_fund_rank(trades: DataFrame, funds: DataFrame, k: int = 20) -> Dat
     """Per quarter, the k funds with the most shares traded. ``funds`` is the raw fund
     table; names are looked up for the ranked codes only (k per quarter)."""
     per = trades.groupBy(*QUARTER_KEYS, "fund_code").agg(F.sum("shares").alias("total_shares"))
-    ranked = _rank_within(per, list(QUARTER_KEYS),
+    ranked = rank_within(per, list(QUARTER_KEYS),
                           [F.desc("total_shares"), F.asc("fund_code")], k)
     return (ranked.join(fund_names(funds, ranked), "fund_code", "left")
             .select("year", "quarter", F.col("rank").cast("int"), "fund_code", "fund",
@@ -292,7 +292,7 @@ def top_investors(trades: DataFrame, symbols: list[str] | None = None,
     if symbols is not None:
         trades = trades.where(F.col("symbol").isin(list(symbols)))
     per = trades.groupBy("symbol", "fund_code").agg(F.sum("shares").alias("total_shares"))
-    ranked = _rank_within(per, ["symbol"], [F.desc("total_shares"), F.asc("fund_code")], k)
+    ranked = rank_within(per, ["symbol"], [F.desc("total_shares"), F.asc("fund_code")], k)
     return ranked.select("symbol", F.col("rank").cast("int"), "fund_code", "total_shares")
 
 
@@ -307,7 +307,7 @@ def top_investor_timeline(trades: DataFrame, symbols: list[str] | None = None,
     per_quarter = trades.groupBy("symbol", "fund_code", *QUARTER_KEYS).agg(*side_sums())
     totals = (per_quarter.groupBy("symbol", "fund_code")
               .agg(F.sum(F.col("bought") + F.col("sold")).alias("total_shares")))
-    top = _rank_within(totals, ["symbol"], [F.desc("total_shares"), F.asc("fund_code")], k)
+    top = rank_within(totals, ["symbol"], [F.desc("total_shares"), F.asc("fund_code")], k)
     return per_quarter.join(top.select("symbol", "fund_code"), ["symbol", "fund_code"],
                             "left_semi")
 
@@ -351,7 +351,7 @@ def fund_industry_focus(trades: DataFrame, companies: DataFrame) -> DataFrame:
     per = (with_company(trades, companies)
            .groupBy("fund_code", "industry").agg(F.sum("shares").alias("total_shares")))
     fund_total = F.sum("total_shares").over(Window.partitionBy("fund_code"))
-    ranked = _rank_within(per, ["fund_code"],
+    ranked = rank_within(per, ["fund_code"],
                           [F.desc("total_shares"), F.asc_nulls_last("industry")], None)
     return ranked.select(
         "fund_code", "industry", "total_shares",
@@ -364,7 +364,7 @@ def sub_industry_leaders(trades: DataFrame, companies: DataFrame, k: int = 3) ->
     per = (with_company(trades, companies)
            .groupBy("industry", "sub_industry", "fund_code")
            .agg(F.sum("shares").alias("total_shares")))
-    ranked = _rank_within(per, ["industry", "sub_industry"],
+    ranked = rank_within(per, ["industry", "sub_industry"],
                           [F.desc("total_shares"), F.asc("fund_code")], k)
     return ranked.select("industry", "sub_industry", F.col("rank").cast("int"),
                          "fund_code", "total_shares")

@@ -220,3 +220,41 @@ def fetch_and_store(spark: SparkSession, requests: DataFrame, transport,
     _, path = TableStore(spark).replace(fetch_pages(requests, transport, concurrency), table,
                                         allow_empty=True)
     return spark.read.parquet(path)
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How far back each fund's loaded trades are complete, and what cuts off older ones."""
+    from ..operators.activity import history_gaps as gaps
+    return gaps(tables.stored_funds(spark, root), tables.activity_pages(spark, root))
+
+
+HISTORY_GAPS_SQL = f"""
+WITH {_JUDGED_CTE},
+sides AS (SELECT DISTINCT id AS fund_code, t AS transaction_type, CAST(g AS INTEGER) AS page
+          FROM stored_funds, unnest(['buy', 'sell']) AS s(t), range(5) AS r(g)
+          WHERE id IS NOT NULL),
+latest AS (SELECT fund_code, transaction_type, page,
+                  arg_max(page_id, (fetched_at, page_id)) AS page_id FROM p GROUP BY ALL),
+steps AS (  -- every section, and the end of every page
+  SELECT s.*, j.section_pos AS pos, j.reason IS NOT NULL AS bad, NULL AS gap, body
+  FROM sides AS s JOIN latest USING (fund_code, transaction_type, page)
+  JOIN judged AS j USING (page_id)
+  UNION ALL
+  SELECT s.*, 1000000, false,
+         CASE WHEN l.page_id IS NULL THEN 'missing_page'
+              WHEN page = 4 AND EXISTS (SELECT 1 FROM judged AS j WHERE j.page_id = l.page_id)
+              THEN 'page_limit' END, NULL
+  FROM sides AS s LEFT JOIN latest AS l USING (fund_code, transaction_type, page)),
+gaps AS (SELECT fund_code, transaction_type,
+                min((page, pos, coalesce(gap, 'bad_section'))) FILTER (WHERE bad OR gap IS NOT NULL)
+                  AS first
+         FROM steps GROUP BY ALL),
+oldest AS (
+  SELECT fund_code, transaction_type,
+         min(CAST(substr(body, 16, 4) AS INTEGER) * 4 + CAST(substr(body, 2, 1) AS INTEGER) - 1) AS q
+  FROM steps JOIN gaps USING (fund_code, transaction_type)
+  WHERE body IS NOT NULL AND (first IS NULL OR (page, pos) < (first[1], first[2])) GROUP BY ALL)
+SELECT fund_code, transaction_type, first[3] AS gap, CAST(q // 4 AS INTEGER) AS oldest_year,
+       CAST(q % 4 + 1 AS INTEGER) AS oldest_quarter
+FROM gaps LEFT JOIN oldest USING (fund_code, transaction_type)
+"""

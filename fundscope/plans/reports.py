@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import charts
 from ..operators import reports as ops
+from ..session import scratch_path
 from ..sources import tables
 from .common import (COMPANY_VERSION_CTE, FUND_NAMES_CTE, VALID_TRADES_CTE, companies, names,
                      trades)
@@ -496,3 +498,35 @@ SELECT symbol, total_shares, n_funds,
        CASE WHEN total_shares > 0 THEN top_shares / total_shares END AS top_fraction
 FROM f
 """
+
+
+def chart_data(spark: SparkSession, root: str, fund_codes: list[str] | None = None,
+               symbols: list[str] | None = None) -> DataFrame:
+    """The data behind all charts, for chosen funds and stocks (all by default).
+
+    The trades are read once: what the charts share is stored first."""
+    path = scratch_path(spark, "charts")
+    charts.quarter_sums(trades(spark, root)).write.parquet(path)
+    return charts.chart_data(spark.read.parquet(path), companies(spark, root), fund_codes, symbols)
+
+
+CHART_DATA_SQL = f"""
+WITH {VALID_TRADES_CTE}, {COMPANY_VERSION_CTE},
+v AS (SELECT *, CASE WHEN transaction_type = 'buy' THEN shares ELSE 0 END AS b,
+             CASE WHEN transaction_type = 'sell' THEN shares ELSE 0 END AS s FROM valid),
+investors AS (SELECT symbol, fund_code FROM v GROUP BY symbol, fund_code QUALIFY row_number() OVER (
+                PARTITION BY symbol ORDER BY sum(shares) DESC, fund_code) <= 3),
+top AS (SELECT fund_code FROM v GROUP BY ALL ORDER BY sum(shares) DESC, fund_code LIMIT 20),
+rows AS (
+  SELECT 'fund_quarters' AS chart, NULL AS panel, fund_code AS series, year, quarter, b, s FROM v
+  UNION ALL
+  SELECT 'industries', industry, sub_industry, NULL, NULL, b, s FROM v LEFT JOIN cv USING (symbol)
+  UNION ALL
+  SELECT 'top_investors', symbol, fund_code, year, quarter, b, s
+  FROM v SEMI JOIN investors USING (symbol, fund_code)
+  UNION ALL
+  SELECT 'top_funds', NULL, fund_code, NULL, NULL, b, s FROM v SEMI JOIN top USING (fund_code))
+SELECT chart, panel, series, year, quarter, CAST(sum(b) AS BIGINT) AS bought,
+       CAST(sum(s) AS BIGINT) AS sold
+FROM rows GROUP BY chart, panel, series, year, quarter
+"""

@@ -37,6 +37,7 @@ CASES = [
     (jobs.orphan_trades, jobs.ORPHAN_TRADES_SQL),
     (jobs.sector_rotation, jobs.SECTOR_ROTATION_SQL),
     (jobs.symbol_concentration, jobs.SYMBOL_CONCENTRATION_SQL),
+    (jobs.chart_data, jobs.CHART_DATA_SQL),
 ]
 
 
