@@ -11,10 +11,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .reports import fund_quarter_net, with_company
+from ..functions.trades import quarter_index
+from .ids import assign_ids
+from .reports import company_sums, fund_quarter_net
 
 UNKNOWN_SECTOR = "(unknown)"
 
@@ -25,7 +28,7 @@ def sector_mix(trades: DataFrame, companies: DataFrame) -> tuple[DataFrame, list
     The sector list is the distinct sectors of the company lookup plus one for symbols
     without a sector: a small, bounded set that the pivot needs up front, read from the
     lookup rather than from the trades."""
-    per = (with_company(trades, companies)
+    per = (company_sums(trades, companies, "fund_code")
            .withColumn("sector", F.coalesce("industry", F.lit(UNKNOWN_SECTOR)))
            .groupBy("fund_code", "sector").agg(F.sum("shares").alias("s")))
     known = companies.select(F.coalesce("industry", F.lit(UNKNOWN_SECTOR)).alias("sector"))
@@ -67,7 +70,8 @@ def fund_style_clusters(trades: DataFrame, companies: DataFrame, k: int = 5,
 
 def direction_features(trades: DataFrame) -> DataFrame:
     """One row per fund, symbol and traded quarter with features known at that quarter
-    and the label: whether the pair's next traded quarter is a net buy."""
+    and the label: whether the pair's next traded quarter is a net buy. Rows whose next
+    quarter bought as much as it sold have no direction to learn and are left out."""
     net = fund_quarter_net(trades, ("fund_code", "symbol"))
     pair = Window.partitionBy("fund_code", "symbol").orderBy("qidx")
     past = pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,7 +87,8 @@ def direction_features(trades: DataFrame) -> DataFrame:
             .withColumn("next_qidx", F.lead("qidx").over(pair))
             .withColumn("next_net", F.lead("net_shares").over(pair))
             .withColumn("label", F.when(F.col("next_net").isNotNull(),
-                                        (F.col("next_net") > 0).cast("double"))))
+                                        (F.col("next_net") > 0).cast("double")))
+            .where("next_net IS NULL OR next_net <> 0"))
 
 
 DIRECTION_FEATURES = ["buy_now", "buy_rate", "n_seen", "log_size", "crowd_buy", "fund_buy"]
@@ -94,24 +99,27 @@ def next_quarter_direction(trades: DataFrame, train_fraction: float = 0.8) -> Da
 
     Rows whose next quarter falls in the first ``train_fraction`` of the calendar
     quarters train a logistic regression; later labelled rows are the held-out test;
-    each pair's last quarter (no next trade yet) gets a forecast.
+    each pair's last quarter (no next trade yet) gets a forecast. Without rows to train on,
+    every pair is expected to go on as it did.
     """
     feats = direction_features(trades)
-    bounds = feats.agg(F.min("qidx").alias("lo"), F.max("qidx").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        cutoff = 0
-    else:
-        cutoff = bounds.lo + int((bounds.hi - bounds.lo) * train_fraction)
+    low, high = trades.agg(F.min(quarter_index()), F.max(quarter_index())).first()
+    cutoff = 0 if low is None else low + int((high - low) * train_fraction)
     split = (F.when(F.col("label").isNull(), F.lit("forecast"))
              .when(F.col("next_qidx") <= cutoff, F.lit("train"))
              .otherwise(F.lit("test")))
     data = VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="features").transform(
         feats.withColumn("split", split)).checkpoint(eager=True)
     train = data.where(F.col("split") == "train").persist()
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
-                               regParam=0.01).fit(train)
+    if train.isEmpty():
+        scored = (data.withColumn("prediction", F.col("buy_now"))
+                  .withColumn("probability", F.array(1 - F.col("buy_rate"), F.col("buy_rate"))))
+        p_buy = F.col("probability")[1]
+    else:
+        scored = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
+                                    regParam=0.01).fit(train).transform(data)
+        p_buy = vector_to_array("probability")[1]
     train.unpersist()
-    scored = model.transform(data)
     return scored.select(
         "fund_code", "symbol",
         F.floor(F.col("qidx") / 4).cast("int").alias("year"),
@@ -120,7 +128,7 @@ def next_quarter_direction(trades: DataFrame, train_fraction: float = 0.8) -> Da
         F.when(F.col("label") == 1.0, "buy").when(F.col("label") == 0.0, "sell")
         .alias("actual"),
         F.when(F.col("prediction") == 1.0, "buy").otherwise("sell").alias("predicted"),
-        vector_to_array("probability")[1].alias("p_buy"))
+        p_buy.alias("p_buy"))
 
 
 def symbol_sector_scores(trades: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -173,3 +181,41 @@ def symbol_sector_backfill(trades: DataFrame, companies: DataFrame,
     return (targets.join(preds, "symbol", "left")
             .select("symbol", "split", F.col("industry").alias("predicted_industry"),
                     "confidence", "actual"))
+
+
+def stock_suggestions(trades: DataFrame, lists: DataFrame, k: int = 10, rank: int = 16,
+                      seed: int = 5) -> DataFrame:
+    """The ``k`` stocks that suit each list of stocks best, without those already on it.
+
+    ``lists`` has ``owner`` and ``symbol``. Funds teach the taste: a fund prefers the stocks it
+    bought, the more so the more quarters it bought them in. A factorisation of these preferences
+    gives funds and stocks a few traits each; every list is fitted along as one more buyer. A
+    list without any known stock gets no suggestions. Returns owner, rank, symbol and score."""
+    bought = (trades.where(F.col("transaction_type") == "buy")
+              .groupBy("fund_code", "symbol")
+              .agg(F.count_distinct(quarter_index()).cast("float").alias("weight")))
+    symbols = assign_ids(bought.select("symbol").distinct(), ["symbol"], "item")
+    owned = lists.select("owner", "symbol").distinct().withColumn("weight", F.lit(1.0))
+    buyers = (bought.select(F.lit(False).alias("asks"), F.col("fund_code").alias("buyer"),
+                            "symbol", "weight")
+              .unionByName(owned.select(F.lit(True).alias("asks"), F.col("owner").alias("buyer"),
+                                        "symbol", "weight")))
+    users = assign_ids(buyers.select("asks", "buyer").distinct(), ["asks", "buyer"], "user")
+    ratings = (buyers.join(symbols, "symbol").join(users, ["asks", "buyer"])
+               .select(F.col("user").cast("int"), F.col("item").cast("int"), "weight", "asks")
+               .checkpoint())
+    asking = ratings.where("asks").select("user", "item")
+    if asking.isEmpty():
+        return trades.sparkSession.createDataFrame(
+            [], "owner string, rank int, symbol string, score float")
+    model = ALS(rank=rank, maxIter=10, regParam=0.1, alpha=10.0, implicitPrefs=True, seed=seed,
+                userCol="user", itemCol="item", ratingCol="weight").fit(ratings)
+    longest = asking.groupBy("user").count().agg(F.max("count")).first()[0]
+    found = (model.recommendForUserSubset(asking.select("user").distinct(), k + longest)
+             .select("user", F.inline("recommendations"))
+             .join(asking, ["user", "item"], "left_anti"))
+    order = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .join(symbols, "item").join(users.where("asks"), "user")
+            .select(F.col("buyer").alias("owner"), "rank", "symbol",
+                    F.col("rating").alias("score")))

@@ -47,6 +47,27 @@ def page_status_split(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["page_id"]))
 
 
+#: Places of repeated rows that are sent to every task; more are joined by a shuffle.
+BROADCAST_COPIES = 1_000_000
+
+
+def without_copies(pages: DataFrame) -> DataFrame:
+    """One row for each page_id; rows with the same one are equal.
+
+    Only ids and places in files are compared. The page text stays where it is read, as only the
+    few surplus rows are looked up there. Pages that come from no file are compared as a whole."""
+    if not pages.inputFiles():
+        return pages.dropDuplicates(["page_id"])
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    places = pages.select("page_id", place.alias("place"))
+    repeated = (places.groupBy("page_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+                .where("n > 1"))
+    surplus = places.join(repeated, "page_id").where("place <> first").select("place")
+    if surplus.count() <= BROADCAST_COPIES:
+        surplus = F.broadcast(surplus)
+    return (pages.withColumn("place", place).join(surplus, "place", "left_anti").drop("place"))
+
+
 def request_grid(codes: DataFrame, sides=SIDES, pages: int = PAGES_PER_SIDE) -> DataFrame:
     """Every code x side x page 0..pages-1, by exploding a literal grid (no join)."""
     grid = F.array(*[F.struct(F.lit(s).alias("transaction_type"), F.lit(p).alias("page"))

@@ -322,10 +322,18 @@ def with_company(trades: DataFrame, companies: DataFrame) -> DataFrame:
     return trades.join(companies, "symbol", "left")
 
 
+def company_sums(trades: DataFrame, companies: DataFrame, *keys: str) -> DataFrame:
+    """Shares summed per symbol and ``keys``, with the symbol's company.
+
+    Summing first leaves the join one row per key instead of one per trade."""
+    sums = trades.groupBy("symbol", *keys).agg(F.sum("shares").alias("shares"))
+    return with_company(sums, companies)
+
+
 def industry_activity(trades: DataFrame, companies: DataFrame) -> DataFrame:
     """Buying and selling per sector and sub-industry, with distinct funds; unmatched
     symbols form the NULL group."""
-    return (with_company(trades, companies)
+    return (company_sums(trades, companies, "fund_code", "transaction_type")
             .groupBy("industry", "sub_industry")
             .agg(*side_sums(), F.count_distinct("fund_code").alias("n_funds"))
             .select("industry", "sub_industry", "bought", "sold",
@@ -335,7 +343,7 @@ def industry_activity(trades: DataFrame, companies: DataFrame) -> DataFrame:
 def sector_quarter_trend(trades: DataFrame, companies: DataFrame) -> DataFrame:
     """Shares and funds per sector and quarter, and the sector's share of the quarter's
     shares."""
-    per = (with_company(trades, companies)
+    per = (company_sums(trades, companies, "fund_code", *QUARTER_KEYS)
            .groupBy("industry", *QUARTER_KEYS)
            .agg(F.sum("shares").alias("total_shares"),
                 F.count_distinct("fund_code").alias("n_funds")))
@@ -348,7 +356,7 @@ def sector_quarter_trend(trades: DataFrame, companies: DataFrame) -> DataFrame:
 def fund_industry_focus(trades: DataFrame, companies: DataFrame) -> DataFrame:
     """Shares per fund and sector, the fraction of the fund's total and the rank within the
     fund."""
-    per = (with_company(trades, companies)
+    per = (company_sums(trades, companies, "fund_code")
            .groupBy("fund_code", "industry").agg(F.sum("shares").alias("total_shares")))
     fund_total = F.sum("total_shares").over(Window.partitionBy("fund_code"))
     ranked = rank_within(per, ["fund_code"],
@@ -361,7 +369,7 @@ def fund_industry_focus(trades: DataFrame, companies: DataFrame) -> DataFrame:
 
 def sub_industry_leaders(trades: DataFrame, companies: DataFrame, k: int = 3) -> DataFrame:
     """The k funds trading the most shares in each sector and sub-industry."""
-    per = (with_company(trades, companies)
+    per = (company_sums(trades, companies, "fund_code")
            .groupBy("industry", "sub_industry", "fund_code")
            .agg(F.sum("shares").alias("total_shares")))
     ranked = rank_within(per, ["industry", "sub_industry"],
@@ -421,7 +429,7 @@ def sector_rotation(trades: DataFrame, companies: DataFrame) -> DataFrame:
     so they run on that one partitioning. A fund holds at most quarters x sectors rows
     here, however many trades it made.
     """
-    per = (with_company(trades, companies)
+    per = (company_sums(trades, companies, "fund_code", *QUARTER_KEYS)
            .withColumn("qidx", quarter_index())
            .groupBy("fund_code", "qidx", "industry").agg(F.sum("shares").alias("s"))
            .repartition("fund_code"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.spans import between, quote_column, split_literal, whole_number_text
-from .pages import SECTION_MARKER, is_good
+from .pages import SECTION_MARKER, is_good, without_copies
 
 HISTORY_LINK = "/m/hist/hist.php?f="
 HISTORY_TAIL = '" title="Holding/activity history'
@@ -108,7 +108,7 @@ def judged_pages(pages: DataFrame, keep: tuple[str, ...] = (),
 
 def activity_sections(pages: DataFrame) -> DataFrame:
     """One row per section of each good page (repeated fetch rows counted once)."""
-    good = pages.where(is_good()).select(*PAGE_COLS, "html").dropDuplicates(["page_id"])
+    good = without_copies(pages.where(is_good()).select(*PAGE_COLS, "html"))
     return good.select(*PAGE_COLS, F.posexplode(sections_of(F.col("html")))
                        .alias("section_pos", "body")).select(
         *PAGE_COLS, "section_pos",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import graph, learning, similarity, sketches
 from .common import VALID_TRADES_CTE, companies, trades
@@ -102,3 +103,17 @@ def next_quarter_direction(spark: SparkSession, root: str) -> DataFrame:
 def symbol_sector_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Likely sector of traded symbols missing a sector, from the funds trading them."""
     return learning.symbol_sector_backfill(trades(spark, root), companies(spark, root))
+
+
+def stock_suggestions(spark: SparkSession, root: str, symbols: list[str] | None = None,
+                      k: int = 10) -> DataFrame:
+    """The k stocks that best suit someone who holds ``symbols``, and how many funds bought them.
+
+    By default the list is that of the five stocks that most funds bought."""
+    bought = trades(spark, root).where("transaction_type = 'buy'")
+    n_funds = bought.groupBy("symbol").agg(F.count_distinct("fund_code").alias("n_funds"))
+    if symbols is None:
+        symbols = [r.symbol for r in n_funds.orderBy(F.desc("n_funds"), "symbol").limit(5).collect()]
+    held = spark.createDataFrame([("", s) for s in symbols], "owner string, symbol string")
+    return (learning.stock_suggestions(bought, held, k).join(n_funds, "symbol")
+            .select("rank", "symbol", "score", "n_funds"))

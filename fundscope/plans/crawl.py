@@ -18,7 +18,7 @@ def page_status_split(spark: SparkSession, root: str) -> DataFrame:
     pages = tables.activity_pages(spark, root)
     split = pg.page_status_split(pages)
     store = TableStore(spark)
-    ok_pages = (pages.where(pg.is_good()).dropDuplicates(["page_id"])
+    ok_pages = (pg.without_copies(pages.where(pg.is_good()))
                 .withColumn("outcome", F.lit("ok")))
     store.replace(ok_pages, "pages_ok", allow_empty=True)
     store.replace(split.where(F.col("outcome") != "ok"), "pages_failed", allow_empty=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -223,3 +224,34 @@ def test_sector_backfill_held_out_accuracy(spark):
     backfill = {r.symbol: r.predicted_industry for r in out if r.split == "backfill"}
     right = sum(backfill[s] == next(v for v in sectors if v[:3] == s[1:4]) for s in backfill)
     assert backfill and right >= 0.9 * len(backfill)
+
+
+def hits_of(suggested, hidden):
+    return sum(s in hidden[owner] for owner, symbols in suggested.items() for s in symbols)
+
+
+def test_suggestions_beat_the_most_popular_stocks(spark):
+    """Made-up funds of four tastes; each owner shows half of the stocks of one taste."""
+    rnd = random.Random(12)
+    stocks = {t: [f"{t}{i}" for i in range(20)] for t in "ABCD"}
+    rows = [(f"F{k}", s, 100, "buy", q, 2022) for k in range(80)
+            for s in rnd.sample(stocks["AAAABCD"[k % 7]], 12) for q in (1, 2)]
+    trades = valid_trades(_trades_frame(spark, rows))
+    shown = {t: stocks[t][:10] for t in "BCD"}
+    hidden = {t: set(stocks[t][10:]) for t in "BCD"}
+    lists = [(t, s) for t, held in shown.items() for s in held] + [("odd", "unknown stock")]
+    suggested = {}
+    for r in learning.stock_suggestions(
+            trades, spark.createDataFrame(lists, "owner string, symbol string"), k=5).collect():
+        suggested.setdefault(r.owner, []).append(r.symbol)
+        assert r.symbol not in shown[r.owner]
+    assert {t: len(s) for t, s in suggested.items()} == {"B": 5, "C": 5, "D": 5}
+    popular = [s for s, _ in Counter(r[1] for r in rows).most_common(5)]
+    assert hits_of(suggested, hidden) >= 13 > hits_of({t: popular for t in "BCD"}, hidden)
+
+
+def test_learning_without_trades(spark):
+    nothing = valid_trades(_trades_frame(spark, []))
+    lists = spark.createDataFrame([("me", "A")], "owner string, symbol string")
+    assert learning.next_quarter_direction(nothing).count() == 0
+    assert learning.stock_suggestions(nothing, lists).count() == 0

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from fundscope.operators import activity as act
 from fundscope.operators import sections as sec
-from fundscope.plans import loads, reports
+from fundscope.operators.pages import without_copies
+from fundscope.plans import crawl, loads, reports
 from fundscope.sources import tables
 
 from .conftest import roots
@@ -56,3 +57,33 @@ def test_page_rules_do_not_depend_on_partitioning(spark):
             == _rows(act.activity_rows(funds.repartition(3), shuffled)))
     index = tables.index_pages(spark, root)
     assert (_rows(loads.company_rows(index)) == _rows(loads.company_rows(index.repartition(5))))
+
+
+def test_no_exchange_carries_page_text(spark):
+    root = roots()[0]
+    pages = tables.activity_pages(spark, root)
+    formatted = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(
+        "formatted")
+    for df in (without_copies(pages), crawl.activity_sections(spark, root),
+               crawl.page_status_split(spark, root),
+               act.activity_rows(tables.stored_funds(spark, root), pages)):
+        text = df._jdf.queryExecution().explainString(formatted)
+        exchanges = [part for part in text.split("\n\n") if ") Exchange\n" in part]
+        assert exchanges and not any("html#" in part for part in exchanges)
+
+
+def test_repeated_pages_count_once(spark, tmp_path):
+    path = str(tmp_path / "pages")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, None)], "page_id long, html string")
+    rows.union(rows).repartition(3).write.parquet(path)
+    assert sorted(map(tuple, without_copies(spark.read.parquet(path)).collect())) == [
+        (1, "a"), (2, "b"), (3, None)]
+
+
+def test_sector_reports_sum_before_the_join(spark):
+    root = roots()[0]
+    for job in (reports.industry_activity, reports.sector_quarter_trend,
+                reports.fund_industry_focus, reports.sub_industry_leaders, reports.sector_rotation):
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        at = next(k for k, line in enumerate(plan) if "Join LeftOuter" in line)
+        assert ":- Aggregate" in plan[at + 1], job.__name__
