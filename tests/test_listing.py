@@ -272,3 +272,11 @@ def test_listing_round_trip(spark):
                                   "html string")
     got = [(r.id, r.fund) for r in ls.fund_rows(pages).orderBy("row_pos").collect()]
     assert got == funds
+
+
+def test_a_cell_has_the_text_and_links_of_the_tables_inside_it():
+    page = ('<table><tr><td>A<table><tr><td>B <a href="x?m=1">C</a></td></tr></table>D</td>'
+            '<td>E</td></tr></table>')
+    assert ht.table_grid(page, 0) == [["AB CD", "E"]]
+    assert ht.table_grid(page, 1) == [["B C"]]
+    assert ht.link_rows(page) == [("C", "x?m=1", "E", None, 2), ("C", "x?m=1", None, None, 1)]
