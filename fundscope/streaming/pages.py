@@ -1,8 +1,8 @@
 """Streaming loads over fetched pages, as they arrive.
 
 * The activity stream parses each micro-batch of activity pages where it was read and
-  logs three things per batch: the good fetches (request key and fetch time), their kept
-  trade rows, and their rejected sections. The current trade table is the rows of the
+  logs four things per batch: the good fetches (request key and fetch time), their kept
+  trade rows, their rejected sections and their totals per quarter. The current trade table is the rows of the
   latest good fetch per request, chosen by ``fetched_at`` then page_id -- so a fetch
   that arrives after a newer one of the same page changes nothing, and a repeated
   delivery adds nothing.
@@ -52,6 +52,12 @@ ROW_LOG = StructType([
     StructField("quarter", IntegerType()), StructField("year", IntegerType()),
     StructField("batch_id", IntegerType())])
 
+TOTALS_LOG = StructType([
+    StructField("page_id", LongType()), StructField("fund_code", StringType()),
+    StructField("year", IntegerType()), StructField("quarter", IntegerType()),
+    StructField("bought", LongType()), StructField("sold", LongType()),
+    StructField("n_trades", LongType()), StructField("batch_id", IntegerType())])
+
 REQUEST = ["fund_code", "transaction_type", "page"]
 
 
@@ -73,6 +79,7 @@ def run_activity_stream(spark: SparkSession, root: str, name: str = "activity",
         log.write(judged.select("page_id", *REQUEST, "fetched_at"), "fetches", batch_id)
         log.write(kept_of(judged), "rows", batch_id)
         log.write(rejects_of(judged), "rejects", batch_id)
+        log.write(page_totals(judged), "totals", batch_id)
         judged.unpersist()
 
     stream = read_stream(spark, root, "activity_pages", ACTIVITY_PAGES)
@@ -80,16 +87,29 @@ def run_activity_stream(spark: SparkSession, root: str, name: str = "activity",
     return log
 
 
-def current_activity_rows(log: BatchLog, root: str) -> DataFrame:
-    """Rows of the latest good fetch of each stored fund's requests, from the stream's log.
+def page_totals(judged: DataFrame) -> DataFrame:
+    """Shares bought and sold and trades of each page and quarter."""
+    rows = kept_of(judged).withColumn("shares", F.abs("share_change"))
+    # A page delivered twice has its rows twice here; they are equal, so one of each counts.
+    rows = rows.dropDuplicates(["page_id", "section_pos", "row_pos"])
+    return (rows.groupBy("page_id", "fund_code", "year", "quarter")
+            .agg(*side_sums(), F.count(F.lit(1)).alias("n_trades")))
+
+
+def current_pages(log: BatchLog, root: str) -> DataFrame:
+    """page_id of the latest good fetch of each stored fund's requests, from the stream's log.
 
     The log has the pages of all funds, so a fund that is stored later gets its earlier ones."""
     codes = stored_fund_codes(tables.stored_funds(log.spark, root))
-    latest = (log.read("fetches", FETCH_LOG).join(codes, "fund_code", "left_semi")
-              .groupBy(*REQUEST)
-              .agg(F.max_by("page_id", latest_first()).alias("page_id")))
+    return (log.read("fetches", FETCH_LOG).join(codes, "fund_code", "left_semi")
+            .groupBy(*REQUEST)
+            .agg(F.max_by("page_id", latest_first()).alias("page_id")).select("page_id"))
+
+
+def current_activity_rows(log: BatchLog, root: str) -> DataFrame:
+    """Trade rows of the current pages."""
     rows = log.read("rows", ROW_LOG).drop("batch_id")
-    return (rows.join(latest.select("page_id"), "page_id")
+    return (rows.join(current_pages(log, root), "page_id")
             .dropDuplicates(["page_id", "section_pos", "row_pos"]))
 
 
@@ -103,12 +123,15 @@ def stream_activity_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Shares bought and sold and trades per fund and quarter over the current trade
-    rows of the activity stream; rows of a superseded fetch no longer count."""
+    """Shares bought and sold and trades per fund and quarter, over each request's latest page.
+
+    Every page is summed once, when it arrives; what is left here is to add up the sums of the
+    current pages, so those of a superseded fetch no longer count."""
     log = run_activity_stream(spark, root)  # the same pages are parsed once for both jobs
-    rows = current_activity_rows(log, root).withColumn("shares", F.abs("share_change"))
-    return (rows.groupBy("fund_code", "year", "quarter")
-            .agg(*side_sums(), F.count(F.lit(1)).alias("n_trades")))
+    totals = (log.read("totals", TOTALS_LOG).drop("batch_id")
+              .dropDuplicates(["page_id", "year", "quarter"]))
+    return (totals.join(current_pages(log, root), "page_id").groupBy("fund_code", "year", "quarter")
+            .agg(*[F.sum(c).alias(c) for c in ("bought", "sold", "n_trades")]))
 
 
 # ---------------------------------------------------------------------------------------
