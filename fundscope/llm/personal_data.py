@@ -26,16 +26,22 @@ from pyspark.sql import functions as F
 from .arrays import bounded_slices, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # A match can only begin where a run of digits does; saying so keeps long runs cheap.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: The field is fitted on the passages of this many documents at most, those with the least
-#: hash of their text.
+#: The field is fitted on passages of this many different documents at most, those with the
+#: least hash of their text, and on at most ``FIT_PASSAGES`` of their passages, chosen likewise.
+#: Of each passage it sees the first ``PASSAGE_CHARS`` characters then.
 FIT_DOCUMENTS = 2_000
+FIT_PASSAGES = 20_000
+PASSAGE_CHARS = 300
 MAX_TOKENS = 16  # of an entity
+MAX_CHARS = 100  # of an entity that the field adds
 MARGIN = 4.0  # an added entity must beat leaving it out by this much (log odds)
 
 _PASSAGE = re.compile(r"(?:\S{0,80}[0-9@]\S{0,80}[ \t]?)+")
@@ -49,15 +55,37 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of e-mail addresses: a name, an @ and a host with a dot.
+
+    Names are read backwards from each @, so a long run of letters costs its length once."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > done and text[start - 1] in _NAME:
+            start -= 1
+        host = _HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+        done = host.end() if host else at + 1
+        at = text.find("@", done)
+
+
+def is_byte(digits: str) -> bool:
+    """Whether a number written in digits is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all pattern matches that pass their check, sorted."""
-    out = []
+    out = [(start, KINDS.index("email"), end) for start, end in emails(text)]
     for k, kind in enumerate(KINDS):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "email" or kind == "phone" and "+" not in text:
             continue
         for m in PATTERNS[kind].finditer(text):
             digits = "".join(_DIGIT.findall(m[0]))
-            if (kind == "email" or kind == "ip" and all(int(p) <= 255 for p in m[0].split("."))
+            if (kind == "ip" and all(map(is_byte, m[0].split(".")))
                     or kind == "card" and 12 <= len(digits) <= 19 and passes_luhn(digits)
                     or kind == "phone" and 9 <= len(digits) <= 15):
                 out.append((m.start(), k, m.end()))
@@ -95,6 +123,8 @@ class SemiCrf:
                 continue
             for j in range(i, min(i + MAX_TOKENS, len(tokens))):
                 end = tokens[j][1]
+                if end - start > MAX_CHARS:
+                    break
                 if text[end - 1].isalnum() and (
                         "@" in text[start:end] or sum(map(str.isdigit, text[start:end])) >= 4):
                     features = span_features(text, start, end)
@@ -175,23 +205,41 @@ def rewritten(text: str, spans: list[tuple[int, int, int]]) -> tuple[str, set]:
     return out + text[at:], entities
 
 
-def fit(texts: list[str], rounds: int = 3) -> SemiCrf:
-    """Fit the field on the passages of ``texts``, labelled by the patterns."""
+def fit(passages: list[str], rounds: int = 3) -> SemiCrf:
+    """Fit the field on passages, labelled by the patterns."""
     model, examples = SemiCrf(), {}
-    for text in texts:
-        for m in _PASSAGE.finditer(text):
-            passage = m[0][:300]
-            spans = pattern_spans(passage)
-            examples[passage] = {(a, k, b) for a, k, b in spans}
-            if spans:
-                other, entities = rewritten(passage, spans)
-                examples[other] = entities
+    for passage in passages:
+        spans = pattern_spans(passage)
+        examples[passage] = {(a, k, b) for a, k, b in spans}
+        if spans:
+            other, entities = rewritten(passage, spans)
+            examples[other] = entities
     for turn in range(rounds):
         for passage, entities in sorted(examples.items()):
             model.learn(passage, entities, 0.3 / (1 + turn))
     return model
 
 
+def fit_sample(docs: DataFrame, text: str, documents: int) -> list[str]:
+    """Passages to fit on. Documents are chosen by the hash of their text alone, so what reaches
+    the driver is bounded by the parameters, however many or long the documents are."""
+    some = docs.where(F.rlike(text, F.lit("[0-9@]"))).select(
+        F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    least = [r[0] for r in some.select("hash").distinct().orderBy("hash").limit(documents).collect()]
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {m[0][:PASSAGE_CHARS] for own in batch.column("text").to_pylist()
+                     for m in _PASSAGE.finditer(own)}
+            yield pa.RecordBatch.from_pydict({"passage": pa.array(sorted(found), pa.string())})
+
+    if not least:
+        return []
+    return [r[0] for r in some.where(F.col("hash") <= least[-1]).select("text")
+            .mapInArrow(passages, "passage string").distinct()
+            .orderBy(F.xxhash64("passage"), "passage").limit(FIT_PASSAGES).collect()]
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                        fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
     """id_col, base and spans of every row of ``docs``.
@@ -199,11 +247,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     Both are arrays of (kind, start, end) in code points, the end exclusive, sorted by start
     and then kind: ``base`` has the patterns' matches, ``spans`` also what the field adds
     where no pattern matched. NULL and empty texts have none; equal rows get equal answers."""
-    some = F.rlike(text, F.lit("[0-9@]"))
-    sample = (docs.where(some).orderBy(F.xxhash64(text)).select(text)
-              .limit(fit_documents))
     model = docs.sparkSession.sparkContext.broadcast(
-        dict(fit([r[0] for r in sample.collect()]).weights))
+        dict(fit(fit_sample(docs, text, fit_documents)).weights))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = SemiCrf()
@@ -217,14 +262,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
             for row in np.flatnonzero(np.diff(seen)).tolist():
                 own = batch.column("text")[row].as_py()
                 found = pattern_spans(own)
-                added = []
+                added, blank, done = [], [], 0
+                for a, _, b in found:  # what a pattern has found is not decoded again
+                    if b > done:
+                        a = max(a, done)
+                        blank += [own[done:a], " " * (b - a)]
+                        done = b
+                left = "".join([*blank, own[done:]])
                 for m in _PASSAGE.finditer(own):
                     at, end = m.span()
-                    taken = [s for s in found if s[0] < end and s[2] > at]
-                    rest = m[0]
-                    for a, _, b in taken:  # what a pattern has found is not decoded again
-                        a, b = max(a, at) - at, min(b, end) - at
-                        rest = rest[:a] + " " * (b - a) + rest[b:]
+                    rest = left[at:end]
                     if sum(map(str.isdigit, rest)) >= 4 or "@" in rest:
                         added += [(a + at, k, b + at) for a, k, b in field.decode(rest, MARGIN)
                                   if "  " not in rest[a:b]]

@@ -8,6 +8,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -347,3 +348,46 @@ def test_text_that_every_page_of_a_host_repeats_is_dropped(spark):
     texts = {r.page_id: r.text for r in got}
     assert all(texts[k] == f"Text {k} of the page.\nSame {k % 2} here." for k in range(8))
     assert all(len(texts[20 + k].split("\n")) == 4 for k in range(6))  # copies keep their text
+
+
+def spans_by_plain_patterns(text):
+    """The fixed patterns as such, leftmost and not overlapping within a kind."""
+    def digits(s):
+        return re.sub("[^0-9]", "", s)
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+               lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+",
+                 lambda s: 12 <= len(digits(s)) <= 19 and personal_data.passes_luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15)}
+    return sorted((m.start(), k, m.end()) for k, kind in enumerate(personal_data.KINDS)
+                  for m in re.finditer(plain[kind][0], text) if plain[kind][1](m[0]))
+
+
+def test_patterns_find_what_plain_patterns_find():
+    rng = random.Random(2)
+    for alphabet in ("a_@.b-", "0123456789. +-", "12.", "a1@.+ ()", "é@x.1"):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=rng.randrange(30)))
+            assert personal_data.pattern_spans(text) == spans_by_plain_patterns(text), text
+
+
+@pytest.mark.parametrize("text", ["1" * 10 ** 6 + ".1.1.1", "a" * 10 ** 6, "a." * 10 ** 5 + "@",
+                                  "1 " * 10 ** 4, "a@b.cd 10.0.0.1 " * 20_000])
+def test_personal_data_in_very_long_texts(spark, text):
+    """Made-up texts of up to a million characters; the time grows with their length alone."""
+    docs = spark.createDataFrame([(1, text), (1, text), (2, None)], SCHEMA)
+    start = time.perf_counter()
+    got = personal_data.find_personal_data(docs).collect()
+    assert time.perf_counter() - start < 60
+    assert sorted(len(r.base) for r in got) == [0, *[len(personal_data.pattern_spans(text))] * 2]
+
+
+def test_fitting_takes_few_passages_to_the_driver(spark):
+    """However the rows are spread, the sample is the same; repeated rows count once."""
+    texts = [(k % 300, f"call {k % 300} now or write to u{k % 300}@mail.example.com") for k in range(900)]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    samples = [personal_data.fit_sample(docs.repartition(n), "text", 50) for n in (1, 7)]
+    assert samples[0] == samples[1] and 50 <= len(samples[0]) <= 100
