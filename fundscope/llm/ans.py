@@ -131,16 +131,48 @@ def decode_ids(segment: dict) -> np.ndarray:
     return ids
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, bounds: list[int]) -> DataFrame:
+    """(shard, doc_id, wide, ids) of every document: its ids as bytes, two for each id or, if
+    ``wide``, four. ``bounds`` are the doc_ids at which a new shard begins."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, starts = TokenEncoder.shared(tokenizer), np.array(bounds, np.int64)
+        for batch in bounded_slices(batches, "text"):
+            ids, offsets = encoder.encode(batch.column("text"))
+            ended = np.insert(ids, offsets[1:], end_id)
+            ends = offsets + np.arange(batch.num_rows + 1)
+            wide = bool(ended.max() > 0xFFFF)
+            ended = ended.astype("<u4" if wide else "<u2")
+            doc_id = batch.column("doc_id")
+            shard = np.searchsorted(starts, doc_id.fill_null(-1 << 63).to_numpy(), side="right")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard.astype(np.int32)), doc_id, pa.array([wide] * batch.num_rows),
+                 pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                     None, pa.py_buffer((ends * ended.itemsize).astype(np.int32)),
+                     pa.py_buffer(ended)])],
+                ["shard", "doc_id", "wide", "ids"])
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text"))
+            .mapInArrow(encode, "shard int, doc_id long, wide boolean, ids binary"))
+
+
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
+                 shards: int | None = None) -> None:
     """Write the token folder of ``docs`` (``doc_id``, ``text``) to the new folder ``path``.
 
     ``tokenizer`` is the path of a vocabulary file that every worker can read. Each
     document ends with ``end_id``; a NULL or empty text is that id alone, rows with equal
-    ``doc_id`` are all kept, and rows without one come first. Range partitioning on
-    ``doc_id`` puts the shards in order; a task holds one segment at a time, or one text.
+    ``doc_id`` are all kept, and rows without one come first. Texts are encoded where they are
+    read; their ids are then dealt to ``shards`` tasks (by default as many as a shuffle has) by
+    ranges of ``doc_id``. A task holds one segment at a time, or one text.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TokenEncoder.shared(tokenizer), TaskContext.get().partitionId()
+    spark = docs.sparkSession
+    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    inner = [k / shards for k in range(1, shards)]
+    numbers = docs.select(F.col("doc_id").cast("long"))
+    bounds = sorted({int(x) for x in numbers.approxQuantile("doc_id", inner, 0.25 / shards)})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
         doc_ids, lengths, parts, start, segment = [], [], [], 0, 0
 
         def close() -> pa.RecordBatch:
@@ -150,12 +182,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
             return pa.RecordBatch.from_pylist([row], SEGMENT_ARROW)
 
         held = 0
-        for batch in bounded_slices(batches, "text"):
-            ids, offsets = encoder.encode(batch.column("text"))
-            ends = offsets[1:] + np.arange(1, batch.num_rows + 1)
-            ended = np.insert(ids, offsets[1:], end_id).astype(np.uint32)
-            for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                part = ended[ends[k - 1] if k else 0:ends[k]]
+        for batch in batches:
+            for doc_id, wide, ids in zip(*(batch.column(c).to_pylist()
+                                           for c in ("doc_id", "wide", "ids"))):
+                part = np.frombuffer(ids, "<u4" if wide else "<u2").astype(np.uint32)
                 if held and held + len(part) > SEGMENT_TOKENS:
                     yield close()
                     start, segment, held = start + held, segment + 1, 0
@@ -167,9 +197,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
         if held:
             yield close()
 
-    (docs.select(F.col("doc_id").cast("long"), "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, SEGMENT_SCHEMA).write.parquet(path))
+    (encode_documents(docs, tokenizer, end_id, bounds).repartitionById(shards, F.col("shard"))
+     .drop("shard").sortWithinPartitions("doc_id")
+     .mapInArrow(pack, SEGMENT_SCHEMA).write.parquet(path))
 
 
 SEGMENT_ARROW = pa.schema([
