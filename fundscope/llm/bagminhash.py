@@ -11,12 +11,18 @@ document still needs, so most shingles take part in two or three rounds only.
 
 *Candidates.* Components are banded, and documents that share a band meet in a bucket.
 
+*Profiles.* Before any text is sent, pairs are compared by profile: the number of shingles and
+one byte of each component. Numbers of shingles further apart than the threshold allows rule a
+pair out for certain. So does an agreement of five standard deviations less than a pair at the
+threshold has; that loses about one such pair in three million.
+
 *Links.* Exact copies are one candidate. In a bucket, every text is compared with one hub, the
 least id, and then with a second one unless both are linked already. What is still apart then
 is compared with all members of its buckets, so a chain of links is
 found whole, while a large group of copies costs its size and not its square. That last step
 works on blocks of texts: a task indexes one block's shingles and counts each text of another
-block against it, so no text is sent once for every pair.
+block against it, so no text is sent once for every pair. Only texts whose profile has a
+plausible partner in the bucket take part.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 #: Characters in a block of texts that one task compares with another block.
 BLOCK_CHARS = 4_000_000
+#: Profiles in a block that one task compares with another block.
+BLOCK_PROFILES = 4096
 
 
 def shingle_weights(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,11 +90,13 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_text
 
 
 def band_keys(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """id, copy (hashes that equal texts share) and the keys of the signature's bands."""
+    """id, copy (hashes that equal texts share), the keys of the signature's bands and the
+    profile: the number of shingles and a byte of each component."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text"):
             n = batch.num_rows
-            best = signatures(*shingle_weights(batch.column("text"), size), n, bands * rows)
+            text, shingle, weight = shingle_weights(batch.column("text"), size)
+            best = signatures(text, shingle, weight, n, bands * rows)
             key = np.tile(np.arange(bands, dtype=np.uint64), (n, 1))
             for r in range(rows):
                 key = mix(key * ODD + best.view(np.uint64).reshape(n, bands, rows)[:, :, r])
@@ -95,12 +105,46 @@ def band_keys(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("h1"), batch.column("h2"),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                          pa.array(key[some].reshape(-1).view(np.int64)))],
-                ["id", "h1", "h2", "bands"])
+                                          pa.array(key[some].reshape(-1).view(np.int64))),
+                 pa.array(np.bincount(text, weight, n).astype(np.int64)),
+                 pa.Array.from_buffers(pa.binary(), n, [
+                     None, pa.py_buffer((np.arange(n + 1) * bands * rows).astype(np.int32)),
+                     pa.py_buffer(mix(best.view(np.uint64)).astype(np.uint8))])],
+                ["id", "h1", "h2", "bands", "total", "bytes"])
 
     return (docs.select("id", F.xxhash64("text").alias("h1"),
                         F.xxhash64(F.lit(1), "text").alias("h2"), "text")
-            .mapInArrow(sign, "id long, h1 long, h2 long, bands array<long>"))
+            .mapInArrow(sign, "id long, h1 long, h2 long, bands array<long>, total long, "
+                              "bytes binary"))
+
+
+def agreeing(total_a: np.ndarray, bytes_a: np.ndarray, total_b: np.ndarray, bytes_b: np.ndarray,
+             threshold: float) -> np.ndarray:
+    """Whether profiles leave a similarity of ``threshold`` possible (see the module's text)."""
+    n = bytes_a.shape[-1]
+    least = n * threshold - 5 * (n * threshold * (1 - threshold)) ** 0.5
+    return ((np.minimum(total_a, total_b) >= threshold * np.maximum(total_a, total_b))
+            & ((bytes_a == bytes_b).sum(axis=-1) >= least))
+
+
+def _bytes(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def plausible(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose profiles agree well enough to compare their texts."""
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = agreeing(*[f(batch.column(c)) for c, f in (
+                    ("total_a", np.asarray), ("bytes_a", _bytes), ("total_b", np.asarray),
+                    ("bytes_b", _bytes))], threshold)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return (pairs.join(profiles.toDF("a", "total_a", "bytes_a"), "a")
+            .join(profiles.toDF("b", "total_b", "bytes_b"), "b")
+            .select("a", "b", "total_a", "bytes_a", "total_b", "bytes_b")
+            .mapInArrow(agree, "a long, b long"))
 
 
 def overlaps(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
@@ -124,6 +168,9 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> D
             near = overlaps(batch.column("text_a"), batch.column("text_b"), size) >= threshold
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
+    # Only these texts are sent at all.
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id",
+                       "left_semi")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
@@ -160,14 +207,31 @@ def block_links(left: pa.Table, right: pa.Table, threshold: float, size: int) ->
                      "b": right.column("id").take(pa.array(b))})
 
 
-def bucket_links(placed: DataFrame, texts: DataFrame, threshold: float, size: int,
-                 block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Links (a, b) between every text that is ``apart`` from its bucket's hub and all others of
-    the bucket. A large bucket is cut into blocks, and every two of them are a group."""
-    placed = placed.join(texts.select("id", F.length("text").alias("chars")), "id")
+def plausible_in_blocks(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """(key, id) of the texts of two blocks that have a plausible partner in another class."""
+    (cls_a, total_a, bytes_a), (cls_b, total_b, bytes_b) = (
+        (t.column("cls").to_numpy(), t.column("total").to_numpy(),
+         _bytes(t.column("bytes").combine_chunks())) for t in (left, right))
+    some_a, some_b = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    for a in range(len(left)):
+        near = (cls_b != cls_a[a]) & agreeing(total_a[a], bytes_a[a], total_b, bytes_b, threshold)
+        some_a[a] = near.any()
+        some_b |= near
+    return pa.concat_tables([side.select(["key", "id"]).filter(pa.array(some))
+                             for side, some in ((left, some_a), (right, some_b))])
+
+
+def in_blocks(placed: DataFrame, payload: DataFrame, block_size: int, compare, schema: str
+              ) -> DataFrame:
+    """``compare(left, right)`` for blocks of each bucket: every text that is ``apart`` from its
+    bucket's hub meets all others of the bucket.
+
+    ``payload`` has id, ``size`` and what the blocks need of a text. A large bucket is cut into
+    blocks of about ``block_size``, and every two of them are a group."""
+    placed = placed.join(payload.select("id", "size"), "id")
     blocks = (placed.groupBy("key")
-              .agg(F.ceil(F.sum(F.when(F.col("apart"), F.col("chars"))) / block_chars).alias("rows"),
-                   F.ceil(F.sum("chars") / block_chars).alias("cols"))
+              .agg(F.ceil(F.sum(F.when(F.col("apart"), F.col("size"))) / block_size).alias("rows"),
+                   F.ceil(F.sum("size") / block_size).alias("cols"))
               .where("rows > 0"))
     placed = placed.join(blocks, "key")
     own = F.xxhash64("id")
@@ -177,13 +241,30 @@ def bucket_links(placed: DataFrame, texts: DataFrame, threshold: float, size: in
     right = placed.select(
         "key", F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.pmod(own, "cols").alias("j"),
         "id", "cls")
+    needed = [c for c in payload.columns if c not in ("id", "size")]
     group = ["key", "i", "j"]
-    left, right = (side.join(texts, "id").select(*group, F.struct("id", "cls", "text").alias(name))
+    # Both sides come from the same tables, so each names its columns anew.
+    left, right = (side.join(payload, "id")
+                   .select(*group, F.struct("key", "id", "cls", *needed).alias(name))
                    .select(*[F.col(c).alias(f"{name}_{c}") for c in group], f"{name}.*")
                    .groupBy(*[f"{name}_{c}" for c in group])
                    for name, side in (("left", left), ("right", right)))
-    return left.cogroup(right).applyInArrow(
-        lambda a, b: block_links(a, b, threshold, size), "a long, b long")
+    return left.cogroup(right).applyInArrow(compare, schema)
+
+
+def plausible_members(placed: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``placed`` that have a plausible partner in their bucket, by profile."""
+    found = in_blocks(placed, profiles.withColumn("size", F.lit(1)), BLOCK_PROFILES,
+                      lambda a, b: plausible_in_blocks(a, b, threshold), "key long, id long")
+    return placed.join(found.distinct(), ["key", "id"], "left_semi")
+
+
+def bucket_links(placed: DataFrame, texts: DataFrame, threshold: float, size: int,
+                 block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Links (a, b) between every text that is ``apart`` from its bucket's hub and all others of
+    the bucket."""
+    return in_blocks(placed, texts.withColumn("size", F.length("text")), block_chars,
+                     lambda a, b: block_links(a, b, threshold, size), "a long, b long")
 
 
 class _Tables:
@@ -250,7 +331,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     signed = keep(band_keys(docs, size, bands, rows))
     # Copies are counted as one from here on; the partial minimum takes a hot text's rows.
     unique = keep(signed.where("id is not null").groupBy("h1", "h2")
-                  .agg(F.min(F.struct("id", "bands")).alias("first"))
+                  .agg(F.min(F.struct("id", "bands", "total", "bytes")).alias("first"))
                   .select("h1", "h2", "first.*"))
     buckets = unique.select("id", F.explode("bands").alias("key"))
     crowded = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub"))
@@ -258,9 +339,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     members = keep(buckets.join(crowded, "key"))
     texts = keep(docs.join(members.select("id").distinct(), "id", "left_semi"))
     classes = keep(members.select("id", F.col("id").alias("cls")).distinct())
+    profiles = keep(unique.select("id", "total", "bytes").join(classes, "id", "left_semi"))
 
     def join_linked(classes: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = keep(linked(keep(pairs.distinct()), texts, threshold, size))
+        pairs = keep(plausible(pairs.distinct(), profiles, threshold))
+        links = keep(linked(pairs, texts, threshold, size))
         return classes if links.isEmpty() else merge_classes(classes, links, keep)
 
     classes = join_linked(classes, members.where("id != hub")
@@ -269,7 +352,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     placed = place(members.where("n > 2"), classes, keep)
     classes = join_linked(classes, placed.where("apart").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
-    links = keep(bucket_links(place(placed, classes, keep), texts, threshold, size))
+    apart = keep(plausible_members(place(placed, classes, keep), profiles, threshold))
+    links = keep(bucket_links(apart, texts.join(apart.select("id").distinct(), "id", "left_semi"),
+                              threshold, size))
     if not links.isEmpty():
         classes = merge_classes(classes, links, keep)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import random
 import re
 import time
@@ -391,3 +392,27 @@ def test_fitting_takes_few_passages_to_the_driver(spark):
     docs = spark.createDataFrame(texts, SCHEMA)
     samples = [personal_data.fit_sample(docs.repartition(n), "text", 50) for n in (1, 7)]
     assert samples[0] == samples[1] and 50 <= len(samples[0]) <= 100
+
+
+def test_near_duplicates_of_given_documents(spark):
+    """Links missed, over all pairs of a thousand documents that share a shingle."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
+    docs = spark.read.parquet(path).select("doc_id", "text")
+    bags, holders = {}, collections.defaultdict(set)
+    for r in docs.collect():
+        tokens = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
+        bags[r.doc_id] = collections.Counter(
+            zip(*(tokens[j:] for j in range(5))) if len(tokens) >= 5 else [tuple(tokens)])
+        for shingle in bags[r.doc_id]:
+            holders[shingle].add(r.doc_id)
+    links = set()
+    for a, bag in bags.items():
+        for b in set().union(*(holders[s] for s in bag)):
+            shared = (bag & bags[b]).total() if a < b else 0
+            if a < b and shared >= 0.8 * (bag.total() + bags[b].total() - shared):
+                links.add((a, b))
+    got = {r.doc_id: r.class_id for r in bagminhash.near_duplicates(docs).collect()}
+    assert links and sum(got[a] == got[b] for a, b in links) >= 0.99 * len(links)
+    # Classes hold nothing but linked documents.
+    joined = sum(n - 1 for n in collections.Counter(got.values()).values())
+    assert joined <= len(links)
