@@ -44,6 +44,8 @@ BANDS, ROWS = 20, 5
 BLOCK_CHARS = 4_000_000
 #: Profiles in a block that one task compares with another block.
 BLOCK_PROFILES = 4096
+#: Ids that are sent to every task to pick out rows there; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_weights(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,7 +163,14 @@ def overlaps(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
-def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+def of_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose id is in ``ids`` (distinct, stored). Texts stay where they are
+    read as long as the ids are few enough to be sent there."""
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+
+
+def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int, keep) -> DataFrame:
     """The pairs (a, b) whose texts overlap by ``threshold`` or more."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text_a"):
@@ -169,8 +178,7 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> D
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     # Only these texts are sent at all.
-    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id",
-                       "left_semi")
+    texts = of_ids(texts, keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
@@ -337,13 +345,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     crowded = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub"))
                .where("n > 1"))
     members = keep(buckets.join(crowded, "key"))
-    texts = keep(docs.join(members.select("id").distinct(), "id", "left_semi"))
     classes = keep(members.select("id", F.col("id").alias("cls")).distinct())
+    texts = keep(of_ids(docs, classes.select("id")))
     profiles = keep(unique.select("id", "total", "bytes").join(classes, "id", "left_semi"))
 
     def join_linked(classes: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs = keep(plausible(pairs.distinct(), profiles, threshold))
-        links = keep(linked(pairs, texts, threshold, size))
+        links = keep(linked(pairs, texts, threshold, size, keep))
         return classes if links.isEmpty() else merge_classes(classes, links, keep)
 
     classes = join_linked(classes, members.where("id != hub")
@@ -353,7 +361,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = SHINGLE
     classes = join_linked(classes, placed.where("apart").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
     apart = keep(plausible_members(place(placed, classes, keep), profiles, threshold))
-    links = keep(bucket_links(apart, texts.join(apart.select("id").distinct(), "id", "left_semi"),
+    links = keep(bucket_links(apart, of_ids(texts, keep(apart.select("id").distinct())),
                               threshold, size))
     if not links.isEmpty():
         classes = merge_classes(classes, links, keep)
