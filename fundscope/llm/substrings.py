@@ -14,7 +14,8 @@ induces both for the column before: suffixes are dealt by their new first byte a
 their order within it, and the common prefix grows by one byte or starts anew. Suffixes of
 a column with a common prefix of ``length`` are one repeated string; all but the first lose
 their bytes. A task handles whole anchors in blocks of bounded size, and sorted runs wait on
-disk in Spark's shuffle, so a task's data may be far larger than its memory.
+disk in Spark's shuffle, so a task's data may be far larger than its memory. Of equal segments that
+a task cuts, only the earliest is sent on: the others are repeated as a whole.
 
 *Common anchors.* An anchor with more segments than a block takes is not laid side by side.
 Its strings of ``length`` bytes are told apart by 128 bits of hash instead, and the earliest
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ from ..session import scratch_path
 from .arrays import ODD, bounded_slices, mix, text_bytes
 
 ANCHOR_BYTES = 24
-BLOCK_SEGMENTS = 20_000
+BLOCK_SEGMENTS = 200_000
+CUT_SEGMENTS = 40_000  # laid out at once when texts are cut
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +132,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     """Per row of ``docs``: id_col, n_bytes, n_removed, n_spans and ``kept`` (binary).
 
     Texts are compared as UTF-8 bytes and as they came, not after removals. NULL is empty.
-    ``kept`` may cut characters in two. Rows that share an id count as one place each, in an
-    arbitrary but fixed order; rows without an id come first."""
+    ``kept`` may cut characters in two. Rows that share an id but not the text are in an arbitrary
+    but fixed order; rows without an id come first. Rows that repeat both are one document: none
+    is earlier than the other, and all get the same answer."""
     spark = docs.sparkSession
     path = scratch_path(spark, "substrings")
     before, width = length - ANCHOR_BYTES, 2 * length - ANCHOR_BYTES
@@ -166,9 +170,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
             lists = batch.column("places")
             row = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets)))
             place = lists.flatten().to_numpy()
-            for k in range(0, len(row), BLOCK_SEGMENTS):
-                yield segments_at(batch, data, offsets, row[k:k + BLOCK_SEGMENTS],
-                                  place[k:k + BLOCK_SEGMENTS])
+            for k in range(0, len(row), CUT_SEGMENTS):
+                yield segments_at(batch, data, offsets, row[k:k + CUT_SEGMENTS],
+                                  place[k:k + CUT_SEGMENTS])
 
     def segments_at(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, row: np.ndarray,
                     place: np.ndarray) -> pa.RecordBatch:
@@ -182,14 +186,42 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
         anchor = np.zeros(len(rows), np.uint64)
         for k in range(key.shape[1]):
             anchor = mix(anchor * ODD + key[:, k])
+        first = earliest_of_equal(rows, batch, row, place)
+        later = first != np.arange(len(rows))
+        # Of equal segments only the earliest goes on. The others have no segment and go anywhere.
+        ends = np.concatenate([[0], np.cumsum(~later)]) * width
+        anchor[later] = mix(place[later].astype(np.uint64) * ODD + row[later].astype(np.uint64))
         return pa.RecordBatch.from_arrays(
             [batch.column("id").take(pa.array(row)), batch.column("version").take(pa.array(row)),
              pa.array(place.astype(np.int32)), pa.array(size.astype(np.int32)),
              pa.array(anchor.view(np.int64)),
              pa.Array.from_buffers(pa.binary(), len(rows), [
-                 None, pa.py_buffer((np.arange(len(rows) + 1) * width).astype(np.int32)),
-                 pa.py_buffer(rows)])],
-            ["id", "version", "place", "size", "anchor", "segment"])
+                 None, pa.py_buffer(ends.astype(np.int32)),
+                 pa.py_buffer(np.ascontiguousarray(rows[~later]))])],
+            ["id", "version", "place", "size", "anchor", "segment"]).filter(
+                pa.array(~later | ~same_place(batch, row, place, first)))
+
+    def same_place(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray, first: np.ndarray
+                   ) -> np.ndarray:
+        ids, version = (batch.column(c).fill_null(-2 ** 63).to_numpy()[row]
+                        for c in ("id", "version"))
+        return (ids == ids[first]) & (version == version[first]) & (place == place[first])
+
+    def earliest_of_equal(rows: np.ndarray, batch: pa.RecordBatch, row: np.ndarray,
+                          place: np.ndarray) -> np.ndarray:
+        """For each segment the earliest one that equals it."""
+        words = np.pad(rows, ((0, 0), (0, -width % 8))).view("<u8")
+        one, two = np.zeros(len(rows), np.uint64), np.full(len(rows), ODD)
+        for k in range(words.shape[1]):
+            one, two = mix(one * ODD + words[:, k]), mix(two * ODD + words[:, k])
+        ids, version = (batch.column(c).fill_null(-2 ** 63).to_numpy()[row]
+                        for c in ("id", "version"))
+        order = np.lexsort((place, version, ids, two, one))
+        new = np.ones(len(order), bool)
+        new[1:] = (one[order][1:] != one[order][:-1]) | (two[order][1:] != two[order][:-1])
+        first = np.empty(len(order), np.int64)
+        first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        return first
 
     def windows(batches: Iterator[pa.RecordBatch], earliest: bool) -> Iterator[pa.RecordBatch]:
         """The windows around common anchors; with ``earliest`` one row for each different one."""
@@ -251,8 +283,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                                      np.uint8).reshape(-1, width)
             place, size = block.column("place").to_numpy().astype(np.int64), block.column("size").to_numpy()
             ids = block.column("id").fill_null(-2 ** 63).to_numpy()
+            version = block.column("version").to_numpy()
+            sort = np.lexsort((place, version, ids))
+            new = np.zeros(len(sort), bool)  # rows that repeat a document are in the same place
+            for column in (ids, version, place):
+                new[1:] |= column[sort][1:] != column[sort][:-1]
             order = np.empty(len(ids), np.int64)
-            order[np.lexsort((place, block.column("version").to_numpy(), ids))] = np.arange(len(ids))
+            order[sort] = np.cumsum(new)
             again = repeated_in_block(segments, np.maximum(0, before - place),
                                       size - length - place + before, order, length)
             edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -265,8 +302,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                  pa.array(place[row] + stop - before + length - 1)],
                 ["id", "version", "start", "stop"])
 
+        def all_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+            """The spans of segments that equal an earlier one."""
+            place, size = (batch.column(c).to_numpy().astype(np.int64) for c in ("place", "size"))
+            return pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("version"), pa.array(np.maximum(0, place - before)),
+                 pa.array(np.minimum(place + length, size))], ["id", "version", "start", "stop"])
+
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            equal = pc.equal(pc.binary_length(batch.column("segment")), 0)
+            yield all_windows(batch.filter(equal))
+            batch = batch.filter(pc.invert(equal))
             if not batch.num_rows:
                 continue
             held.append(batch)

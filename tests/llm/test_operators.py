@@ -416,3 +416,15 @@ def test_near_duplicates_of_given_documents(spark):
     # Classes hold nothing but linked documents.
     joined = sum(n - 1 for n in collections.Counter(got.values()).values())
     assert joined <= len(links)
+
+
+@pytest.mark.parametrize("block", [substrings.BLOCK_SEGMENTS, 1])
+def test_repeated_rows_keep_their_text(spark, block):
+    """Rows with the same id and text are one document, with or without an id."""
+    rng = random.Random(3)
+    text, other = words(rng, 60), words(rng, 60)
+    docs = [(1, text), (1, text), (None, other), (None, other), (2, text), (2, text)]
+    got = substrings.remove_repeats(spark.createDataFrame(docs, SCHEMA), 100,
+                                    block_segments=block).collect()
+    assert sorted(r.n_removed for r in got if r.doc_id != 2) == [0, 0, 0, 0]
+    assert [r.n_removed for r in got if r.doc_id == 2] == [len(text)] * 2
