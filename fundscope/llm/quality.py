@@ -23,7 +23,8 @@ MAX_REPEAT_PERCENT = 30
 #: A document that loses more than this share of its characters to the line rules is rejected.
 MAX_LOST = 0.3
 
-END_PUNCTUATION = r"""[.!?:;…。"'”’»)\]][\x20\x09-\x0D]*$"""
+#: End marks of Latin, Arabic, Hindi, Chinese and Japanese texts, and closing quotes and brackets.
+END_PUNCTUATION = r"""[.!?:;…؟۔।॥。！？"'”’»)\]」』][\x20\x09-\x0D]*$"""
 
 #: Phrases of legal notices, consent banners and page furniture.
 BOILERPLATE = ("(?i)all rights reserved|cookie policy|accept cookies|privacy policy|"

@@ -428,3 +428,19 @@ def test_repeated_rows_keep_their_text(spark, block):
                                     block_segments=block).collect()
     assert sorted(r.n_removed for r in got if r.doc_id != 2) == [0, 0, 0, 0]
     assert [r.n_removed for r in got if r.doc_id == 2] == [len(text)] * 2
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """A frame whose further columns are named like those that the operators add."""
+    text = " ".join(f"word{k}" for k in range(30)) + "."
+    docs = spark.createDataFrame([(5, text, 1, "own", -2)],
+                                 "n_lines long, text string, doc_id long, kept string, n_words int")
+    for stage in (corpus_pipeline.keep_good_text, corpus_pipeline.drop_repeated_lines):
+        got = stage(spark, docs, "")
+        assert got.dtypes == docs.dtypes and got.collect() == docs.collect()
+
+
+@pytest.mark.parametrize("mark", [".", "।", "؟", "。"])
+def test_lines_may_end_with_marks_of_any_script(spark, mark):
+    text = "\n".join(" ".join(f"word{k}x{j}" for j in range(10)) + mark for k in range(4))
+    assert quality.clean_lines(spark.createDataFrame([(1, text)], SCHEMA)).first().kept
