@@ -18,10 +18,19 @@ from fundscope.session import scratch_path
 from fundscope.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with other names for all columns but id and text, so that an operator may add
+    columns of any name."""
+    return docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(f"_own_{c}") for c in docs.columns
+                                           if c not in ("doc_id", "text")])
+
+
 def _as_documents(df: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like``, from a frame made by :func:`_set_aside`."""
     if "n_chars" in like.columns:
-        df = df.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
-    return df.select(*like.columns)
+        df = df.withColumn("_own_n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
+    return df.select(*[c if c in ("doc_id", "text") else F.col(f"`_own_{c}`").alias(c)
+                       for c in like.columns])
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
@@ -39,7 +48,7 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    return _as_documents(quality.clean_lines(docs).where("kept"), docs)
+    return _as_documents(quality.clean_lines(_set_aside(docs)).where("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +56,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each such line stays in the first document that has it. Of a text with many copies, one
     whole copy is left for the next stage that way."""
-    return _as_documents(lines.dedup_lines(docs, keep_first=True), docs)
+    return _as_documents(lines.dedup_lines(_set_aside(docs), keep_first=True), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
