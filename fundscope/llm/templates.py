@@ -7,17 +7,22 @@ tokens give themselves away: they occur equally often on each page.
    blocks of text, each named by its words and the path they stand in.
 2. *Occurrence vectors.* For each host and token, the counts on all pages form a vector. Its
    fingerprint is an order-free combination of one hash per page, so a host with a third of
-   all pages is summed up in every partition before anything is shuffled.
+   all pages is summed up in every partition before anything is shuffled. Repeated rows are
+   one page.
 3. *Equivalence classes.* Tokens of a host with the same vector form a class. A class is
-   valid when it has enough elements on enough pages. Blocks of text in a valid class are the
-   template's own words, which every page repeats: they go, whatever their elements' names,
-   unless they stand in an article, whose text stays whole.
+   valid when it has enough elements and most of the host's pages; a story that a few pages
+   carry in a layout of their own is no template. Blocks of text in a valid class are the
+   template's own words: they go, whatever their elements' names, unless they stand in the
+   article, whose text stays whole.
 4. *Nesting.* The valid classes' elements, nested by their paths, are the template. Each
    block of text belongs to the slot of the innermost template element around it.
 5. The text that varies in the slots is the page's main text, but for two further hints:
    slots that are mostly links, over all pages of the host, are menus, and names tell headers,
    footers, sidebars, notices, adverts, forms and comments.
 
+Where the text outside of article elements outweighs the text inside, the story stands outside,
+and the article elements are cards that point to other pages.
+
 A page of nothing but the template's words, as when all pages of a host are copies, has no
 slot that varies. It keeps what the hints leave.
 
@@ -39,14 +44,20 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-#: A class is valid with this many tokens and pages; hosts with fewer pages are pooled.
+#: A class is valid with this many tokens and pages, if those are more than half of the host's.
+#: Hosts with fewer pages are pooled.
 MIN_CLASS_TOKENS = 3
 MIN_PAGES = 5
 
+#: Below so many levels an element only counts as one of its own if its name marks furniture:
+#: the paths of tags that are never closed would grow with the square of their number.
+MAX_DEPTH = 100
+
 #: A slot whose text is to a larger share inside links is a menu.
 MAX_LINK_SHARE = 0.6
 
-#: So many paths of menus and template texts are sent to all tasks at most (about 100 bytes each).
+#: So many paths of menus, template texts or repeated pages are sent to all tasks at most (about
+#: 100 bytes each).
 BROADCAST_PATHS = 200_000
 
 _MARKUP = re.compile(
@@ -198,7 +209,10 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, int]]]:
                             for v in named)
             if _MAYBE_HIDDEN.search(attributes) and is_hidden(attributes):
                 name += HIDDEN
-        path = f"{stack[-1]}/{name.replace('/', '-')}"
+        name = name.replace("/", "-")
+        path = stack[-1]
+        if len(stack) <= MAX_DEPTH or names_furniture(name, True) and name not in path:
+            path = f"{path}/{name}"
         elements[path] += 1
         if tag not in VOID:
             tags.append(tag)
@@ -209,10 +223,11 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, int]]]:
     return elements, blocks
 
 
-PAGE_SCHEMA = ("page_id long, url string, host string, "
+PAGE_SCHEMA = ("row long, page long, page_id long, url string, host string, "
                "elements array<struct<path: string, n: int>>, "
                "blocks array<struct<path: string, text: string, links: int, named: boolean, "
                "n: int>>")
+PAGE_KEYS = ["row", "page", "page_id", "url", "host"]
 _ELEMENTS = pa.list_(pa.struct([("path", pa.string()), ("n", pa.int32())]))
 _BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()),
                               ("links", pa.int32()), ("named", pa.bool_()), ("n", pa.int32())]))
@@ -232,34 +247,49 @@ def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(k, 500)
             pages = [read_page(html or "") for html in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                part.column("page_id"), part.column("url"), part.column("host"),
+                *map(part.column, PAGE_KEYS),
                 pa.array([[{"path": p, "n": n} for p, n in e.items()] for e, _ in pages],
                          _ELEMENTS),
                 pa.array([judged_blocks(b) for _, b in pages], _BLOCKS)],
-                ["page_id", "url", "host", "elements", "blocks"])
+                [*PAGE_KEYS, "elements", "blocks"])
 
 
 def text_token(path: Column, text: Column) -> Column:
     return F.xxhash64(path, text)
 
 
+def distinct_pages(read: DataFrame) -> DataFrame:
+    """The first row of each page."""
+    repeated = (read.groupBy("page").agg(F.min("row").alias("first"), F.count("*").alias("times"))
+                .where("times > 1").select("page", "first"))
+    if repeated.count() <= BROADCAST_PATHS:
+        repeated = F.broadcast(repeated)
+    return read.join(repeated, "page", "left").where("first IS NULL OR row = first").drop("first")
+
+
 def valid_classes(read: DataFrame) -> DataFrame:
     """(host, paths, texts) of each valid class: its elements and its blocks of text.
 
-    The host * stands for all pages together."""
-    elements = read.select("host", "page_id", F.inline("elements")).select(
-        "host", "page_id", "path", F.lit(None).cast("long").alias("token"), "n")
-    texts = (read.select("host", "page_id", F.inline("blocks")).where("n > 0")
-             .select("host", "page_id", F.lit(None).cast("string").alias("path"),
+    The host * stands for all pages together. As its tokens are on most pages, a host's classes
+    are no larger than twice a page."""
+    pages = distinct_pages(read)
+    elements = pages.select("host", "page", F.inline("elements")).select(
+        "host", "page", "path", F.lit(None).cast("long").alias("token"), "n")
+    texts = (pages.select("host", "page", F.inline("blocks")).where("n > 0")
+             .select("host", "page", F.lit(None).cast("string").alias("path"),
                      text_token(F.col("path"), F.col("text")).alias("token"), "n"))
     vectors = (elements.unionByName(texts).groupBy("host", "path", "token")
-               .agg(F.expr("bit_xor(xxhash64(page_id, n))").alias("vector"),
+               .agg(F.expr("bit_xor(xxhash64(page, n))").alias("vector"),
                     F.count("*").alias("pages")))
     # Hosts are pooled by summing up their vectors: pages belong to one host each.
     pooled = (vectors.groupBy("path", "token").agg(F.expr("bit_xor(vector)").alias("vector"),
                                                    F.sum("pages").alias("pages"))
               .withColumn("host", F.lit("*")))
+    sizes = (read.select("host", "page").distinct()
+             .select(F.explode(F.array("host", F.lit("*"))).alias("host"))
+             .groupBy("host").agg(F.count("*").alias("all_pages")))
     return (vectors.unionByName(pooled).where(F.col("pages") >= MIN_PAGES)
+            .join(sizes, "host").where("2 * pages > all_pages")
             .groupBy("host", "vector", "pages")
             .agg(F.collect_list("path").alias("paths"), F.collect_list("token").alias("texts"))
             .where(F.size("paths") >= MIN_CLASS_TOKENS).select("host", "paths", "texts"))
@@ -268,7 +298,7 @@ def valid_classes(read: DataFrame) -> DataFrame:
 def template_slots(read: DataFrame, valid: DataFrame) -> DataFrame:
     """(host, path, slot, links, chars) for every path with text: the template element whose
     slot it belongs to, and how much of the slot's text is in links."""
-    # A page's elements bound a template's: few paths can be on many pages.
+    # A template's elements are on most pages, so it is no larger than twice a page.
     template = (valid.select("host", F.explode("paths").alias("path"))
                 .groupBy("host").agg(F.collect_list("path").alias("template")))
     texts = (read.select("host", F.inline("blocks")).groupBy("host", "path")
@@ -291,13 +321,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks of text keep their page order, one a line, with character references decoded and
     white space turned into single spaces. Text that the host's template repeats on every page
-    is left out. A NULL or empty page, or one without main text, has an empty text. When a page
-    has an article element, only text inside of it counts, and all of that."""
+    is left out. A NULL or empty page, or one without main text, has an empty text. When article
+    elements hold most of a page's text, only text inside of them counts, and all of that.
+    Repeated rows get equal texts and change no other page's."""
     spark = pages.sparkSession
     path = scratch_path(spark, "pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)),
                       F.lit(""))
-    (pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html")
+    (pages.select(F.monotonically_increasing_id().alias("row"),
+                  F.xxhash64("page_id", "url", "html").alias("page"),
+                  F.col("page_id").cast("long"), "url", host.alias("host"), "html")
      .mapInArrow(read_pages, PAGE_SCHEMA).write.parquet(path))
     read = spark.read.schema(PAGE_SCHEMA).parquet(path)
     valid_classes(read).write.parquet(f"{path}-classes")
@@ -319,16 +352,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         verdicts = F.broadcast(verdicts)
     left = F.filter("blocks", lambda b: ~b["named"] & ~F.coalesce(
         F.array_contains("menus", b["path"]), F.lit(False)))
-    own = F.filter("left", lambda b: F.rlike(b["path"], F.lit(_ARTICLE.pattern)))
     everywhere = F.array(*map(F.lit, general.fixed if general else [])).cast("array<long>")
+    article = F.lit(_ARTICLE.pattern)
+    own = F.filter("left", lambda b: F.rlike(b["path"], article))
     varied = F.filter("left", lambda b: ~F.array_contains(
         "fixed", text_token(b["path"], b["text"])))
+    outside = F.filter("varied", lambda b: ~F.rlike(b["path"], article))
+
+    def chars(blocks: str) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda n, b: n + F.length(b["text"]))
+
     return (read.select("page_id", "url", "host", "blocks").join(verdicts, "host", "left")
             .withColumn("fixed", F.coalesce("fixed", everywhere))
             .withColumn("left", left).withColumn("own", own)
-            .withColumn("varied", varied)
+            .withColumn("varied", varied).withColumn("outside", outside)
             .withColumn("text", F.array_join(F.transform(
-                F.when(F.size("own") > 0, F.col("own")).when(F.size("varied") > 0, F.col("varied"))
-                .otherwise(F.col("left")),
+                F.when(chars("outside") > chars("own"), F.col("outside"))
+                .when(F.size("own") > 0, F.col("own")).otherwise(F.col("left")),
                 lambda b: b["text"]), "\n"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

@@ -351,6 +351,50 @@ def test_text_that_every_page_of_a_host_repeats_is_dropped(spark):
     assert all(len(texts[20 + k].split("\n")) == 4 for k in range(6))  # copies keep their text
 
 
+def texts_of(spark, pages):
+    rows = templates.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(rows) == len(pages)
+    out = {r.page_id: r.text for r in rows}
+    assert all(out[r.page_id] == r.text for r in rows)  # repeated rows have equal texts
+    return out
+
+
+def test_a_story_that_few_pages_carry_is_no_template(spark):
+    usual = ("<html><body><div class=top><p>Tea since 1901.</p></div><div class=item><h2>Item {0}</h2>"
+             "<p>All about item {0}.</p></div></body></html>")
+    story = ("<html><body><div class=top><p>Tea since 1901.</p></div><section class=s><div class=t>"
+             "<h3>A joint letter</h3><p>All shops print this letter.</p></div><i>Read {0} times</i>"
+             "</section></body></html>")
+    pages = [(k, f"http://a.example/{k}", (story if k < 5 else usual).format(k)) for k in range(35)]
+    texts = texts_of(spark, pages)
+    assert all(texts[k].split("\n")[-3:] == ["A joint letter", "All shops print this letter.",
+                                             f"Read {k} times"] for k in range(5))
+    assert texts[9] == "Item 9\nAll about item 9."
+    # Rows that are read several times are still one page each, whatever their number.
+    assert texts_of(spark, pages * 6) == texts == texts_of(spark, pages + pages[:1] * 99)
+
+
+def test_cards_do_not_replace_the_story(spark):
+    page = ("<html><body><div class=x2><h1>Story {0}</h1><p>What happened on day {0}, told at length."
+            "</p></div><article><p>Next: day {1}</p></article><article><p>Win {1}</p></article>"
+            "</body></html>")
+    texts = texts_of(spark, [(k, f"http://a.example/{k}", page.format(k, k + 1)) for k in range(7)])
+    assert all(t == f"Story {k}\nWhat happened on day {k}, told at length."
+               for k, t in texts.items())
+
+
+def test_pages_of_tags_that_are_never_closed(spark):
+    page = "<div class=a><ul>" * 20_000 + "deep<div class=comments>Nice" + "<div>" * 9
+    elements, blocks = templates.read_page(page)
+    assert sum(map(len, elements)) < 100_000
+    assert texts_of(spark, [(1, "http://a.example", page), (None, None, None)]) == {1: "deep", None: ""}
+
+
+def test_no_pages(spark):
+    assert texts_of(spark, []) == {}
+
+
 def spans_by_plain_patterns(text):
     """The fixed patterns as such, leftmost and not overlapping within a kind."""
     def digits(s):
