@@ -269,6 +269,43 @@ def test_class_model_beats_word_frequencies(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 100
 
 
+@pytest.mark.parametrize("frequent", [20, 10_000])
+def test_words_outside_the_core_have_classes_too(spark, frequent):
+    """The other words follow one half of the core's each."""
+    rng = random.Random(7)
+    sides = [(["a", "b", "c"], [f"p{k}" for k in range(40)]), (["x", "y", "z"], [f"q{k}" for k in range(40)])]
+    texts = [(k, " ".join(" ".join([*rng.choices(heads, k=3), rng.choice(tails)]) for _ in range(40)
+                          for heads, tails in [rng.choice(sides)])) for k in range(100)]
+    docs, training = spark.createDataFrame(texts, SCHEMA), F.col("doc_id") % 5 != 1
+
+    def held_out(min_count):
+        rows = brown.score_texts(docs, training, n_classes=8, core_words=7, frequent=frequent,
+                                 min_count=min_count).where(~training).collect()
+        return sum(r.score for r in rows)
+
+    # The 20 held-out texts have 800 such words: each is one of 40, not of 80.
+    assert held_out(3) > held_out(10 ** 9) + 0.8 * 800 * np.log10(2)
+
+
+def test_class_model_probabilities_stay_below_one(spark):
+    rng = random.Random(8)
+    names = [f"w{k}" for k in range(30)]
+    texts = [(5 * k, " ".join(rng.choices(names, range(1, 31), k=30))) for k in range(20)]
+    ones = [(5 * k + 1, name) for k, name in enumerate([*names, "", "unseen"])]
+    got = brown.score_texts(spark.createDataFrame(texts + ones + [(3, "w1 " * 9)], SCHEMA),
+                            F.col("doc_id") % 5 != 1, n_classes=6, core_words=9, frequent=15)
+    pairs = {r.doc_id: r.score for r in got.collect()}
+    # Texts of one word or none are a part of all texts.
+    assert 0 < sum(10 ** pairs[i] for i, _ in ones) < 1
+
+
+def test_class_model_without_rows_or_training_rows(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    assert brown.score_texts(none, F.lit(True)).collect() == []
+    rows = brown.score_texts(spark.createDataFrame(ODD * 2, SCHEMA), F.lit(False)).collect()
+    assert len(rows) == 2 * len(ODD) and all(r.n_known == 0 and r.score < 0.001 for r in rows)
+
+
 def test_personal_data_keeps_pattern_matches_and_adds_others(spark):
     rng = random.Random(4)
     texts = []
