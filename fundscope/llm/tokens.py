@@ -1,22 +1,26 @@
 """Token ids of a text column, with a subword vocabulary of the ``tokenizers`` library.
 
-Byte-level vocabularies split a text before a space that stands between two words, so the
-pieces between such spaces are encoded one by one. Corpora repeat the same pieces over
-and over: each distinct piece is encoded once and remembered, and a text's ids are put
-together from them. Texts with any other use of spaces are encoded whole. Both ways give
-the ids that encoding the whole text gives.
+Byte-level vocabularies split a text before a space that stands between two words, and
+between a letter or digit and the punctuation after it. The pieces between such places are
+encoded one by one. Corpora repeat the same pieces over and over: each distinct piece is
+encoded once and remembered, and a text's ids are put together from them, for a whole column
+at once. Texts with any other use of spaces, or with one of the vocabulary's added tokens,
+are encoded whole. Both ways give the ids that encoding the whole text gives.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Pieces remembered in each worker; beyond that, those not seen lately are forgotten.
+from .arrays import text_bytes
+
+#: Pieces remembered in each worker; beyond that, the less used half is forgotten.
 CACHE_PIECES = 500_000
 
 #: Pieces encoded together when they are new.
@@ -25,6 +29,10 @@ RUN_PIECES = 1_000
 #: A space next to other white space, or at the start or end of a text.
 _ODD_SPACE = r"(^|[\s\pZ\x0b\x{85}\x{1c}-\x{1f}]) | ([\s\pZ\x0b\x{85}\x{1c}-\x{1f}]|$)"
 
+#: ASCII letters and digits, and ASCII punctuation.
+_IS_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+_IS_PUNCTUATION = np.array([32 < b < 127 for b in range(256)]) & ~_IS_ALNUM
+
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -42,8 +50,12 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.splits_at_spaces = _is_plain_byte_level(self.tokenizer)
         self.id_bytes = _bytes_of_ids(self.tokenizer) if self.splits_at_spaces else None
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.odd = "|".join([_ODD_SPACE, *(re.escape(t.content) for t in added)])
+        # Piece k has the ids from id_ends[k] to id_ends[k + 1] and was met uses[k] times.
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.id_ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     @classmethod
     def shared(cls, path: str) -> "TokenEncoder":
@@ -60,7 +72,7 @@ class TokenEncoder:
         """(ids, offsets): text ``i`` has ``ids[offsets[i]:offsets[i+1]]``; NULL has none."""
         column = column.cast(pa.large_string()).fill_null("")
         if self.splits_at_spaces:
-            odd = pc.match_substring_regex(column, _ODD_SPACE).to_numpy(zero_copy_only=False)
+            odd = pc.match_substring_regex(column, self.odd).to_numpy(zero_copy_only=False)
         else:
             odd = np.ones(len(column), bool)
         plain = column.filter(pa.array(~odd))
@@ -79,54 +91,57 @@ class TokenEncoder:
         return out, offsets
 
     def _by_piece(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, number of ids of each text) of texts that split at every space."""
-        pieces = pc.split_pattern(column, " ")
-        offsets = np.asarray(pieces.offsets, np.int64)
-        offsets = offsets - offsets[0]
-        coded = pieces.flatten().dictionary_encode()
-        n = len(coded.dictionary)
-        # A piece stands for itself with the space before it; only a text's first piece has
-        # none. Codes from n up are the pieces without a space.
-        code = np.array(coded.indices, np.int64)
-        code[offsets[:-1]] += n
-        seen = np.zeros(2 * n, bool)
-        seen[code] = True
-        used = np.flatnonzero(seen)
-        code = (np.cumsum(seen) - 1)[code]
-        strings = coded.dictionary.to_pylist()
-        spaced = int(np.searchsorted(used, n))
-        ids = self._remembered([" " + strings[k] for k in used[:spaced].tolist()]
-                               + [strings[k] for k in (used[spaced:] - n).tolist()])
-        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64)) // 4])
-        each = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(ids), np.uint32)))
-        texts = each.take(pa.array(code))
-        return (texts.flatten().to_numpy(),
-                np.diff(np.asarray(texts.offsets, np.int64)[offsets]))
-
-    def _remembered(self, pieces: list[str]) -> list[bytes]:
+        """(ids, number of ids of each text) of texts that may be cut into pieces."""
         if len(self.known) > CACHE_PIECES:
-            self.before, self.known = self.known, {}
-        known, before = self.known, self.before
-        new = [p for p in pieces if p not in known]
-        if before:
-            known.update((p, before[p]) for p in new if p in before)
-            new = [p for p in new if p not in known]
-        # Encoded in one go and cut by length: a run of pieces that begin with a space has the
-        # ids of its pieces one after the other, and each id stands for a known run of bytes.
-        spaced = [p for p in new if p[:1] == " "]
-        runs = [spaced[k:k + RUN_PIECES] for k in range(0, len(spaced), RUN_PIECES)]
-        for run in runs + [[p] for p in new if p[:1] != " "]:
-            self._remember(run)
-        return [known[p] for p in pieces]
-
-    def _remember(self, run: list[str]) -> None:
-        ids = self._whole(["".join(run)])[0]
-        ends = np.cumsum([len(p.encode()) for p in run])
-        stops = 4 * (np.searchsorted(np.cumsum(self.id_bytes[ids]), ends) + 1)
-        stops[ends == 0] = 0
-        cuts, raw = stops.tolist(), ids.tobytes()
-        self.known.update(zip(run, map(raw.__getitem__, map(slice, [0] + cuts, cuts))))
+            self._forget()
+        data, offsets = text_bytes(column)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-1] = data == 0x20
+        cut[1:-1] |= _IS_ALNUM[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+        cut[offsets] = True
+        bounds = np.flatnonzero(cut)
+        pieces = _strings(data, bounds)
+        # The known pieces come first, so they keep their numbers and new ones follow them.
+        n = len(self.known)
+        coded = pa.concat_arrays([self.known, pieces]).dictionary_encode()
+        self.known = coded.dictionary
+        code = coded.indices[n:]
+        self._encode_from(n)
+        self.uses += np.bincount(code, minlength=len(self.known))
+        each = pa.ListArray.from_arrays(pa.array(self.id_ends, pa.int32()), pa.array(self.ids))
+        texts = each.take(code)
+        ends = np.asarray(texts.offsets, np.int64)[np.searchsorted(bounds, offsets)]
+        return texts.flatten().to_numpy(), np.diff(ends)
+
+    def _encode_from(self, n: int) -> None:
+        """Encode the known pieces from number ``n`` on, which have no ids yet."""
+        data, offsets = text_bytes(self.known[n:])
+        if not len(data):
+            return
+        # Encoded in runs and cut by length: a piece that begins with a space has the same ids
+        # after any other piece, and each id stands for a known number of bytes.
+        begins = data[offsets[:-1]] != 0x20
+        begins[::RUN_PIECES] = True
+        runs = _strings(data, np.append(offsets[:-1][begins], len(data)))
+        ids = np.concatenate(self._whole(runs.to_pylist()))
+        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), offsets[1:]) + 1
+        self.id_ends = np.concatenate([self.id_ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+        self.uses = np.concatenate([self.uses, np.zeros(len(ends), np.int64)])
+
+    def _forget(self) -> None:
+        keep = self.uses > np.median(self.uses)
+        sizes = np.diff(self.id_ends)
+        self.known = self.known.filter(pa.array(keep))
+        self.ids = self.ids[np.repeat(keep, sizes)]
+        self.id_ends = np.concatenate([[0], np.cumsum(sizes[keep])])
+        self.uses = self.uses[keep] // 2
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The strings between neighbouring ``bounds`` of UTF-8 bytes."""
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [
+        None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
 
 
 def _bytes_of_ids(tokenizer) -> np.ndarray:

@@ -63,6 +63,30 @@ def test_pieces_give_the_ids_of_whole_texts(rows):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [encode(t) for t in texts]
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    given = []
+    whole = TokenEncoder._whole
+    monkeypatch.setattr(TokenEncoder, "_whole",
+                        lambda self, texts: given.extend(texts) or whole(self, texts))
+    names = [f"word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(500)]
+    texts = ["It is " + f"{mark} ".join(names) + mark for mark in ("", ",", ".", "!", "'s", "):")]
+    encoder = TokenEncoder(default_tokenizer())
+    for text in texts:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encode(text)
+    assert sum(map(len, given)) < 1.1 * len(texts[0])
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("fundscope.llm.tokens.CACHE_PIECES", 20)
+    encoder, rng = TokenEncoder(default_tokenizer()), random.Random(2)
+    for _ in range(20):
+        texts = [words(rng, 12) + rng.choice(["", "\n", "...", "'ll", "é,", " <|endoftext|>."])
+                 for _ in range(5)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [*map(encode, texts)]
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     ans.write_tokens(docs, str(tmp_path / "tokens"), default_tokenizer(), 2)
     got = ans.read_tokens(spark, str(tmp_path / "tokens")).orderBy("start").collect()
